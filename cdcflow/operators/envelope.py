@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.functions.operations import KNOWN_OPS, ROW_OPS
+from cdcflow.session import spread_for_cpu
 
 INTEGER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 FLOAT_KINDS = ["DOUBLE", "FLOAT"]
@@ -127,32 +128,69 @@ def _fits(v: Column, path: str, kind: str) -> Column:
     return _is_null(k) | ok
 
 
+# The envelope read as one struct of Variants: a single navigation per object
+# instead of one per field. The cast fails (null) only when ``payload`` is
+# present but not an object.
+ENVELOPE_STRUCT = (
+    "struct<payload: struct<op: variant, ts_ms: variant, source: variant, before: variant, after: variant>>"
+)
+SOURCE_STRUCT = "struct<db: variant, schema: variant, table: variant, lsn: variant, ts_ms: variant>"
+
+
+def _text_of(x: Column) -> Column:
+    return F.when(F.schema_of_variant(x) == F.lit("STRING"), F.try_variant_get(x, "$", "string"))
+
+
+def _integer_of(x: Column) -> Column:
+    return F.when(_is_integer(F.schema_of_variant(x)), F.try_variant_get(x, "$", "bigint"))
+
+
 def parse_envelopes(records: DataFrame) -> DataFrame:
     """Parse each record's value once; add envelope fields, keep the record columns.
 
-    Adds ``op``, ``source_db``, ``source_schema``, ``source_table``, ``lsn``,
-    ``commit_ms`` (``payload.source.ts_ms``), ``emit_ms`` (``payload.ts_ms``),
-    the row images as Variants (``before_v``, ``after_v``) and object flags.
-    Fields are null when absent, null or of the wrong JSON kind.
+    Adds ``is_object``, ``has_payload``, ``has_source``, ``op``,
+    ``source_db``, ``source_schema``, ``source_table``, ``lsn``,
+    ``commit_ms`` (``payload.source.ts_ms``), ``emit_ms`` (``payload.ts_ms``)
+    and the row images as Variants (``before_v``, ``after_v``). Fields are
+    null when absent, null or of the wrong JSON kind.
     """
     # The parse sits inside a generator so that filters on decoded fields
     # stay above it instead of being pushed down and re-parsing per predicate.
-    parsed = records.select("*", F.explode(F.array(F.try_parse_json(F.col("value")))).alias("_j"))
+    parsed = spread_for_cpu(records).select(
+        "*", F.explode(F.array(F.try_parse_json(F.col("value")))).alias("_j")
+    )
     j = F.col("_j")
-    return _fence(parsed.select(
+    shaped = parsed.select(
         *records.columns,
         _is_object(j, "$").alias("is_object"),
-        _is_object(j, "$.payload").alias("has_payload"),
-        _is_object(j, "$.payload.source").alias("has_source"),
-        _text(j, "$.payload.op").alias("op"),
-        _text(j, "$.payload.source.db").alias("source_db"),
-        _text(j, "$.payload.source.schema").alias("source_schema"),
-        _text(j, "$.payload.source.table").alias("source_table"),
-        _integer(j, "$.payload.source.lsn").alias("lsn"),
-        _integer(j, "$.payload.source.ts_ms").alias("commit_ms"),
-        _integer(j, "$.payload.ts_ms").alias("emit_ms"),
-        F.variant_get(j, "$.payload.before", "variant").alias("before_v"),
-        F.variant_get(j, "$.payload.after", "variant").alias("after_v"),
+        F.try_variant_get(j, "$", ENVELOPE_STRUCT).alias("_e"),
+    )
+    p = F.col("_e.payload")
+    with_source = shaped.select(
+        *records.columns,
+        "is_object",
+        p.isNotNull().alias("has_payload"),
+        F.col("_e.payload.op").alias("_op"),
+        F.col("_e.payload.ts_ms").alias("_emit"),
+        F.try_variant_get(F.col("_e.payload.source"), "$", SOURCE_STRUCT).alias("_src"),
+        F.col("_e.payload.before").alias("before_v"),
+        F.col("_e.payload.after").alias("after_v"),
+    )
+    src = F.col("_src")
+    return _fence(with_source.select(
+        *records.columns,
+        "is_object",
+        "has_payload",
+        src.isNotNull().alias("has_source"),
+        _text_of(F.col("_op")).alias("op"),
+        _text_of(src.db).alias("source_db"),
+        _text_of(src.schema).alias("source_schema"),
+        _text_of(src.table).alias("source_table"),
+        _integer_of(src.lsn).alias("lsn"),
+        _integer_of(src.ts_ms).alias("commit_ms"),
+        _integer_of(F.col("_emit")).alias("emit_ms"),
+        "before_v",
+        "after_v",
     ))
 
 
@@ -165,11 +203,11 @@ def _fence(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
-def _id_text(img: Column, key_kind: str | None) -> Column:
+def _id_text(img: Column, key_kind: str | None, path: str = "$.id") -> Column:
     """The row id as text: text ids unchanged, integer ids in plain decimal."""
-    kind = _kind(img, "$.id")
-    as_text = F.when(kind == F.lit("STRING"), F.try_variant_get(img, "$.id", "string"))
-    as_int = F.when(_is_integer(kind), F.try_variant_get(img, "$.id", "bigint").cast("string"))
+    kind = _kind(img, path)
+    as_text = F.when(kind == F.lit("STRING"), F.try_variant_get(img, path, "string"))
+    as_int = F.when(_is_integer(kind), F.try_variant_get(img, path, "bigint").cast("string"))
     if key_kind == "string":
         return as_text
     if key_kind == "integer":
@@ -198,11 +236,12 @@ def decode_changes(
     records of one key share a topic partition.
     """
     env = parse_envelopes(records)
-    img = F.when(F.col("op") == F.lit("d"), F.col("before_v")).otherwise(F.col("after_v"))
-    with_img = env.withColumn("_img", img)
-    i = F.col("_img")
     fields = spec.fields if spec else ()
     key_kind = spec.key_kind if spec else None
+    img = F.when(F.col("op") == F.lit("d"), F.col("before_v")).otherwise(F.col("after_v"))
+    image_struct = "struct<" + ", ".join(f"`{n}`: variant" for n in ["id", *[f.name for f in fields]]) + ">"
+    with_img = env.withColumn("_img", F.try_variant_get(img, "$", image_struct))
+    i = F.col("_img")
     row_op = F.col("op").isin(list(ROW_OPS))
     cols = [
         F.col("key"),
@@ -218,22 +257,22 @@ def decode_changes(
         F.col("offset").alias("lsn") if position == "offset" else F.col("lsn"),
         "commit_ms",
         "emit_ms",
-        F.when(row_op, _id_text(i, key_kind)).alias("id"),
-        *[F.when(row_op, _read(i, "$." + f.name, f.kind)).alias(f.name) for f in fields],
+        F.when(row_op, _id_text(i.id, key_kind, "$")).alias("id"),
+        *[F.when(row_op, _read(i[f.name], "$", f.kind)).alias(f.name) for f in fields],
     ]
     if spec is not None:
-        id_kind = _kind(i, "$.id")
+        id_kind = F.schema_of_variant(i.id)
         key_ok = (id_kind == F.lit("STRING")) if spec.key_kind == "string" else _is_integer(id_kind)
         types_ok = key_ok
         for f in fields:
             if f.kind != "string":
-                types_ok = types_ok & _fits(i, "$." + f.name, f.kind)
+                types_ok = types_ok & _fits(i[f.name], "$", f.kind)
         reason = (
             F.when(~F.col("is_object"), F.lit("invalid_json"))
             .when(~F.col("has_payload"), F.lit("no_payload"))
             .when(F.col("op").isNull() | ~F.col("op").isin(list(KNOWN_OPS)), F.lit("unknown_op"))
             .when(F.col("source_table").isNull() | F.col(position).isNull(), F.lit("no_source"))
-            .when(row_op & (~_is_object(i, "$") | _is_null(id_kind)), F.lit("missing_id"))
+            .when(row_op & (i.isNull() | _is_null(id_kind)), F.lit("missing_id"))
             .when(row_op & ~types_ok, F.lit("bad_type"))
         )
         cols.append(reason.alias("reason"))

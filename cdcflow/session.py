@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -34,3 +34,19 @@ def work_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared work root for one run of a job."""
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex}"
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work (JSON decoding).
+
+    Only when the input arrives in fewer splits than the session has cores,
+    e.g. one large file with a single row group; a round-robin shuffle of the
+    raw rows then costs far less than decoding them in a few tasks. Inputs
+    with enough splits, as any large table has, are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
