@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from cdcflow.operators.state import delete_by_id as remove_deleted
 from cdcflow.operators.state import fold_changes, upsert_documents
 from cdcflow.plans.catalog import CAPTURED_TABLES, MEMBERS, load, table_path
 from cdcflow.plans.reference_sql import CURRENT_PRODUCTS_CTE, MEMBER_CHANGES_CTE, PRODUCT_CHANGES_CTE, iso
-from cdcflow.plans.sync import PRODUCT_COLUMNS, current_products, decoded_products, product_changes
+from cdcflow.plans.sync import PRODUCT_COLUMNS, decoded_products, narrow_decoded, product_changes
 from cdcflow.session import prepare, run_dir
 from cdcflow.sources.records import read_changes
 
@@ -107,7 +108,10 @@ CDC_SYNC_ALL_TABLES_SQL = _all_tables_sql()
 
 def _document_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Valid product changes as per-change document fields, for upserts."""
-    changes = product_changes(spark, folder, with_truncates=False)
+    return _document_fields(product_changes(spark, folder, with_truncates=False))
+
+
+def _document_fields(changes: DataFrame) -> DataFrame:
     return changes.select(
         "id",
         "op",
@@ -125,10 +129,15 @@ def cdc_sync_onto_index(spark: SparkSession, folder: str) -> DataFrame:
     document, so a later create starts with ``category`` null.
     """
     out = run_dir(spark, "cdc_sync_onto_index")
-    rejected_records(decoded_products(spark, folder)).write.mode("overwrite").parquet(f"{out}/rejects")
-    index = load(spark, folder, "index_docs")
-    merged = upsert_documents(index, _document_changes(spark, folder), "id", DOC_FIELDS)
-    merged.write.mode("overwrite").parquet(f"{out}/index")
+    # Decoded once for both outputs: the dead-letter table and the new index.
+    decoded = narrow_decoded(decoded_products(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected_records(decoded).write.mode("overwrite").parquet(f"{out}/rejects")
+        index = load(spark, folder, "index_docs")
+        merged = upsert_documents(index, _document_fields(valid_changes(decoded)), "id", DOC_FIELDS)
+        merged.write.mode("overwrite").parquet(f"{out}/index")
+    finally:
+        decoded.unpersist()
     return spark.read.parquet(f"{out}/index")
 
 

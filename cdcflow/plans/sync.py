@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,11 @@ def decoded_products(spark: SparkSession, folder: str) -> DataFrame:
     return decode_changes(records, PRODUCTS).withColumnRenamed("timestamp", "timestamp_us")
 
 
+def narrow_decoded(decoded: DataFrame) -> DataFrame:
+    """Decoded changes without the raw record text, except on rejected rows."""
+    return decoded.withColumn("raw_value", F.when(F.col("reason").isNotNull(), F.col("raw_value")))
+
+
 def product_changes(spark: SparkSession, folder: str, with_truncates: bool = True) -> DataFrame:
     """Valid product changes (r, c, u, d and, optionally, t), repeats not removed."""
     ops = (*ROW_OPS, "t") if with_truncates else ROW_OPS
@@ -64,18 +70,27 @@ def cdc_sync_batch(spark: SparkSession, folder: str) -> DataFrame:
     fold correctly), reporting how many ids were written and deleted.
     """
     out = run_dir(spark, "cdc_sync_batch")
-    decoded = decoded_products(spark, folder)
-    rejected_records(decoded).write.mode("overwrite").parquet(f"{out}/rejects")
-    folded = fold_changes(
-        valid_changes(decoded, (*ROW_OPS, "t")), PRODUCT_COLUMNS, keep_deletes=True, keep_truncates=True
-    )
-    counts = Observation("index_write")
-    rows = stored_rows(folded).observe(
-        counts,
-        F.count(F.when(F.col("op").isin("r", "c", "u"), 1)).alias("written"),
-        F.count(F.when(F.col("op") == F.lit("d"), 1)).alias("deleted"),
-    )
-    write_batch(rows, f"{out}/index", 0)
+    # Decoded once for both outputs: the dead-letter table and the index.
+    # Only rejected rows keep their raw text.
+    decoded = narrow_decoded(decoded_products(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected_records(decoded).write.mode("overwrite").parquet(f"{out}/rejects")
+        folded = fold_changes(
+            valid_changes(decoded, (*ROW_OPS, "t")),
+            PRODUCT_COLUMNS,
+            keep_deletes=True,
+            keep_truncates=True,
+            materialize=False,
+        )
+        counts = Observation("index_write")
+        rows = stored_rows(folded).observe(
+            counts,
+            F.count(F.when(F.col("op").isin("r", "c", "u"), 1)).alias("written"),
+            F.count(F.when(F.col("op") == F.lit("d"), 1)).alias("deleted"),
+        )
+        write_batch(rows, f"{out}/index", 0)
+    finally:
+        decoded.unpersist()
     report = {"index": f"{out}/index", "rejects": f"{out}/rejects", **counts.get}
     log.info("cdc_sync_batch %s", json.dumps(report))
     spark.createDataFrame([report]).coalesce(1).write.mode("overwrite").json(f"{out}/report")
