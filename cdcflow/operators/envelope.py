@@ -145,14 +145,15 @@ def _integer_of(x: Column) -> Column:
     return F.when(_is_integer(F.schema_of_variant(x)), F.try_variant_get(x, "$", "bigint"))
 
 
-def parse_envelopes(records: DataFrame) -> DataFrame:
+def parse_envelopes(records: DataFrame, fence: bool = True) -> DataFrame:
     """Parse each record's value once; add envelope fields, keep the record columns.
 
     Adds ``is_object``, ``has_payload``, ``has_source``, ``op``,
     ``source_db``, ``source_schema``, ``source_table``, ``lsn``,
     ``commit_ms`` (``payload.source.ts_ms``), ``emit_ms`` (``payload.ts_ms``)
     and the row images as Variants (``before_v``, ``after_v``). Fields are
-    null when absent, null or of the wrong JSON kind.
+    null when absent, null or of the wrong JSON kind. ``fence=False`` leaves
+    the result open for a caller that fences its own, wider projection.
     """
     # The parse sits inside a generator so that filters on decoded fields
     # stay above it instead of being pushed down and re-parsing per predicate.
@@ -177,7 +178,7 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
         F.col("_e.payload.after").alias("after_v"),
     )
     src = F.col("_src")
-    return _fence(with_source.select(
+    out = with_source.select(
         *records.columns,
         "is_object",
         "has_payload",
@@ -191,16 +192,20 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
         _integer_of(F.col("_emit")).alias("emit_ms"),
         "before_v",
         "after_v",
-    ))
+    )
+    return _fence(out, records.columns) if fence else out
 
 
-def _fence(df: DataFrame) -> DataFrame:
-    """Compute every column of ``df`` once per row, behind a generator.
+def _fence(df: DataFrame, passthrough: list[str]) -> DataFrame:
+    """Compute the derived columns of ``df`` once per row, behind a generator.
 
     Later filters refer to the generator's output and cannot be pushed into
-    (and so re-evaluate) the expressions that produced it.
+    (and so re-evaluate) the expressions that produced it. ``passthrough``
+    columns stay outside the generator, so unused ones are still pruned from
+    the scan and filters on them are still pushed down.
     """
-    return df.select(F.inline(F.array(F.struct(*df.columns))))
+    derived = [c for c in df.columns if c not in passthrough]
+    return df.select(*passthrough, F.inline(F.array(F.struct(*derived))))
 
 
 def _id_text(img: Column, key_kind: str | None, path: str = "$.id") -> Column:
@@ -235,7 +240,7 @@ def decode_changes(
     offset then becomes ``lsn``, which orders a key's changes because all
     records of one key share a topic partition.
     """
-    env = parse_envelopes(records)
+    env = parse_envelopes(records, fence=False)
     fields = spec.fields if spec else ()
     key_kind = spec.key_kind if spec else None
     img = F.when(F.col("op") == F.lit("d"), F.col("before_v")).otherwise(F.col("after_v"))
@@ -243,13 +248,16 @@ def decode_changes(
     with_img = env.withColumn("_img", F.try_variant_get(img, "$", image_struct))
     i = F.col("_img")
     row_op = F.col("op").isin(list(ROW_OPS))
-    cols = [
+    record_cols = [
         F.col("key"),
         F.col("value").alias("raw_value"),
         F.col("topic"),
         F.col("partition"),
         F.col("offset"),
         F.col("timestamp").alias("record_ts"),
+    ]
+    cols = [
+        *record_cols,
         "op",
         "source_db",
         "source_schema",
@@ -276,7 +284,7 @@ def decode_changes(
             .when(row_op & ~types_ok, F.lit("bad_type"))
         )
         cols.append(reason.alias("reason"))
-    return _fence(with_img.select(*cols))
+    return _fence(with_img.select(*cols), ["key", "raw_value", "topic", "partition", "offset", "record_ts"])
 
 
 def valid_changes(decoded: DataFrame, ops: tuple[str, ...] = ROW_OPS) -> DataFrame:
@@ -291,8 +299,12 @@ def rejected_records(decoded: DataFrame) -> DataFrame:
     )
 
 
-def distinct_changes(changes: DataFrame) -> DataFrame:
-    """One row per change. A change's log position (lsn) identifies it, so
-    replayed copies collapse; the shuffle is keyed on the unique lsn and is
-    never skewed by hot row ids."""
-    return changes.dropDuplicates(["lsn"])
+def distinct_changes(changes: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
+    """One row per change, with ``lsn`` and ``columns``.
+
+    Replayed records are exact copies, so their decoded rows are equal and
+    ``distinct`` over the needed columns collapses them. Grouping on whole
+    rows that include the unique ``lsn`` spreads the shuffle evenly whatever
+    the hot ids, and plans as a hash aggregate with no buffers.
+    """
+    return changes.select(*dict.fromkeys(["lsn", *columns])).distinct()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +39,12 @@ from cdcflow.plans.reference_sql import (
     decoded_changes_cte,
     iso,
 )
-from cdcflow.plans.sync import current_products, decoded_products
+from cdcflow.plans.sync import current_products, decoded_products, narrow_decoded
 from cdcflow.session import prepare, run_dir
 from cdcflow.sources import records as rec
 
 RECORD_OUT = ["key", "value", "topic", "partition", "offset"]
+CHANGE_COLUMNS = ["op", "id", "description", "value", "timestamp_us"]
 
 
 def _records(spark: SparkSession, folder: str, topics: Sequence[str] | None = None) -> DataFrame:
@@ -162,23 +164,29 @@ SELECT "partition", "offset", op, id, description, "value", "timestamp" FROM dec
 
 
 def _distinct_product_changes(spark: SparkSession, folder: str, ops=ROW_OPS) -> DataFrame:
-    return distinct_changes(valid_changes(decoded_products(spark, folder), tuple(ops)))
+    return distinct_changes(valid_changes(decoded_products(spark, folder), tuple(ops)), CHANGE_COLUMNS)
 
 
 def normalize_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct valid product changes with their operation label; rejects are written aside."""
-    decoded = decoded_products(spark, folder)
-    rejected_records(decoded).write.mode("overwrite").parquet(run_dir(spark, "normalize_changes") + "/rejects")
-    changes = distinct_changes(valid_changes(decoded))
-    return changes.select(
-        op_label(F.col("op")).alias("operation"),
-        F.col("source_table").alias("table"),
-        "id",
-        "description",
-        "value",
-        "timestamp_us",
-        F.col("lsn").alias("seq"),
-    )
+    out = run_dir(spark, "normalize_changes")
+    # Decoded once for both outputs: the dead-letter table and the changes.
+    decoded = narrow_decoded(decoded_products(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected_records(decoded).write.mode("overwrite").parquet(f"{out}/rejects")
+        changes = distinct_changes(valid_changes(decoded), ["source_table", *CHANGE_COLUMNS])
+        changes.select(
+            op_label(F.col("op")).alias("operation"),
+            F.col("source_table").alias("table"),
+            "id",
+            "description",
+            "value",
+            "timestamp_us",
+            F.col("lsn").alias("seq"),
+        ).write.mode("overwrite").parquet(f"{out}/changes")
+    finally:
+        decoded.unpersist()
+    return spark.read.parquet(f"{out}/changes")
 
 
 NORMALIZE_CHANGES_SQL = (

@@ -18,7 +18,7 @@ from cdcflow.plans.catalog import table_path
 from cdcflow.plans.reference_sql import PRODUCT_CHANGES_CTE
 from cdcflow.plans.sync import decoded_products
 from cdcflow.session import prepare
-from cdcflow.sources.records import dedupe_records, read_changes
+from cdcflow.sources.records import read_changes
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +122,7 @@ def distinct_ids_per_day(spark: SparkSession, folder: str, relative_sd: float =
     The estimate is a HyperLogLog++ sketch (relative standard deviation
     ``relative_sd``), merged across tasks; no id set is ever collected.
     """
-    changes = distinct_changes(valid_changes(decoded_products(spark, folder)))
+    changes = distinct_changes(valid_changes(decoded_products(spark, folder)), ["id", "commit_ms"])
     day = F.to_date(F.timestamp_millis("commit_ms"))
     return (
         changes.where(F.col("commit_ms").isNotNull())
@@ -139,7 +139,7 @@ FROM rc WHERE commit_ms IS NOT NULL GROUP BY 1"""
 
 def hot_keys_top(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` product ids with the most distinct valid changes; ties by id."""
-    changes = distinct_changes(valid_changes(decoded_products(spark, folder)))
+    changes = distinct_changes(valid_changes(decoded_products(spark, folder)), ["id"])
     counts = changes.groupBy("id").agg(F.count(F.lit(1)).alias("changes"))
     top = counts.orderBy(F.col("changes").desc(), F.col("id").asc()).limit(k)
     # The window ranks at most k rows, all already in one final partition.
@@ -154,7 +154,9 @@ FROM (SELECT id, count(*) AS changes FROM rc GROUP BY id) ORDER BY changes DESC,
 
 def late_records_report(spark: SparkSession, folder: str, threshold_ms: int = 600_000) -> DataFrame:
     """Product changes delivered more than ``threshold_ms`` after their commit."""
-    changes = distinct_changes(valid_changes(decoded_products(spark, folder)))
+    changes = distinct_changes(
+        valid_changes(decoded_products(spark, folder)), ["partition", "offset", "id", "commit_ms", "record_ts"]
+    )
     delay = F.unix_millis("record_ts") - F.col("commit_ms")
     return changes.where(delay > F.lit(threshold_ms)).select(
         "partition",
@@ -181,8 +183,9 @@ def tombstone_audit(spark: SparkSession, folder: str) -> DataFrame:
     null value. Neighbours come from a range-partitioned search, so a busy
     topic partition is never read by a single task.
     """
-    records = dedupe_records(_records(spark, folder))
-    env = parse_envelopes(records)
+    env = parse_envelopes(_records(spark, folder))
+    # Replayed copies are removed after the records are reduced to a few
+    # narrow columns, so the raw values never cross the shuffle.
     marked = env.select(
         "topic",
         "partition",
@@ -190,7 +193,7 @@ def tombstone_audit(spark: SparkSession, folder: str) -> DataFrame:
         "key",
         F.col("value").isNull().alias("is_tomb"),
         F.coalesce(F.col("op") == F.lit("d"), F.lit(False)).alias("is_delete"),
-    )
+    ).dropDuplicates(["topic", "partition", "offset"])
     linked = with_neighbours(marked, ["topic", "partition"], "offset", ["key", "is_tomb", "is_delete"])
     missing = F.col("is_delete") & ~(
         F.coalesce(F.col("next_is_tomb"), F.lit(False)) & F.col("next_key").eqNullSafe(F.col("key"))

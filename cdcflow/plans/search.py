@@ -125,7 +125,9 @@ SELECT per.query_id, per.id FROM per JOIN nclauses USING (query_id) WHERE hit =
 
 def percolate_changes(spark: SparkSession, folder: str) -> DataFrame:
     """For each distinct valid non-delete product change, the saved searches its document matches."""
-    changes = distinct_changes(valid_changes(decoded_products(spark, folder), ("r", "c", "u")))
+    changes = distinct_changes(
+        valid_changes(decoded_products(spark, folder), ("r", "c", "u")), ["id", "description", "category"]
+    )
     saved = load(spark, folder, "saved_queries")
     doc = changes.select(F.col("lsn").alias("seq"), "id", "description", "category")
     return percolate(doc, saved, ["seq", "id"]).select("seq", "id", "query_id")

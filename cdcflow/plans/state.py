@@ -77,12 +77,17 @@ def cdc_sync_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     summary = None
     for spec in CAPTURED_TABLES:
         records = read_changes(spark, table_path(folder, "change_records"), [spec.topic])
-        decoded = decode_changes(records.where(F.col("value").isNotNull()), spec)
-        rejected_records(decoded).write.mode("overwrite").parquet(f"{out}/rejects/{spec.name}")
-        state = fold_changes(valid_changes(decoded, (*ROW_OPS, "t")), spec.field_names)
-        state.select("source_table", "id", *spec.field_names, "op", "lsn").write.mode("overwrite").parquet(
-            f"{out}/tables/{spec.name}"
-        )
+        decoded = narrow_decoded(decode_changes(records.where(F.col("value").isNotNull()), spec))
+        # Decoded once for both of this table's outputs.
+        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rejected_records(decoded).write.mode("overwrite").parquet(f"{out}/rejects/{spec.name}")
+            state = fold_changes(valid_changes(decoded, (*ROW_OPS, "t")), spec.field_names, materialize=False)
+            state.select("source_table", "id", *spec.field_names, "op", "lsn").write.mode("overwrite").parquet(
+                f"{out}/tables/{spec.name}"
+            )
+        finally:
+            decoded.unpersist()
         part = spark.read.parquet(f"{out}/tables/{spec.name}").select(
             "source_table", "id", F.col("op").alias("last_op"), F.col("lsn").alias("last_lsn")
         )
@@ -247,7 +252,7 @@ def write_audit(spark: SparkSession, folder: str) -> DataFrame:
     changes = product_changes(spark, folder)
     folded = fold_changes(changes, PRODUCT_COLUMNS, keep_deletes=True, keep_truncates=True)
     write_batch(stored_rows(folded), f"{out}/index", 0)
-    audit = distinct_changes(changes.where(F.col("op").isin(list(ROW_OPS)))).select(
+    audit = distinct_changes(changes.where(F.col("op").isin(list(ROW_OPS))), ["id", "op"]).select(
         F.col("lsn").alias("seq"),
         "id",
         F.when(F.col("op") == F.lit("d"), F.lit("delete")).otherwise(F.lit("index")).alias("action"),
@@ -268,8 +273,9 @@ def key_history(spark: SparkSession, folder: str) -> DataFrame:
     so a hot id's history is spread over many tasks. The history is written
     to a table and returned from it.
     """
-    changes = distinct_changes(product_changes(spark, folder, with_truncates=False)).select(
-        "id", "lsn", "op", "description", "value", "timestamp_us", "commit_ms"
+    changes = distinct_changes(
+        product_changes(spark, folder, with_truncates=False),
+        ["id", "op", "description", "value", "timestamp_us", "commit_ms"],
     )
     linked = with_neighbours(changes, ["id"], "lsn", ["commit_ms"])
     history = linked.where(F.col("op") != F.lit("d")).select(

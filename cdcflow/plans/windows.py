@@ -116,7 +116,7 @@ FROM timed_events"""
 
 def change_ops_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct valid product changes per operation in each one-minute commit-time window."""
-    changes = distinct_changes(valid_changes(decoded_products(spark, folder)))
+    changes = distinct_changes(valid_changes(decoded_products(spark, folder)), ["op", "commit_ms"])
     committed = changes.where(F.col("commit_ms").isNotNull()).withColumn(
         "commit_ts", F.timestamp_millis(F.col("commit_ms"))
     )

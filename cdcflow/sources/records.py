@@ -86,11 +86,12 @@ def drop_tombstones(records: DataFrame) -> DataFrame:
 def dedupe_records(records: DataFrame) -> DataFrame:
     """Keep one copy of each topic position (topic, partition, offset).
 
-    A connector restart re-delivers records as exact copies, so one row per
-    position is the record itself. The shuffle is keyed on the position,
-    which is spread evenly whatever the record keys are.
+    A connector restart re-delivers records as exact copies, so the distinct
+    rows are one per position. Grouping on whole rows (which include the
+    position) spreads the shuffle evenly whatever the record keys are, and
+    plans as a hash aggregate with no buffers.
     """
-    return records.dropDuplicates(["topic", "partition", "offset"])
+    return records.distinct()
 
 
 def in_list(column: Column, allowed: Sequence[str] | None) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcflow.functions.operations import ROW_OPS
-from cdcflow.operators.envelope import decode_changes, rejected_records, valid_changes
+from cdcflow.operators.envelope import decode_changes, distinct_changes, rejected_records, valid_changes
 from cdcflow.operators.index_store import current_index, stored_rows, write_batch
 from cdcflow.operators.joins import broadcast_if_small
 from cdcflow.operators.search import clause_terms, document_terms
@@ -43,7 +43,7 @@ def sync_micro_batch(batch: DataFrame, batch_id: int, out: str) -> None:
             changes, PRODUCT_COLUMNS, keep_deletes=True, keep_truncates=True, materialize=False
         )
         write_batch(stored_rows(folded), f"{out}/index", batch_id)
-        audit = changes.where(F.col("op").isin(list(ROW_OPS))).dropDuplicates(["lsn"]).select(
+        audit = distinct_changes(changes.where(F.col("op").isin(list(ROW_OPS))), ["id", "op"]).select(
             F.col("lsn").alias("seq"),
             "id",
             F.when(F.col("op") == F.lit("d"), F.lit("delete")).otherwise(F.lit("index")).alias("action"),
@@ -134,7 +134,7 @@ def percolate_micro_batch(batch: DataFrame, batch_id: int, saved: DataFrame, cla
     """Write this batch's alerts: (seq, id, query_id) for each valid non-delete
     product change and each saved query all of whose clauses match it."""
     decoded = decode_changes(batch.where(F.col("value").isNotNull()), PRODUCTS)
-    changes = valid_changes(decoded, ("r", "c", "u")).dropDuplicates(["lsn"])
+    changes = distinct_changes(valid_changes(decoded, ("r", "c", "u")), ["id", "description", "category"])
     doc = changes.select(F.col("lsn").alias("seq"), "id", "description", "category")
     hits = document_terms(doc, ["seq", "id"]).join(saved, ["field", "term"])
     per_query = hits.groupBy("seq", "id", "query_id").agg(F.countDistinct("clause_id").alias("hit"))
@@ -168,7 +168,7 @@ def run_percolate_stream(
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
     """All alerts written so far; a replayed record in a later batch adds no second alert."""
-    return spark.read.parquet(f"{out}/alerts").select("seq", "id", "query_id").dropDuplicates(["seq", "query_id"])
+    return spark.read.parquet(f"{out}/alerts").select("seq", "id", "query_id").distinct()
 
 
 def percolate_stream(spark: SparkSession, folder: str) -> DataFrame:
