@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.functions.operations import ROW_OPS
@@ -42,6 +42,7 @@ def fold_changes(
     keep_deletes: bool = False,
     keep_truncates: bool = False,
     materialize: bool = True,
+    is_delete: Column | None = None,
 ) -> DataFrame:
     """Current rows of a change log: per key the last change wins, deletes and
     truncates applied.
@@ -54,13 +55,14 @@ def fold_changes(
     table's last truncate as a row with a null id, for storing next to the
     rows it voids. ``materialize`` checkpoints the fold so the input is read
     once; pass False when the input is already a stored table.
+    ``is_delete`` decides which changes delete their row (default: op ``d``).
     Output: keys, ``op``, ``order``, columns.
     """
     keys = list(keys)
     table = keys[0]
-    folded = latest_per_key(
-        changes.where(F.col("op").isin([*ROW_OPS, "t"])), keys, order, ["op", *columns]
-    )
+    deleting = is_delete if is_delete is not None else F.col("op") == F.lit("d")
+    marked = changes.where(F.col("op").isin([*ROW_OPS, "t"])).withColumn("_deletes", F.coalesce(deleting, F.lit(False)))
+    folded = latest_per_key(marked, keys, order, ["op", "_deletes", *columns])
     if materialize:
         # Both sides of the truncate join read the fold; checkpointing it to
         # the shared work folder computes it once and cuts the lineage.
@@ -75,11 +77,11 @@ def fold_changes(
         F.col("_truncated_at").isNull() | (F.col(order) > F.col("_truncated_at"))
     )
     if not keep_deletes:
-        live = live.where(F.col("op") != F.lit("d"))
+        live = live.where(~F.col("_deletes"))
     live = live.drop("_t_table", "_truncated_at")
     if keep_truncates:
         live = live.unionByName(folded.where(F.col("op") == F.lit("t")))
-    return live
+    return live.drop("_deletes")
 
 
 def upsert_documents(

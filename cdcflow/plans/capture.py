@@ -14,7 +14,7 @@ from cdcflow.operators.index_store import current_index, stored_rows, write_batc
 from cdcflow.operators.state import latest_per_key
 from cdcflow.plans.catalog import PUBLISHED_PRODUCTS, load
 from cdcflow.session import run_dir
-from cdcflow.sources.records import read_changes
+from cdcflow.sources.records import read_changes, write_topic_folder
 
 OLD_EXPORT = "2026-03-01T02:00:00Z"
 NEW_EXPORT = "2026-03-11T02:00:00Z"
@@ -82,19 +82,12 @@ def published_records(
     return cap.publish_changes(changes, "id", EXPORT_COLUMNS, f"{prefix}.{schema}.{table}", schema, table, n)
 
 
-def write_topic(records: DataFrame, topics_folder: str, topic: str) -> str:
-    """Write records to ``<topics_folder>/<topic>``; rows keep their partition order."""
-    path = f"{topics_folder.rstrip('/')}/{topic}"
-    records.write.mode("overwrite").parquet(path)
-    return path
-
-
 def publish_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Write captured changes as keyed JSON envelopes to the topic's folder, a
     tombstone right after each delete, and return the written records."""
     records = published_records(spark, folder)
     topic = "shopsrv.public.products"
-    path = write_topic(records, run_dir(spark, "publish_changes") + "/topics", topic)
+    path = write_topic_folder(records, run_dir(spark, "publish_changes") + "/topics", topic)
     return spark.read.parquet(path).select("topic", "key", "value", "tombstone")
 
 
@@ -170,7 +163,7 @@ def export_roundtrip_sync(
     out = run_dir(spark, "export_roundtrip_sync")
     write_batch(bootstrap_rows(export_at(spark, folder, old)), f"{out}/index", 0)
     topic = "shopsrv.public.products"
-    path = write_topic(published_records(spark, folder), f"{out}/topics", topic)
+    path = write_topic_folder(published_records(spark, folder), f"{out}/topics", topic)
     records = read_changes(spark, path).where(F.col("value").isNotNull())
     decoded = decode_changes(records, PUBLISHED_PRODUCTS, position="offset").withColumnRenamed("timestamp", "timestamp_us")
     changes = valid_changes(decoded)

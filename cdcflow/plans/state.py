@@ -303,3 +303,43 @@ SELECT id, lsn AS seq, op, description, "value", timestamp_us,
   CASE WHEN next_lsn IS NOT NULL THEN make_timestamp(next_commit_ms * 1000) END AS valid_to,
   next_lsn IS NULL AS is_current
 FROM linked WHERE op <> 'd'"""
+
+
+CHURN_FIELDS = ["description", "value", "timestamp_us"]
+
+
+def field_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product field, how often updates really change it.
+
+    Each distinct valid update (op ``u``) whose previous change of the same id
+    (by lsn) is a snapshot read, create or update is compared with that
+    previous image. One row per field: ``updates`` compared and ``changed``,
+    those where the field differs (null equals null). The previous change
+    comes from the range-partitioned neighbour search, so a hot id is spread
+    over many tasks; the counts are one partial aggregate.
+    """
+    changes = distinct_changes(product_changes(spark, folder, with_truncates=False), ["id", "op", *CHURN_FIELDS])
+    linked = with_neighbours(changes, ["id"], "lsn", ["op", *CHURN_FIELDS])
+    compared = linked.where((F.col("op") == F.lit("u")) & F.col("prev_op").isin("r", "c", "u"))
+    counts = compared.agg(
+        F.count(F.lit(1)).alias("updates"),
+        *[F.count_if(~F.col(f).eqNullSafe(F.col("prev_" + f))).alias("changed_" + f) for f in CHURN_FIELDS],
+    )
+    rows = ", ".join(f"'{f}', changed_{f}" for f in CHURN_FIELDS)
+    return counts.selectExpr(f"stack({len(CHURN_FIELDS)}, {rows}) AS (field, changed)", "updates").select(
+        "field", "updates", "changed"
+    )
+
+
+FIELD_CHURN_SQL = PRODUCT_CHANGES_CTE + """, linked AS (
+  SELECT *, lag(op) OVER w AS prev_op, lag(description) OVER w AS prev_description,
+         lag("value") OVER w AS prev_value, lag(timestamp_us) OVER w AS prev_timestamp_us
+  FROM rc WINDOW w AS (PARTITION BY id ORDER BY lsn)
+), compared AS (
+  SELECT * FROM linked WHERE op = 'u' AND prev_op IN ('r','c','u')
+)
+SELECT 'description' AS field, count(*) AS updates, count(*) FILTER (WHERE description IS DISTINCT FROM prev_description) AS changed FROM compared
+UNION ALL
+SELECT 'value', count(*), count(*) FILTER (WHERE "value" IS DISTINCT FROM prev_value) FROM compared
+UNION ALL
+SELECT 'timestamp_us', count(*), count(*) FILTER (WHERE timestamp_us IS DISTINCT FROM prev_timestamp_us) FROM compared"""

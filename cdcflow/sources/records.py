@@ -97,3 +97,25 @@ def dedupe_records(records: DataFrame) -> DataFrame:
 def in_list(column: Column, allowed: Sequence[str] | None) -> Column:
     """True when ``column`` is in ``allowed``; an unset list admits everything."""
     return F.lit(True) if allowed is None else column.isin(list(allowed))
+
+
+def write_topic_folder(records: DataFrame, topics_folder: str, topic: str) -> str:
+    """Write topic records to ``<topics_folder>/<topic>``; rows keep their partition order."""
+    path = f"{topics_folder.rstrip('/')}/{topic}"
+    records.write.mode("overwrite").parquet(path)
+    return path
+
+
+def write_kafka(records: DataFrame, bootstrap_servers: str) -> None:
+    """Send topic records (``topic``, ``key``, ``value``; null value = tombstone) to Kafka.
+
+    Records of one key keep their order because Kafka assigns a partition by
+    key and the writer sends each Spark partition's rows in order. Needs the
+    ``spark-sql-kafka`` package on the classpath.
+    """
+    (
+        records.select("topic", "key", "value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .save()
+    )
