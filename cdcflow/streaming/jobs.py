@@ -16,7 +16,7 @@ from cdcflow.functions.operations import ROW_OPS
 from cdcflow.operators.envelope import decode_changes, distinct_changes, rejected_records, valid_changes
 from cdcflow.operators.index_store import current_index, stored_rows, write_batch
 from cdcflow.operators.joins import broadcast_if_small
-from cdcflow.operators.search import clause_terms, document_terms
+from cdcflow.operators.search import clause_terms, document_terms, matching_queries
 from cdcflow.operators.state import fold_changes
 from cdcflow.plans.catalog import PRODUCTS, PRODUCTS_TOPIC, load
 from cdcflow.plans.sync import PRODUCT_COLUMNS
@@ -137,8 +137,7 @@ def percolate_micro_batch(batch: DataFrame, batch_id: int, saved: DataFrame, cla
     changes = distinct_changes(valid_changes(decoded, ("r", "c", "u")), ["id", "description", "category"])
     doc = changes.select(F.col("lsn").alias("seq"), "id", "description", "category")
     hits = document_terms(doc, ["seq", "id"]).join(saved, ["field", "term"])
-    per_query = hits.groupBy("seq", "id", "query_id").agg(F.countDistinct("clause_id").alias("hit"))
-    alerts = per_query.join(clauses, "query_id").where(F.col("hit") == F.col("clauses")).select("seq", "id", "query_id")
+    alerts = matching_queries(hits, clauses, ["seq", "id"])
     alerts.write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
 
 
