@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcflow.functions.documents import derive, java_text_length, utf16_length
+from cdcflow.functions.documents import derive, java_text_length
 from cdcflow.functions.text import analyze_text
 from cdcflow.functions.time import iso_to_timestamp, micros_to_iso
 
@@ -115,17 +115,3 @@ def apply_mapping(docs: DataFrame) -> DataFrame:
         F.col("derived").cast("double").alias("derived"),
         F.col("is_deleted").cast("boolean").alias("is_deleted"),
     )
-
-
-__all__ = [
-    "DOCUMENT_FIELDS",
-    "apply_mapping",
-    "document_fields",
-    "document_size",
-    "documents_to_json",
-    "flag_deletes",
-    "live_documents",
-    "source_size",
-    "to_documents",
-    "utf16_length",
-]

@@ -46,10 +46,6 @@ class Field:
     name: str
     kind: str
 
-    @property
-    def spark_type(self) -> str:
-        return {"string": "string", "number": "double", "float": "double", "integer": "bigint"}[self.kind]
-
 
 @dataclass(frozen=True)
 class TableSpec:

@@ -379,25 +379,3 @@ def record_transform_hook(
     ``where``), so it runs inside the same Spark stage as the sync.
     """
     return current_products(spark, folder).transform(hook)
-
-
-__all__ = [name for name in dir() if name.endswith("_SQL")] + [
-    "read_changes",
-    "drop_tombstones",
-    "dedupe_replayed_records",
-    "decode_envelope",
-    "operation_name",
-    "row_image",
-    "normalize_changes",
-    "flag_deletes",
-    "to_documents",
-    "derive_value",
-    "micros_to_iso",
-    "select_sources",
-    "document_id",
-    "documents_to_json",
-    "source_size",
-    "split_rejects",
-    "reject_summary",
-    "record_transform_hook",
-]

@@ -19,7 +19,7 @@ from cdcflow.operators.documents import live_documents
 from cdcflow.operators.envelope import decode_changes, rejected_records, valid_changes
 from cdcflow.operators.index_store import current_index, stored_rows, write_batch
 from cdcflow.operators.state import fold_changes
-from cdcflow.plans.catalog import MEMBERS, PRODUCTS, PRODUCTS_TOPIC, table_path
+from cdcflow.plans.catalog import PRODUCTS, PRODUCTS_TOPIC, table_path
 from cdcflow.plans.reference_sql import CURRENT_PRODUCTS_CTE
 from cdcflow.session import prepare, run_dir
 from cdcflow.sources.records import read_changes
@@ -98,12 +98,3 @@ def cdc_sync_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CDC_SYNC_BATCH_SQL = CURRENT_PRODUCTS_CTE + "\nSELECT * FROM cur"
-
-__all__ = [
-    "CDC_SYNC_BATCH_SQL",
-    "cdc_sync_batch",
-    "current_products",
-    "decoded_products",
-    "product_changes",
-    "MEMBERS",
-]

@@ -1,6 +1,5 @@
 import json
 
-from pyspark.sql import functions as F
 
 from cdcflow.operators.envelope import decode_changes, rejected_records, valid_changes
 from cdcflow.plans.catalog import MEMBERS, PRODUCTS
