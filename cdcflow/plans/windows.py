@@ -15,6 +15,7 @@ from cdcflow.operators.windows import (
     count_per_window,
     late_per_window,
     tumble,
+    window_end_time,
     window_lag as lag_in_window,
 )
 from cdcflow.plans.catalog import load
@@ -66,7 +67,7 @@ def window_result_time(spark: SparkSession, folder: str) -> DataFrame:
         "window_start",
         "element",
         "hits",
-        (F.col("window_end") - F.expr("INTERVAL 1 MILLISECOND")).alias("result_ts"),
+        window_end_time("window_end").alias("result_ts"),
     )
 
 
