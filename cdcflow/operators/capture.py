@@ -108,7 +108,8 @@ def publish_changes(
     envelope, explicit nulls kept; null for a tombstone), ``tombstone``,
     ``partition``, ``offset`` and ``timestamp``. Records of one key share a partition, and a
     delete's tombstone takes the next offset after it. Row times of
-    ``ts_columns`` are written as epoch microseconds.
+    ``ts_columns`` are written as epoch microseconds; non-finite doubles are
+    written as the JSON strings ``"NaN"``, ``"Infinity"`` and ``"-Infinity"``.
     """
     envelope = F.struct(
         F.struct(

@@ -54,3 +54,18 @@ def current_index(spark: SparkSession, index_path: str) -> DataFrame:
     versions = stored_versions(spark, index_path)
     live = fold_changes(versions, ["is_deleted", *DOC_COLUMNS], materialize=False)
     return live.select("id", F.lit(False).alias("is_deleted"), *DOC_COLUMNS)
+
+
+def compact_index(spark: SparkSession, index_path: str, out_path: str) -> None:
+    """Rewrite a batched index as one folded batch at ``out_path``.
+
+    Deletes and truncate markers are kept, so batches written later on top
+    of the compacted one still fold correctly. Reading the compacted index
+    gives the same documents as reading the original.
+    """
+    versions = stored_versions(spark, index_path)
+    folded = fold_changes(
+        versions, ["is_deleted", *DOC_COLUMNS], keep_deletes=True, keep_truncates=True, materialize=False
+    )
+    stored = folded.select("source_table", "id", "op", "lsn", "is_deleted", *DOC_COLUMNS)
+    write_batch(stored, out_path, 0)

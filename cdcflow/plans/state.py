@@ -278,6 +278,7 @@ def key_history(spark: SparkSession, folder: str) -> DataFrame:
         ["id", "op", "description", "value", "timestamp_us", "commit_ms"],
     )
     linked = with_neighbours(changes, ["id"], "lsn", ["commit_ms"])
+    valid_to = F.when(F.col("next_lsn").isNotNull(), F.timestamp_millis("next_commit_ms"))
     history = linked.where(F.col("op") != F.lit("d")).select(
         "id",
         F.col("lsn").alias("seq"),
@@ -286,8 +287,8 @@ def key_history(spark: SparkSession, folder: str) -> DataFrame:
         "value",
         "timestamp_us",
         F.timestamp_millis("commit_ms").alias("valid_from"),
-        F.when(F.col("next_lsn").isNotNull(), F.timestamp_millis("next_commit_ms")).alias("valid_to"),
-        F.col("next_lsn").isNull().alias("is_current"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
     )
     out = run_dir(spark, "key_history") + "/history"
     history.write.mode("overwrite").parquet(out)
@@ -301,7 +302,7 @@ KEY_HISTORY_SQL = PRODUCT_CHANGES_CTE + """, linked AS (
 SELECT id, lsn AS seq, op, description, "value", timestamp_us,
   make_timestamp(commit_ms * 1000) AS valid_from,
   CASE WHEN next_lsn IS NOT NULL THEN make_timestamp(next_commit_ms * 1000) END AS valid_to,
-  next_lsn IS NULL AS is_current
+  valid_to IS NULL AS is_current
 FROM linked WHERE op <> 'd'"""
 
 

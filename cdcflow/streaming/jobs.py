@@ -10,6 +10,7 @@ except the window counts, which a watermark bounds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from cdcflow.functions.operations import ROW_OPS
@@ -67,13 +68,20 @@ def run_sync_stream(
     """
     prepare(spark)
     source = read_changes_stream(spark, source_folder, [PRODUCTS_TOPIC], glob, max_files_per_trigger)
-    query = (
-        source.writeStream.foreachBatch(lambda df, batch_id: sync_micro_batch(df, batch_id, out))
-        .option("checkpointLocation", f"{out}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    sync_stream(source, out).awaitTermination()
+
+
+def sync_stream(source: DataFrame, out: str, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+    """Start the product sync from any record stream (file folder or Kafka, same columns).
+
+    With ``available_now`` the query processes what is there and stops;
+    otherwise it runs every ``interval``. Returns the running query.
+    """
+    writer = source.writeStream.foreachBatch(lambda df, batch_id: sync_micro_batch(df, batch_id, out)).option(
+        "checkpointLocation", f"{out}/_checkpoint"
     )
-    query.awaitTermination()
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
 
 
 def cdc_sync_stream(spark: SparkSession, folder: str) -> DataFrame:

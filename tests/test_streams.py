@@ -6,7 +6,7 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from cdcflow.operators.index_store import current_index
+from cdcflow.operators.index_store import compact_index, current_index
 from cdcflow.plans.catalog import table_path
 from cdcflow.plans.search import PERCOLATE_CHANGES_SQL
 from cdcflow.plans.sync import CDC_SYNC_BATCH_SQL
@@ -43,6 +43,11 @@ def test_stream_equals_batch_across_restarts_and_replays(spark, sf001):
     pq.write_table(pq.read_table(names[1]), replay)
     run_sync_stream(spark, staged, out, max_files_per_trigger=2)
     assert_same_rows(current_index(spark, f"{out}/index"), CDC_SYNC_BATCH_SQL, sf001)
+    # Compaction folds the batches into one without changing what is read.
+    compacted = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/index"
+    compact_index(spark, f"{out}/index", compacted)
+    assert spark.read.parquet(compacted).count() < spark.read.parquet(f"{out}/index").count()
+    assert_same_rows(current_index(spark, compacted), CDC_SYNC_BATCH_SQL, sf001)
 
 
 def test_percolation_alerts_have_no_copies(spark, sf001):
