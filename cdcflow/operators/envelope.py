@@ -1,11 +1,11 @@
 """Decode change envelopes and validate them.
 
 A record's value is a JSON envelope ``{"payload": {"op", "source", "before",
-"after", "ts_ms"}}``. It is parsed exactly once per record into a Variant
-(``try_parse_json``); every field is then read from that binary value, and
-each field's JSON kind (text, integer, number, object) is checked from the
-Variant itself, so ``"value": "abc"`` is told apart from ``"value": null``.
-All of it is built-in JVM expressions inside one narrow stage.
+"after", "ts_ms"}}``. It is parsed once per record by ``from_json`` into a
+struct whose leaves are Variants, so each field keeps its JSON kind (text,
+integer, number, null) and ``"value": "abc"`` is told apart from
+``"value": null``. All of it is built-in JVM expressions inside one narrow
+stage.
 """
 
 from __future__ import annotations
@@ -124,70 +124,73 @@ def _fits(v: Column, path: str, kind: str) -> Column:
     return _is_null(k) | ok
 
 
-# The envelope read as one struct of Variants: a single navigation per object
-# instead of one per field. The cast fails (null) only when ``payload`` is
-# present but not an object.
-ENVELOPE_STRUCT = (
-    "struct<payload: struct<op: variant, ts_ms: variant, source: variant, before: variant, after: variant>>"
-)
-SOURCE_STRUCT = "struct<db: variant, schema: variant, table: variant, lsn: variant, ts_ms: variant>"
+CORRUPT = "_corrupt"
+
+
+def envelope_schema(image_fields: tuple[str, ...] | list[str] = ("id",)) -> str:
+    """The envelope as a struct whose leaves are Variants.
+
+    ``from_json`` fills it in one streaming pass over the text, and each leaf
+    keeps its JSON kind (text, integer, number, null), which typed fields
+    would lose. Row images hold ``image_fields``; unlisted fields are skipped.
+    """
+    image = "struct<" + ", ".join(f"`{n}`: variant" for n in image_fields) + ">"
+    return (
+        "payload struct<op: variant, ts_ms: variant, "
+        "source: struct<db: variant, schema: variant, `table`: variant, lsn: variant, ts_ms: variant>, "
+        f"before: {image}, after: {image}>, {CORRUPT} string"
+    )
 
 
 def _text_of(x: Column) -> Column:
-    return F.when(F.schema_of_variant(x) == F.lit("STRING"), F.try_variant_get(x, "$", "string"))
+    """A leaf's text when it is a JSON string; the cast cannot fail for that kind."""
+    return F.when(F.schema_of_variant(x) == F.lit("STRING"), x.cast("string"))
 
 
 def _integer_of(x: Column) -> Column:
-    return F.when(_is_integer(F.schema_of_variant(x)), F.try_variant_get(x, "$", "bigint"))
+    """A leaf's value when it is a JSON integer."""
+    return F.when(_is_integer(F.schema_of_variant(x)), x.cast("bigint"))
 
 
-def parse_envelopes(records: DataFrame, fence: bool = True) -> DataFrame:
+def parse_envelopes(
+    records: DataFrame, image_fields: tuple[str, ...] | list[str] = ("id",), fence: bool = True
+) -> DataFrame:
     """Parse each record's value once; add envelope fields, keep the record columns.
 
     Adds ``is_object``, ``has_payload``, ``has_source``, ``op``,
     ``source_db``, ``source_schema``, ``source_table``, ``lsn``,
     ``commit_ms`` (``payload.source.ts_ms``), ``emit_ms`` (``payload.ts_ms``)
-    and the row images as Variants (``before_v``, ``after_v``). Fields are
+    and the row images (``before_img``, ``after_img``: structs of Variants
+    with ``image_fields``, null when absent or not an object). Fields are
     null when absent, null or of the wrong JSON kind. ``fence=False`` leaves
     the result open for a caller that fences its own, wider projection.
     """
-    # The parse sits inside a generator so that filters on decoded fields
-    # stay above it instead of being pushed down and re-parsing per predicate.
-    parsed = spread_for_cpu(records).select(
-        "*", F.explode(F.array(F.try_parse_json(F.col("value")))).alias("_j")
-    )
-    j = F.col("_j")
-    shaped = parsed.select(
-        *records.columns,
-        _is_object(j, "$").alias("is_object"),
-        F.try_variant_get(j, "$", ENVELOPE_STRUCT).alias("_e"),
-    )
+    e = F.from_json(F.col("value"), envelope_schema(image_fields), {"columnNameOfCorruptRecord": CORRUPT})
+    shaped = spread_for_cpu(records).select(*records.columns, e.alias("_e"))
     p = F.col("_e.payload")
-    with_source = shaped.select(
-        *records.columns,
-        "is_object",
-        p.isNotNull().alias("has_payload"),
-        F.col("_e.payload.op").alias("_op"),
-        F.col("_e.payload.ts_ms").alias("_emit"),
-        F.try_variant_get(F.col("_e.payload.source"), "$", SOURCE_STRUCT).alias("_src"),
-        F.col("_e.payload.before").alias("before_v"),
-        F.col("_e.payload.after").alias("after_v"),
+    src = F.col("_e.payload.source")
+    # A record with no usable payload is either not a JSON object at all or an
+    # object whose payload is missing or not an object. Only those few rows,
+    # flagged by the parser, are parsed again to tell the two apart.
+    not_object = (
+        F.when(F.col("_e").isNull(), F.lit(True))
+        .when(p.isNull() & F.col("_e." + CORRUPT).isNotNull(), ~_is_object(F.try_parse_json(F.col("value")), "$"))
+        .otherwise(F.lit(False))
     )
-    src = F.col("_src")
-    out = with_source.select(
+    out = shaped.select(
         *records.columns,
-        "is_object",
-        "has_payload",
+        (~not_object).alias("is_object"),
+        p.isNotNull().alias("has_payload"),
         src.isNotNull().alias("has_source"),
-        _text_of(F.col("_op")).alias("op"),
+        _text_of(p.op).alias("op"),
         _text_of(src.db).alias("source_db"),
         _text_of(src.schema).alias("source_schema"),
         _text_of(src.table).alias("source_table"),
         _integer_of(src.lsn).alias("lsn"),
         _integer_of(src.ts_ms).alias("commit_ms"),
-        _integer_of(F.col("_emit")).alias("emit_ms"),
-        "before_v",
-        "after_v",
+        _integer_of(p.ts_ms).alias("emit_ms"),
+        p.before.alias("before_img"),
+        p.after.alias("after_img"),
     )
     return _fence(out, records.columns) if fence else out
 
@@ -236,24 +239,40 @@ def decode_changes(
     offset then becomes ``lsn``, which orders a key's changes because all
     records of one key share a topic partition.
     """
-    env = parse_envelopes(records, fence=False)
     fields = spec.fields if spec else ()
     key_kind = spec.key_kind if spec else None
-    img = F.when(F.col("op") == F.lit("d"), F.col("before_v")).otherwise(F.col("after_v"))
-    image_struct = "struct<" + ", ".join(f"`{n}`: variant" for n in ["id", *[f.name for f in fields]]) + ">"
-    with_img = env.withColumn("_img", F.try_variant_get(img, "$", image_struct))
-    i = F.col("_img")
+    names = ["id", *[f.name for f in fields]]
+    env = parse_envelopes(records, names, fence=False)
+    img = F.when(F.col("op") == F.lit("d"), F.col("before_img")).otherwise(F.col("after_img"))
+    record_cols = ["key", "value", "topic", "partition", "offset", "timestamp"]
+    envelope_cols = ["is_object", "has_payload", "op", "source_db", "source_schema", "source_table", "lsn", "commit_ms", "emit_ms"]
+    # Each image leaf and its JSON kind become columns of their own, so the
+    # kind is computed once and shared by the value, the type check and the
+    # reject reason.
+    leaves = env.select(
+        *record_cols,
+        *envelope_cols,
+        img.isNull().alias("_no_image"),
+        *[img[n].alias("_v_" + n) for n in names],
+    ).select(
+        *record_cols,
+        *envelope_cols,
+        "_no_image",
+        *[F.col("_v_" + n) for n in names],
+        *[F.schema_of_variant(F.col("_v_" + n)).alias("_k_" + n) for n in names],
+    )
     row_op = F.col("op").isin(list(ROW_OPS))
-    record_cols = [
+    id_kind = F.col("_k_id")
+    id_text = F.when(id_kind == F.lit("STRING"), F.col("_v_id").cast("string"))
+    id_int = F.when(_is_integer(id_kind), F.col("_v_id").cast("bigint").cast("string"))
+    ids = {"string": id_text, "integer": id_int}.get(key_kind, F.coalesce(id_text, id_int))
+    cols = [
         F.col("key"),
         F.col("value").alias("raw_value"),
         F.col("topic"),
         F.col("partition"),
         F.col("offset"),
         F.col("timestamp").alias("record_ts"),
-    ]
-    cols = [
-        *record_cols,
         "op",
         "source_db",
         "source_schema",
@@ -261,26 +280,49 @@ def decode_changes(
         F.col("offset").alias("lsn") if position == "offset" else F.col("lsn"),
         "commit_ms",
         "emit_ms",
-        F.when(row_op, _id_text(i.id, key_kind, "$")).alias("id"),
-        *[F.when(row_op, _read(i[f.name], "$", f.kind)).alias(f.name) for f in fields],
+        F.when(row_op, ids).alias("id"),
+        *[F.when(row_op, _leaf_value(F.col("_v_" + f.name), F.col("_k_" + f.name), f.kind)).alias(f.name) for f in fields],
     ]
     if spec is not None:
-        id_kind = F.schema_of_variant(i.id)
         key_ok = (id_kind == F.lit("STRING")) if spec.key_kind == "string" else _is_integer(id_kind)
         types_ok = key_ok
         for f in fields:
             if f.kind != "string":
-                types_ok = types_ok & _fits(i[f.name], "$", f.kind)
+                types_ok = types_ok & _leaf_fits(F.col("_v_" + f.name), F.col("_k_" + f.name), f.kind)
         reason = (
             F.when(~F.col("is_object"), F.lit("invalid_json"))
             .when(~F.col("has_payload"), F.lit("no_payload"))
             .when(F.col("op").isNull() | ~F.col("op").isin(list(KNOWN_OPS)), F.lit("unknown_op"))
             .when(F.col("source_table").isNull() | F.col(position).isNull(), F.lit("no_source"))
-            .when(row_op & (i.isNull() | _is_null(id_kind)), F.lit("missing_id"))
+            .when(row_op & (F.col("_no_image") | _is_null(id_kind)), F.lit("missing_id"))
             .when(row_op & ~types_ok, F.lit("bad_type"))
         )
         cols.append(reason.alias("reason"))
-    return _fence(with_img.select(*cols), ["key", "raw_value", "topic", "partition", "offset", "record_ts"])
+    return _fence(leaves.select(*cols), ["key", "raw_value", "topic", "partition", "offset", "record_ts"])
+
+
+def _leaf_value(v: Column, kind: Column, want: str) -> Column:
+    """The value of an image leaf whose kind is known, or null when of another kind."""
+    if want == "string":
+        return F.when(kind == F.lit("STRING"), v.cast("string"))
+    if want == "integer":
+        return F.when(_is_integer(kind), v.cast("bigint"))
+    number = F.when(_is_number(kind), v.cast("double"))
+    if want == "number":
+        return number
+    text = F.when(kind == F.lit("STRING"), v.cast("string"))
+    return F.coalesce(number, F.when(text.isin(NON_FINITE), text.cast("double")))
+
+
+def _leaf_fits(v: Column, kind: Column, want: str) -> Column:
+    """True when an image leaf is null/absent or of the wanted kind."""
+    ok = {
+        "string": kind == F.lit("STRING"),
+        "number": _is_number(kind),
+        "integer": _is_integer(kind),
+        "float": _is_number(kind) | _leaf_value(v, kind, "float").isNotNull(),
+    }[want]
+    return _is_null(kind) | ok
 
 
 def valid_changes(decoded: DataFrame, ops: tuple[str, ...] = ROW_OPS) -> DataFrame:

@@ -80,19 +80,19 @@ DEDUPE_REPLAYED_RECORDS_SQL = """SELECT DISTINCT "key", "value", topic, "partiti
 def decode_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """Envelope fields of each product record; nulls where absent or of the wrong kind."""
     records = rec.drop_tombstones(_records(spark, folder, [PRODUCTS_TOPIC]))
-    env = parse_envelopes(records)
-    b, a = F.col("before_v"), F.col("after_v")
+    env = parse_envelopes(records, ["id", "description", "value", "timestamp"])
+    b, a = F.col("before_img"), F.col("after_img")
     return env.select(
         "partition",
         "offset",
         "op",
         "source_table",
         "lsn",
-        _text(b, "$.id").alias("before_id"),
-        _text(a, "$.id").alias("after_id"),
-        _text(a, "$.description").alias("after_description"),
-        _number(a, "$.value").alias("after_value"),
-        _integer(a, "$.timestamp").alias("after_timestamp"),
+        _text(b.id, "$").alias("before_id"),
+        _text(a.id, "$").alias("after_id"),
+        _text(a.description, "$").alias("after_description"),
+        _number(a.value, "$").alias("after_value"),
+        _integer(a.timestamp, "$").alias("after_timestamp"),
     )
 
 
@@ -289,8 +289,8 @@ def document_id(spark: SparkSession, folder: str) -> DataFrame:
     """The document identity of each product and member record: the image's id as text."""
     records = rec.drop_tombstones(_records(spark, folder, [PRODUCTS_TOPIC, MEMBERS_TOPIC]))
     env = parse_envelopes(records)
-    img = F.when(F.col("op") == F.lit("d"), F.col("before_v")).otherwise(F.col("after_v"))
-    ids = env.select("topic", "partition", "offset", _id_text(img, None).alias("doc_id"))
+    img = F.when(F.col("op") == F.lit("d"), F.col("before_img")).otherwise(F.col("after_img"))
+    ids = env.select("topic", "partition", "offset", _id_text(img.id, None, "$").alias("doc_id"))
     return ids.where(F.col("doc_id").isNotNull())
 
 
