@@ -18,5 +18,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     """
     if df.isStreaming:
         return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def has_at_most(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows, counting no further than that.
+
+    A table derived from ``df`` by filters, projections, joins to ``df``'s
+    own subsets, distinct or grouping has no more rows than ``df``, so one
+    check bounds them all.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cdcflow.functions.operations import ROW_OPS
 from cdcflow.operators.envelope import decode_changes, distinct_changes, rejected_records, valid_changes
 from cdcflow.operators.index_store import current_index, stored_rows, write_batch
-from cdcflow.operators.joins import broadcast_if_small
+from cdcflow.operators.joins import has_at_most
 from cdcflow.operators.search import clause_terms, document_terms, matching_queries
 from cdcflow.operators.state import fold_changes
 from cdcflow.plans.catalog import PRODUCTS, PRODUCTS_TOPIC, load
@@ -160,7 +160,8 @@ def run_percolate_stream(
     """Match saved searches against product changes as they stream in."""
     prepare(spark)
     usable, clause_count = clause_terms(saved_queries)
-    usable, clause_count = broadcast_if_small(usable), broadcast_if_small(clause_count)
+    if has_at_most(saved_queries):
+        usable, clause_count = F.broadcast(usable), F.broadcast(clause_count)
     source = read_changes_stream(spark, source_folder, [PRODUCTS_TOPIC], glob, max_files_per_trigger)
     query = (
         source.writeStream.foreachBatch(
