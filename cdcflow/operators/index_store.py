@@ -39,9 +39,13 @@ def stored_rows(folded: DataFrame) -> DataFrame:
     )
 
 
-def write_batch(rows: DataFrame, index_path: str, batch_id: int) -> None:
-    """Write (or rewrite) one batch of stored rows."""
-    rows.write.mode("overwrite").parquet(f"{index_path.rstrip('/')}/batch={int(batch_id)}")
+def write_batch(rows: DataFrame, index_path: str, batch_id: int, mode: str = "overwrite") -> None:
+    """Write one batch of stored rows to ``<index_path>/batch=<id>``.
+
+    The index folder belongs to its sink: writing a batch id again replaces
+    that batch's own earlier output and nothing else.
+    """
+    rows.write.mode(mode).parquet(f"{index_path.rstrip('/')}/batch={int(batch_id)}")
 
 
 def stored_versions(spark: SparkSession, index_path: str) -> DataFrame:
@@ -57,7 +61,7 @@ def current_index(spark: SparkSession, index_path: str) -> DataFrame:
 
 
 def compact_index(spark: SparkSession, index_path: str, out_path: str) -> None:
-    """Rewrite a batched index as one folded batch at ``out_path``.
+    """Rewrite a batched index as one folded batch in a new folder ``out_path``.
 
     Deletes and truncate markers are kept, so batches written later on top
     of the compacted one still fold correctly. Reading the compacted index
@@ -68,4 +72,4 @@ def compact_index(spark: SparkSession, index_path: str, out_path: str) -> None:
         versions, ["is_deleted", *DOC_COLUMNS], keep_deletes=True, keep_truncates=True, materialize=False
     )
     stored = folded.select("source_table", "id", "op", "lsn", "is_deleted", *DOC_COLUMNS)
-    write_batch(stored, out_path, 0)
+    write_batch(stored, out_path, 0, mode="errorifexists")

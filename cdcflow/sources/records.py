@@ -100,9 +100,12 @@ def in_list(column: Column, allowed: Sequence[str] | None) -> Column:
 
 
 def write_topic_folder(records: DataFrame, topics_folder: str, topic: str) -> str:
-    """Write topic records to ``<topics_folder>/<topic>``; rows keep their partition order."""
+    """Write topic records to a new folder ``<topics_folder>/<topic>``.
+
+    Rows keep their partition order. An existing folder is never replaced.
+    """
     path = f"{topics_folder.rstrip('/')}/{topic}"
-    records.write.mode("overwrite").parquet(path)
+    records.write.mode("errorifexists").parquet(path)
     return path
 
 
