@@ -61,11 +61,6 @@ class TableSpec:
         return [f.name for f in self.fields]
 
 
-def _kind(v: Column, path: str) -> Column:
-    """The JSON kind at ``path``: STRING, BIGINT, DOUBLE, DECIMAL(p,s), OBJECT<...>, VOID; null if absent."""
-    return F.schema_of_variant(F.variant_get(v, path, "variant"))
-
-
 def _is_integer(kind: Column) -> Column:
     return kind.isin(INTEGER_KINDS)
 
@@ -83,45 +78,50 @@ def _is_object(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "struct<__probe:variant>").isNotNull()
 
 
-def _text(v: Column, path: str) -> Column:
-    return F.when(_kind(v, path) == F.lit("STRING"), F.try_variant_get(v, path, "string"))
-
-
-def _integer(v: Column, path: str) -> Column:
-    return F.when(_is_integer(_kind(v, path)), F.try_variant_get(v, path, "bigint"))
-
-
-def _number(v: Column, path: str) -> Column:
-    return F.when(_is_number(_kind(v, path)), F.try_variant_get(v, path, "double"))
-
-
 # Text spellings of non-finite doubles, as JSON writers emit them.
 NON_FINITE = ["NaN", "Infinity", "-Infinity"]
 
 
-def _non_finite(v: Column, path: str) -> Column:
-    text = _text(v, path)
-    return F.when(text.isin(NON_FINITE), text.cast("double"))
+def read_leaf(v: Column, want: str, kind: Column | None = None) -> Column:
+    """The value of a Variant leaf as ``want`` (string, number, float or integer).
 
+    Null when the leaf is null, absent or of another JSON kind; ``float``
+    also accepts the text spellings of non-finite doubles. Pass ``kind``
+    (``schema_of_variant`` of the leaf) when it is already computed.
+    """
+    kind = F.schema_of_variant(v) if kind is None else kind
+    if want == "string":
+        return F.when(kind == F.lit("STRING"), v.cast("string"))
+    if want == "integer":
+        return F.when(_is_integer(kind), v.cast("bigint"))
+    number = F.when(_is_number(kind), v.cast("double"))
+    if want == "number":
+        return number
+    text = F.when(kind == F.lit("STRING"), v.cast("string"))
+    return F.coalesce(number, F.when(text.isin(NON_FINITE), text.cast("double")))
 
-def _float(v: Column, path: str) -> Column:
-    return F.coalesce(_number(v, path), _non_finite(v, path))
 
+def leaf_fits(v: Column, want: str, kind: Column | None = None) -> Column:
+    """True when a Variant leaf is null, absent or of the wanted kind."""
+    kind = F.schema_of_variant(v) if kind is None else kind
+    ok = {
+        "string": kind == F.lit("STRING"),
+        "number": _is_number(kind),
+        "integer": _is_integer(kind),
+        "float": _is_number(kind) | read_leaf(v, "float", kind).isNotNull(),
+    }[want]
+    return _is_null(kind) | ok
 
-def _read(v: Column, path: str, kind: str) -> Column:
-    return {"string": _text, "number": _number, "float": _float, "integer": _integer}[kind](v, path)
 
+def id_text(v: Column, key_kind: str | None = None, kind: Column | None = None) -> Column:
+    """A row id leaf as text: text ids unchanged, integer ids in plain decimal.
 
-def _fits(v: Column, path: str, kind: str) -> Column:
-    """True when the JSON value at ``path`` is of ``kind`` or null/absent."""
-    k = _kind(v, path)
-    ok = {
-        "string": k == F.lit("STRING"),
-        "number": _is_number(k),
-        "float": _is_number(k) | _non_finite(v, path).isNotNull(),
-        "integer": _is_integer(k),
-    }[kind]
-    return _is_null(k) | ok
+    ``key_kind`` restricts it to one kind (``string`` or ``integer``).
+    """
+    kind = F.schema_of_variant(v) if kind is None else kind
+    as_text = read_leaf(v, "string", kind)
+    as_int = read_leaf(v, "integer", kind).cast("string")
+    return {"string": as_text, "integer": as_int}.get(key_kind, F.coalesce(as_text, as_int))
 
 
 CORRUPT = "_corrupt"
@@ -142,16 +142,6 @@ def envelope_schema(image_fields: tuple[str, ...] | list[str] = ("id",)) -> str:
     )
 
 
-def _text_of(x: Column) -> Column:
-    """A leaf's text when it is a JSON string; the cast cannot fail for that kind."""
-    return F.when(F.schema_of_variant(x) == F.lit("STRING"), x.cast("string"))
-
-
-def _integer_of(x: Column) -> Column:
-    """A leaf's value when it is a JSON integer."""
-    return F.when(_is_integer(F.schema_of_variant(x)), x.cast("bigint"))
-
-
 def parse_envelopes(
     records: DataFrame, image_fields: tuple[str, ...] | list[str] = ("id",), fence: bool = True
 ) -> DataFrame:
@@ -182,13 +172,13 @@ def parse_envelopes(
         (~not_object).alias("is_object"),
         p.isNotNull().alias("has_payload"),
         src.isNotNull().alias("has_source"),
-        _text_of(p.op).alias("op"),
-        _text_of(src.db).alias("source_db"),
-        _text_of(src.schema).alias("source_schema"),
-        _text_of(src.table).alias("source_table"),
-        _integer_of(src.lsn).alias("lsn"),
-        _integer_of(src.ts_ms).alias("commit_ms"),
-        _integer_of(p.ts_ms).alias("emit_ms"),
+        read_leaf(p.op, "string").alias("op"),
+        read_leaf(src.db, "string").alias("source_db"),
+        read_leaf(src.schema, "string").alias("source_schema"),
+        read_leaf(src.table, "string").alias("source_table"),
+        read_leaf(src.lsn, "integer").alias("lsn"),
+        read_leaf(src.ts_ms, "integer").alias("commit_ms"),
+        read_leaf(p.ts_ms, "integer").alias("emit_ms"),
         p.before.alias("before_img"),
         p.after.alias("after_img"),
     )
@@ -207,18 +197,6 @@ def _fence(df: DataFrame, passthrough: list[str]) -> DataFrame:
     return df.select(*passthrough, F.inline(F.array(F.struct(*derived))))
 
 
-def _id_text(img: Column, key_kind: str | None, path: str = "$.id") -> Column:
-    """The row id as text: text ids unchanged, integer ids in plain decimal."""
-    kind = _kind(img, path)
-    as_text = F.when(kind == F.lit("STRING"), F.try_variant_get(img, path, "string"))
-    as_int = F.when(_is_integer(kind), F.try_variant_get(img, path, "bigint").cast("string"))
-    if key_kind == "string":
-        return as_text
-    if key_kind == "integer":
-        return as_int
-    return F.coalesce(as_text, as_int)
-
-
 def decode_changes(
     records: DataFrame, spec: TableSpec | None = None, position: str = "lsn"
 ) -> DataFrame:
@@ -263,9 +241,7 @@ def decode_changes(
     )
     row_op = F.col("op").isin(list(ROW_OPS))
     id_kind = F.col("_k_id")
-    id_text = F.when(id_kind == F.lit("STRING"), F.col("_v_id").cast("string"))
-    id_int = F.when(_is_integer(id_kind), F.col("_v_id").cast("bigint").cast("string"))
-    ids = {"string": id_text, "integer": id_int}.get(key_kind, F.coalesce(id_text, id_int))
+    ids = id_text(F.col("_v_id"), key_kind, id_kind)
     cols = [
         F.col("key"),
         F.col("value").alias("raw_value"),
@@ -281,14 +257,14 @@ def decode_changes(
         "commit_ms",
         "emit_ms",
         F.when(row_op, ids).alias("id"),
-        *[F.when(row_op, _leaf_value(F.col("_v_" + f.name), F.col("_k_" + f.name), f.kind)).alias(f.name) for f in fields],
+        *[F.when(row_op, read_leaf(F.col("_v_" + f.name), f.kind, F.col("_k_" + f.name))).alias(f.name) for f in fields],
     ]
     if spec is not None:
         key_ok = (id_kind == F.lit("STRING")) if spec.key_kind == "string" else _is_integer(id_kind)
         types_ok = key_ok
         for f in fields:
             if f.kind != "string":
-                types_ok = types_ok & _leaf_fits(F.col("_v_" + f.name), F.col("_k_" + f.name), f.kind)
+                types_ok = types_ok & leaf_fits(F.col("_v_" + f.name), f.kind, F.col("_k_" + f.name))
         reason = (
             F.when(~F.col("is_object"), F.lit("invalid_json"))
             .when(~F.col("has_payload"), F.lit("no_payload"))
@@ -301,30 +277,6 @@ def decode_changes(
     return _fence(leaves.select(*cols), ["key", "raw_value", "topic", "partition", "offset", "record_ts"])
 
 
-def _leaf_value(v: Column, kind: Column, want: str) -> Column:
-    """The value of an image leaf whose kind is known, or null when of another kind."""
-    if want == "string":
-        return F.when(kind == F.lit("STRING"), v.cast("string"))
-    if want == "integer":
-        return F.when(_is_integer(kind), v.cast("bigint"))
-    number = F.when(_is_number(kind), v.cast("double"))
-    if want == "number":
-        return number
-    text = F.when(kind == F.lit("STRING"), v.cast("string"))
-    return F.coalesce(number, F.when(text.isin(NON_FINITE), text.cast("double")))
-
-
-def _leaf_fits(v: Column, kind: Column, want: str) -> Column:
-    """True when an image leaf is null/absent or of the wanted kind."""
-    ok = {
-        "string": kind == F.lit("STRING"),
-        "number": _is_number(kind),
-        "integer": _is_integer(kind),
-        "float": _is_number(kind) | _leaf_value(v, kind, "float").isNotNull(),
-    }[want]
-    return _is_null(kind) | ok
-
-
 def valid_changes(decoded: DataFrame, ops: tuple[str, ...] = ROW_OPS) -> DataFrame:
     """Records that pass every check and carry one of ``ops``."""
     return decoded.where(F.col("reason").isNull() & F.col("op").isin(list(ops)))

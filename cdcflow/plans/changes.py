@@ -21,10 +21,8 @@ from cdcflow.operators.state import latest_per_key
 from cdcflow.operators.envelope import (
     Field,
     TableSpec,
-    _id_text,
-    _integer,
-    _number,
-    _text,
+    id_text,
+    read_leaf,
     decode_changes,
     distinct_changes,
     parse_envelopes,
@@ -88,11 +86,11 @@ def decode_envelope(spark: SparkSession, folder: str) -> DataFrame:
         "op",
         "source_table",
         "lsn",
-        _text(b.id, "$").alias("before_id"),
-        _text(a.id, "$").alias("after_id"),
-        _text(a.description, "$").alias("after_description"),
-        _number(a.value, "$").alias("after_value"),
-        _integer(a.timestamp, "$").alias("after_timestamp"),
+        read_leaf(b.id, "string").alias("before_id"),
+        read_leaf(a.id, "string").alias("after_id"),
+        read_leaf(a.description, "string").alias("after_description"),
+        read_leaf(a.value, "number").alias("after_value"),
+        read_leaf(a.timestamp, "integer").alias("after_timestamp"),
     )
 
 
@@ -290,7 +288,7 @@ def document_id(spark: SparkSession, folder: str) -> DataFrame:
     records = rec.drop_tombstones(_records(spark, folder, [PRODUCTS_TOPIC, MEMBERS_TOPIC]))
     env = parse_envelopes(records)
     img = F.when(F.col("op") == F.lit("d"), F.col("before_img")).otherwise(F.col("after_img"))
-    ids = env.select("topic", "partition", "offset", _id_text(img.id, None, "$").alias("doc_id"))
+    ids = env.select("topic", "partition", "offset", id_text(img.id).alias("doc_id"))
     return ids.where(F.col("doc_id").isNotNull())
 
 
