@@ -30,7 +30,7 @@ from cdcflow.operators.envelope import (
     valid_changes,
 )
 from cdcflow.plans.catalog import ALL_TOPICS, CAPTURED_TABLES, MEMBERS_TOPIC, PRODUCTS_TOPIC, table_path
-from cdcflow.plans.reference_sql import (
+from cdcflow.plans.result_sql import (
     INT_KINDS,
     NUM_KINDS,
     PRODUCT_CHANGES_CTE,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cdcflow.operators.envelope import distinct_changes, parse_envelopes, valid_changes
 from cdcflow.operators.sequence import with_neighbours
 from cdcflow.plans.catalog import table_path
-from cdcflow.plans.reference_sql import PRODUCT_CHANGES_CTE
+from cdcflow.plans.result_sql import PRODUCT_CHANGES_CTE
 from cdcflow.plans.sync import decoded_products
 from cdcflow.session import prepare
 from cdcflow.sources.records import read_changes

@@ -2,7 +2,7 @@
 
 Tables are views under their own names (``change_records``, ...). The
 fragments below decode change envelopes the way :mod:`cdcflow.operators.envelope`
-does, with DuckDB's JSON functions, so each job's reference query reads like
+does, with DuckDB's JSON functions, so each job's result SQL reads like
 its definition.
 """
 

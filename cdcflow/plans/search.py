@@ -12,7 +12,7 @@ from cdcflow.operators import documents as docs
 from cdcflow.operators.envelope import distinct_changes, valid_changes
 from cdcflow.operators.search import must, percolate, search, terms
 from cdcflow.plans.catalog import load
-from cdcflow.plans.reference_sql import CURRENT_PRODUCTS_CTE, PRODUCT_CHANGES_CTE, tokens
+from cdcflow.plans.result_sql import CURRENT_PRODUCTS_CTE, PRODUCT_CHANGES_CTE, tokens
 from cdcflow.plans.sync import current_products, decoded_products
 
 

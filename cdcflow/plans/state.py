@@ -17,7 +17,7 @@ from cdcflow.operators.sequence import with_neighbours
 from cdcflow.operators.state import delete_by_id as remove_deleted
 from cdcflow.operators.state import fold_changes, upsert_documents
 from cdcflow.plans.catalog import CAPTURED_TABLES, MEMBERS, load, table_path
-from cdcflow.plans.reference_sql import CURRENT_PRODUCTS_CTE, MEMBER_CHANGES_CTE, PRODUCT_CHANGES_CTE, iso
+from cdcflow.plans.result_sql import CURRENT_PRODUCTS_CTE, MEMBER_CHANGES_CTE, PRODUCT_CHANGES_CTE, iso
 from cdcflow.plans.sync import PRODUCT_COLUMNS, decoded_products, narrow_decoded, product_changes
 from cdcflow.session import prepare, run_dir
 from cdcflow.sources.records import read_changes

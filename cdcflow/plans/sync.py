@@ -20,7 +20,7 @@ from cdcflow.operators.envelope import decode_changes, rejected_records, valid_c
 from cdcflow.operators.index_store import current_index, stored_rows, write_batch
 from cdcflow.operators.state import fold_changes
 from cdcflow.plans.catalog import PRODUCTS, PRODUCTS_TOPIC, table_path
-from cdcflow.plans.reference_sql import CURRENT_PRODUCTS_CTE
+from cdcflow.plans.result_sql import CURRENT_PRODUCTS_CTE
 from cdcflow.session import prepare, run_dir
 from cdcflow.sources.records import read_changes
 

@@ -19,7 +19,7 @@ from cdcflow.operators.windows import (
     window_lag as lag_in_window,
 )
 from cdcflow.plans.catalog import load
-from cdcflow.plans.reference_sql import PRODUCT_CHANGES_CTE
+from cdcflow.plans.result_sql import PRODUCT_CHANGES_CTE
 from cdcflow.plans.sync import decoded_products
 
 MINUTE = "1 minute"

@@ -25,9 +25,10 @@ def reasons(spark, values, spec=PRODUCTS, topic=TOPIC):
 
 
 def test_reject_reasons_in_order(spark):
+    # Made-up records for the test, several deliberately broken.
     row = {"id": "a", "description": "d", "value": 1.5, "timestamp": 5}
     values = [
-        '{"payload":{"op":"c"',  # cut off (made-up broken record)
+        '{"payload":{"op":"c"',  # cut off
         "{x",
         "",
         "just some junk words",

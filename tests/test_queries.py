@@ -1,4 +1,4 @@
-"""Every job with reference SQL, compared with it at sf0.01 and on the odd tables."""
+"""Every job with result SQL, compared with it at sf0.01 and on the odd tables."""
 
 import json
 import math
@@ -71,7 +71,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_result_sql(spark, sf001, name):
     fn, sql = CASES[name]
     assert_same_rows(fn(spark, sf001), sql, sf001)
 

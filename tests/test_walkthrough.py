@@ -1,4 +1,7 @@
-"""The capture walkthrough: seed five rows, then double every value."""
+"""The capture walkthrough: seed five rows, then double every value.
+
+The change records are made up for the test.
+"""
 
 import json
 import os
