@@ -17,8 +17,13 @@ from cdcflow.functions.time import ntz_to_micros
 
 
 def version_rows(table: DataFrame, key: str) -> DataFrame:
-    """One row per key: exact repeated rows (retried export chunks) count once."""
-    return table.dropDuplicates([key])
+    """One row per key: exact repeated rows (retried export chunks) count once.
+
+    Rows are hash-partitioned by the key, then made distinct within each
+    partition: the distinct needs no second shuffle (it groups on a superset
+    of the key) and a later join on the key reuses the same partitioning.
+    """
+    return table.repartition(key).distinct()
 
 
 def snapshot_changes(table: DataFrame, key: str, table_name: str, columns: Sequence[str]) -> DataFrame:
