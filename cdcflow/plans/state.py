@@ -344,3 +344,27 @@ UNION ALL
 SELECT 'value', count(*), count(*) FILTER (WHERE "value" IS DISTINCT FROM prev_value) FROM compared
 UNION ALL
 SELECT 'timestamp_us', count(*), count(*) FILTER (WHERE timestamp_us IS DISTINCT FROM prev_timestamp_us) FROM compared"""
+
+
+def id_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product id: first and last commit time, distinct valid changes, deletes,
+    and whether the id is live now (its last change is not a delete).
+
+    One aggregate keyed by id whose buffers are all fixed-width, so it runs
+    as a hash aggregate and a hot id is combined map-side. Truncates are not
+    applied (the product topic carries none).
+    """
+    changes = distinct_changes(product_changes(spark, folder, with_truncates=False), ["id", "op", "commit_ms"])
+    return changes.groupBy("id").agg(
+        F.timestamp_millis(F.min("commit_ms")).alias("first_commit"),
+        F.timestamp_millis(F.max("commit_ms")).alias("last_commit"),
+        F.count(F.lit(1)).alias("changes"),
+        F.count_if(F.col("op") == F.lit("d")).alias("deletes"),
+        (~F.max_by(F.col("op") == F.lit("d"), F.col("lsn"))).alias("live"),
+    )
+
+
+ID_LIFECYCLE_SQL = PRODUCT_CHANGES_CTE + """
+SELECT id, make_timestamp(min(commit_ms) * 1000) AS first_commit, make_timestamp(max(commit_ms) * 1000) AS last_commit,
+  count(*) AS changes, count(*) FILTER (WHERE op = 'd') AS deletes, NOT arg_max(op = 'd', lsn) AS live
+FROM rc GROUP BY id"""

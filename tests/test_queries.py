@@ -67,6 +67,7 @@ CASES = {
     "export_roundtrip_sync": (capture.export_roundtrip_sync, capture.EXPORT_ROUNDTRIP_SYNC_SQL),
     "tombstone_audit": (monitoring.tombstone_audit, monitoring.TOMBSTONE_AUDIT_SQL),
     "field_churn": (state.field_churn, state.FIELD_CHURN_SQL),
+    "id_lifecycle": (state.id_lifecycle, state.ID_LIFECYCLE_SQL),
 }
 
 
@@ -80,7 +81,7 @@ ODD = [
     "cdc_sync_batch", "cdc_sync_onto_index", "cdc_sync_all_tables", "term_search", "split_rejects",
     "capture_changes", "apply_diff_to_export", "export_roundtrip_sync", "percolate_changes",
     "run_saved_queries", "key_history", "tombstone_audit", "click_count_per_minute", "apply_truncates",
-    "index_drift_report", "decode_envelope", "document_id", "late_hits_per_minute", "field_churn",
+    "index_drift_report", "decode_envelope", "document_id", "late_hits_per_minute", "field_churn", "id_lifecycle",
 ]
 
 
