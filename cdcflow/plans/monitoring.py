@@ -104,7 +104,7 @@ DELIVERY_LAG_STATS_SQL = """WITH rec AS (
          CAST(json_extract(j, '$.payload.ts_ms') AS BIGINT) - CAST(json_extract(j, '$.payload.source.ts_ms') AS BIGINT) AS delay_ms
   FROM j WHERE json_type(j, '$.payload.ts_ms') IN ('BIGINT','UBIGINT') AND json_type(j, '$.payload.source.ts_ms') IN ('BIGINT','UBIGINT')
 ), r AS (
-  SELECT topic, date_trunc('hour', make_timestamp(commit_ms * 1000)) AS hour_start, delay_ms,
+  SELECT topic, date_trunc('hour', make_timestamp(commit_ms * 1000)) AT TIME ZONE 'UTC' AS hour_start, delay_ms,
          row_number() OVER (PARTITION BY topic, hour_start ORDER BY delay_ms) AS rk,
          count(*) OVER (PARTITION BY topic, hour_start) AS n
   FROM d
@@ -171,7 +171,7 @@ def late_records_report(spark: SparkSession, folder: str, threshold_ms: int = 60
 LATE_RECORDS_REPORT_SQL = PRODUCT_CHANGES_CTE.replace(
     "SELECT DISTINCT op, source_table, lsn, commit_ms,", "SELECT DISTINCT op, source_table, lsn, commit_ms, \"partition\", \"offset\", record_ts,"
 ) + """
-SELECT "partition", "offset", id, make_timestamp(commit_ms * 1000) AS commit_ts, record_ts,
+SELECT "partition", "offset", id, make_timestamp(commit_ms * 1000) AT TIME ZONE 'UTC' AS commit_ts, record_ts,
   epoch_ms(record_ts) - commit_ms AS delay_ms
 FROM rc WHERE epoch_ms(record_ts) - commit_ms > 600000"""
 

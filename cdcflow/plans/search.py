@@ -83,7 +83,7 @@ def apply_mapping(spark: SparkSession, folder: str) -> DataFrame:
 
 APPLY_MAPPING_SQL = f"""SELECT id, description, {tokens('description')} AS description_tokens, "value",
   CASE WHEN regexp_full_match("timestamp", '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{3}}Z')
-       THEN try_cast(replace(replace("timestamp", 'T', ' '), 'Z', '') AS TIMESTAMP) END AS "timestamp",
+       THEN try_cast(replace(replace("timestamp", 'T', ' '), 'Z', '') AS TIMESTAMP) AT TIME ZONE 'UTC' END AS "timestamp",
   derived, is_deleted
 FROM index_docs"""
 

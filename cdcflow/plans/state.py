@@ -300,8 +300,8 @@ KEY_HISTORY_SQL = PRODUCT_CHANGES_CTE + """, linked AS (
   FROM rc WINDOW w AS (PARTITION BY id ORDER BY lsn)
 )
 SELECT id, lsn AS seq, op, description, "value", timestamp_us,
-  make_timestamp(commit_ms * 1000) AS valid_from,
-  CASE WHEN next_lsn IS NOT NULL THEN make_timestamp(next_commit_ms * 1000) END AS valid_to,
+  make_timestamp(commit_ms * 1000) AT TIME ZONE 'UTC' AS valid_from,
+  CASE WHEN next_lsn IS NOT NULL THEN make_timestamp(next_commit_ms * 1000) AT TIME ZONE 'UTC' END AS valid_to,
   valid_to IS NULL AS is_current
 FROM linked WHERE op <> 'd'"""
 
@@ -365,6 +365,7 @@ def id_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ID_LIFECYCLE_SQL = PRODUCT_CHANGES_CTE + """
-SELECT id, make_timestamp(min(commit_ms) * 1000) AS first_commit, make_timestamp(max(commit_ms) * 1000) AS last_commit,
+SELECT id, make_timestamp(min(commit_ms) * 1000) AT TIME ZONE 'UTC' AS first_commit,
+  make_timestamp(max(commit_ms) * 1000) AT TIME ZONE 'UTC' AS last_commit,
   count(*) AS changes, count(*) FILTER (WHERE op = 'd') AS deletes, NOT arg_max(op = 'd', lsn) AS live
 FROM rc GROUP BY id"""

@@ -127,7 +127,7 @@ def change_ops_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CHANGE_OPS_PER_MINUTE_SQL = PRODUCT_CHANGES_CTE + """
-SELECT time_bucket(INTERVAL 1 minute, make_timestamp(commit_ms * 1000)) AS window_start,
-  time_bucket(INTERVAL 1 minute, make_timestamp(commit_ms * 1000)) + INTERVAL 1 minute AS window_end,
+SELECT time_bucket(INTERVAL 1 minute, make_timestamp(commit_ms * 1000)) AT TIME ZONE 'UTC' AS window_start,
+  (time_bucket(INTERVAL 1 minute, make_timestamp(commit_ms * 1000)) + INTERVAL 1 minute) AT TIME ZONE 'UTC' AS window_end,
   op, count(*) AS changes
 FROM rc WHERE commit_ms IS NOT NULL GROUP BY ALL"""
