@@ -17,7 +17,7 @@ from cdcflow.functions.operations import ROW_OPS
 from cdcflow.operators.envelope import decode_changes, distinct_changes, rejected_records, valid_changes
 from cdcflow.operators.index_store import current_index, stored_rows, write_batch
 from cdcflow.operators.joins import has_at_most
-from cdcflow.operators.search import clause_terms, document_terms, matching_queries
+from cdcflow.operators.search import clause_terms, document_terms, has_wide_queries, matching_queries
 from cdcflow.operators.state import fold_changes
 from cdcflow.plans.catalog import PRODUCTS, PRODUCTS_TOPIC, load
 from cdcflow.plans.sync import PRODUCT_COLUMNS
@@ -138,14 +138,16 @@ def windowed_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/counts")
 
 
-def percolate_micro_batch(batch: DataFrame, batch_id: int, saved: DataFrame, clauses: DataFrame, out: str) -> None:
+def percolate_micro_batch(
+    batch: DataFrame, batch_id: int, saved: DataFrame, clauses: DataFrame, out: str, wide: bool = True
+) -> None:
     """Write this batch's alerts: (seq, id, query_id) for each valid non-delete
     product change and each saved query all of whose clauses match it."""
     decoded = decode_changes(batch.where(F.col("value").isNotNull()), PRODUCTS)
     changes = distinct_changes(valid_changes(decoded, ("r", "c", "u")), ["id", "description", "category"])
     doc = changes.select(F.col("lsn").alias("seq"), "id", "description", "category")
     hits = document_terms(doc, ["seq", "id"]).join(saved, ["field", "term"])
-    alerts = matching_queries(hits, clauses, ["seq", "id"])
+    alerts = matching_queries(hits, clauses, ["seq", "id"], wide)
     alerts.write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
 
 
@@ -162,10 +164,11 @@ def run_percolate_stream(
     usable, clause_count = clause_terms(saved_queries)
     if has_at_most(saved_queries):
         usable, clause_count = F.broadcast(usable), F.broadcast(clause_count)
+    wide = has_wide_queries(clause_count)
     source = read_changes_stream(spark, source_folder, [PRODUCTS_TOPIC], glob, max_files_per_trigger)
     query = (
         source.writeStream.foreachBatch(
-            lambda df, batch_id: percolate_micro_batch(df, batch_id, usable, clause_count, out)
+            lambda df, batch_id: percolate_micro_batch(df, batch_id, usable, clause_count, out, wide)
         )
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
