@@ -53,10 +53,27 @@ def stored_versions(spark: SparkSession, index_path: str) -> DataFrame:
     return spark.read.schema(STORED_SCHEMA + ", batch bigint").parquet(index_path)
 
 
+def batch_ids(versions: DataFrame) -> set[int]:
+    """The batch ids present, from the file listing alone (no data is read)."""
+    found = set()
+    for path in versions.inputFiles():
+        for part in path.split("/"):
+            if part.startswith("batch="):
+                found.add(int(part.split("=", 1)[1]))
+    return found
+
+
 def current_index(spark: SparkSession, index_path: str) -> DataFrame:
-    """Live documents: per id the highest-lsn stored row, truncates and deletes applied."""
+    """Live documents: per id the highest-lsn stored row, truncates and deletes applied.
+
+    A single batch (a batch sync's output or a compacted index) is already
+    folded, so it is read without a shuffle; several batches are folded again.
+    """
     versions = stored_versions(spark, index_path)
-    live = fold_changes(versions, ["is_deleted", *DOC_COLUMNS], materialize=False)
+    if len(batch_ids(versions)) == 1:
+        live = versions.where(F.col("op").isin("r", "c", "u"))
+    else:
+        live = fold_changes(versions, ["is_deleted", *DOC_COLUMNS], materialize=False)
     return live.select("id", F.lit(False).alias("is_deleted"), *DOC_COLUMNS)
 
 
