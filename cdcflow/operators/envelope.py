@@ -125,6 +125,7 @@ def id_text(v: Column, key_kind: str | None = None, kind: Column | None = None)
 
 
 CORRUPT = "_corrupt"
+JSON_WHITESPACE = " \t\n\r"
 
 
 def envelope_schema(image_fields: tuple[str, ...] | list[str] = ("id",)) -> str:
@@ -162,8 +163,11 @@ def parse_envelopes(
     # A record with no usable payload is either not a JSON object at all or an
     # object whose payload is missing or not an object. Only those few rows,
     # flagged by the parser, are parsed again to tell the two apart.
+    # The parser stops after the first complete value, so text trailing an
+    # object is caught here: an object's text ends with "}" and whitespace.
+    ends_as_object = F.endswith(F.rtrim(F.col("value"), F.lit(JSON_WHITESPACE)), F.lit("}"))
     not_object = (
-        F.when(F.col("_e").isNull(), F.lit(True))
+        F.when(F.col("_e").isNull() | ~ends_as_object, F.lit(True))
         .when(p.isNull() & F.col("_e." + CORRUPT).isNotNull(), ~_is_object(F.try_parse_json(F.col("value")), "$"))
         .otherwise(F.lit(False))
     )

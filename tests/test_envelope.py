@@ -32,6 +32,7 @@ def test_reject_reasons_in_order(spark):
         "{x",
         "",
         "just some junk words",
+        '{"payload":{}} trailing words',
         "{}",
         '{"payload":"text"}',
         env("x", after=row),
@@ -51,6 +52,7 @@ def test_reject_reasons_in_order(spark):
         "invalid_json",
         "invalid_json",
         "invalid_json",
+        "invalid_json",
         "no_payload",
         "no_payload",
         "unknown_op",
