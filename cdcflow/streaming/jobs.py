@@ -22,7 +22,7 @@ from cdcflow.operators.state import fold_changes
 from cdcflow.plans.catalog import PRODUCTS, PRODUCTS_TOPIC, load
 from cdcflow.plans.sync import PRODUCT_COLUMNS
 from cdcflow.session import prepare, run_dir
-from cdcflow.sources.records import read_changes_stream
+from cdcflow.sources.records import read_changes_stream, read_kafka
 
 HIT_SCHEMA = "element bigint, ts timestamp, received_at timestamp"
 
@@ -84,6 +84,19 @@ def sync_stream(source: DataFrame, out: str, available_now: bool = True, interva
     return writer.start()
 
 
+def sync_from_kafka(
+    spark: SparkSession, bootstrap_servers: str, out: str, interval: str = "1 minute"
+) -> StreamingQuery:
+    """Run the product sync continuously from the Kafka topic, from its earliest offset.
+
+    The same idempotent sink as the file source; progress (Kafka offsets)
+    lives in ``<out>/_checkpoint``. Needs the ``spark-sql-kafka`` package.
+    """
+    prepare(spark)
+    source = read_kafka(spark, bootstrap_servers, [PRODUCTS_TOPIC], stream=True)
+    return sync_stream(source, out, available_now=False, interval=interval)
+
+
 def cdc_sync_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the product index current from the change topic read as a stream;
     return the index once every available record is processed."""
