@@ -17,18 +17,18 @@ from cdcflow.functions.operations import ROW_OPS, operation_name as op_label
 from cdcflow.functions.text import analyze_text
 from cdcflow.functions.time import micros_to_iso as iso_text
 from cdcflow.operators import documents as docs
-from cdcflow.operators.state import latest_per_key
 from cdcflow.operators.envelope import (
     Field,
     TableSpec,
-    id_text,
-    read_leaf,
     decode_changes,
     distinct_changes,
+    id_text,
     parse_envelopes,
+    read_leaf,
     rejected_records,
     valid_changes,
 )
+from cdcflow.operators.state import latest_per_key
 from cdcflow.plans.catalog import ALL_TOPICS, CAPTURED_TABLES, MEMBERS_TOPIC, PRODUCTS_TOPIC, table_path
 from cdcflow.plans.result_sql import (
     INT_KINDS,
@@ -161,7 +161,7 @@ ROW_IMAGE_SQL = f"""WITH {_PRODUCT_DEC}
 SELECT "partition", "offset", op, id, description, "value", "timestamp" FROM dec WHERE op IN ('r','c','u','d')"""
 
 
-def _distinct_product_changes(spark: SparkSession, folder: str, ops=ROW_OPS) -> DataFrame:
+def _distinct_product_changes(spark: SparkSession, folder: str, ops: tuple[str, ...] = ROW_OPS) -> DataFrame:
     return distinct_changes(valid_changes(decoded_products(spark, folder), tuple(ops)), CHANGE_COLUMNS)
 
 
