@@ -16,8 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.functions.operations import ROW_OPS
+from cdcflow.operators.joins import has_at_most
 from cdcflow.session import work_root
 
+# Bound on distinct truncated tables for broadcasting their truncate markers.
+MAX_TRUNCATED_TABLES = 100_000
+
 
 def latest_per_key(
     changes: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]
@@ -62,25 +66,38 @@ def fold_changes(
     table = keys[0]
     deleting = is_delete if is_delete is not None else F.col("op") == F.lit("d")
     marked = changes.where(F.col("op").isin([*ROW_OPS, "t"])).withColumn("_deletes", F.coalesce(deleting, F.lit(False)))
-    folded = latest_per_key(marked, keys, order, ["op", "_deletes", *columns])
+    carried = ["op", "_deletes", *columns]
     if materialize:
-        # Both sides of the truncate join read the fold; checkpointing it to
-        # the shared work folder computes it once and cuts the lineage.
-        work_root(folded.sparkSession)
-        folded = folded.checkpoint(eager=True)
-    # Truncate markers are the groups with a null id.
-    truncated_at = folded.where(F.col("op") == F.lit("t")).select(
-        F.col(table).alias("_t_table"), F.col(order).alias("_truncated_at")
-    )
-    rows = folded.where(F.col("op").isin(list(ROW_OPS)))
-    live = rows.join(truncated_at, rows[table].eqNullSafe(truncated_at["_t_table"]), "left").where(
+        # One fold computes the rows and (as the groups with a null id) each
+        # table's last truncate; it is checkpointed to the shared work folder
+        # so both are read from it without decoding the input again.
+        work_root(changes.sparkSession)
+        folded = latest_per_key(marked, keys, order, carried).checkpoint(eager=True)
+        rows = folded.where(F.col("op").isin(list(ROW_OPS)))
+        markers = folded.where(F.col("op") == F.lit("t"))
+    else:
+        # The input is cheap to read again (stored or persisted): the markers
+        # come from a filter and a small aggregate beside the fold.
+        rows = latest_per_key(marked.where(F.col("op").isin(list(ROW_OPS))), keys, order, carried)
+        last_truncate = marked.where(F.col("op") == F.lit("t")).groupBy(table).agg(F.max(order).alias(order))
+        fixed = {table: F.col(table), order: F.col(order), "op": F.lit("t"), "_deletes": F.lit(False)}
+        markers = last_truncate.select(
+            *[fixed.get(c, F.lit(None).cast(rows.schema[c].dataType)).alias(c) for c in rows.columns]
+        )
+    truncated_at = markers.select(F.col(table).alias("_t_table"), F.col(order).alias("_truncated_at"))
+    # One row per table that was ever truncated. The join key is the table, so
+    # a shuffle join would put a whole table in one task; the markers are
+    # broadcast once a bounded count proves them small.
+    if has_at_most(truncated_at, MAX_TRUNCATED_TABLES):
+        truncated_at = F.broadcast(truncated_at)
+    live = rows.join(truncated_at, rows[table] == truncated_at["_t_table"], "left").where(
         F.col("_truncated_at").isNull() | (F.col(order) > F.col("_truncated_at"))
     )
     if not keep_deletes:
         live = live.where(~F.col("_deletes"))
     live = live.drop("_t_table", "_truncated_at")
     if keep_truncates:
-        live = live.unionByName(folded.where(F.col("op") == F.lit("t")))
+        live = live.unionByName(markers)
     return live.drop("_deletes")
 
 

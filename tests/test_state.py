@@ -96,3 +96,31 @@ def test_fold_is_one_partial_aggregate_per_key(spark):
     df = spark.createDataFrame([("p", "a", "c", 1, "x")], SCHEMA)
     plan = fold_changes(df, ["description"], materialize=False)._jdf.queryExecution().executedPlan().toString()
     assert "partial_max_by" in plan
+
+
+def test_fold_of_decoded_changes_shuffles_once(spark):
+    import json
+    import re
+
+    from cdcflow.operators.envelope import decode_changes, valid_changes
+    from cdcflow.plans.catalog import PRODUCTS
+
+    # Made-up change records for the test.
+    values = [
+        json.dumps({"payload": {"op": "c", "source": {"table": "p", "lsn": i}, "after": {"id": f"k{i % 3}"}}})
+        for i in range(40)
+    ]
+    records = spark.createDataFrame(
+        [(None, v, "t", 0, i, None) for i, v in enumerate(values)],
+        "key string, value string, topic string, partition int, offset bigint, timestamp timestamp",
+    ).repartition(spark.sparkContext.defaultParallelism)
+    changes = valid_changes(decode_changes(records, PRODUCTS), ("r", "c", "u", "d", "t"))
+    folded = fold_changes(changes, ["description"], materialize=False)
+    plan = folded._jdf.queryExecution().executedPlan().toString()
+    # The rows cross the network once, keyed by (table, id); the truncate
+    # markers (one row per table) are broadcast, never joined by table alone.
+    by_key = re.findall(r"^[\s:+\-|]*Exchange hashpartitioning\(source_table#\d+, id#\d+", plan, re.M)
+    assert len(by_key) == 1
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert sorted(r["id"] for r in folded.collect()) == ["k0", "k1", "k2"]
