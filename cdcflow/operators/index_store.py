@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdcflow.functions.operations import ROW_OPS
 from cdcflow.operators.documents import document_fields
+from cdcflow.operators.envelope import distinct_changes
 from cdcflow.operators.state import fold_changes
 
 STORED_SCHEMA = (
@@ -90,3 +92,28 @@ def compact_index(spark: SparkSession, index_path: str, out_path: str) -> None:
     )
     stored = folded.select("source_table", "id", "op", "lsn", "is_deleted", *DOC_COLUMNS)
     write_batch(stored, out_path, 0, mode="errorifexists")
+
+
+def audit_rows(changes: DataFrame) -> DataFrame:
+    """One audit row per distinct applied change: ``seq``, ``id``, ``action``
+    (``index`` or ``delete``), its commit time and the time the batch was written."""
+    return distinct_changes(changes.where(F.col("op").isin(list(ROW_OPS))), ["id", "op", "commit_ms"]).select(
+        F.col("lsn").alias("seq"),
+        "id",
+        F.when(F.col("op") == F.lit("d"), F.lit("delete")).otherwise(F.lit("index")).alias("action"),
+        F.timestamp_millis("commit_ms").alias("commit_ts"),
+        F.current_timestamp().alias("written_at"),
+    )
+
+
+def sync_lag(spark: SparkSession, out: str) -> DataFrame:
+    """Per synced batch: changes applied and the commit-to-index delay in ms
+    (smallest, median, largest), from the audit rows under ``out``."""
+    audit = spark.read.parquet(f"{out}/audit")
+    delay = F.unix_millis("written_at") - F.unix_millis("commit_ts")
+    return audit.groupBy("batch").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.min(delay).alias("min_delay_ms"),
+        F.percentile_approx(delay, 0.5, 10000).alias("p50_delay_ms"),
+        F.max(delay).alias("max_delay_ms"),
+    )

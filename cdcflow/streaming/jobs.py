@@ -10,12 +10,12 @@ except the window counts, which a watermark bounds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cdcflow.functions.operations import ROW_OPS
 from cdcflow.operators.envelope import decode_changes, distinct_changes, rejected_records, valid_changes
-from cdcflow.operators.index_store import current_index, stored_rows, write_batch
+from cdcflow.operators.index_store import audit_rows, current_index, stored_rows, write_batch
 from cdcflow.operators.joins import has_at_most
 from cdcflow.operators.search import clause_terms, document_terms, has_wide_queries, matching_queries
 from cdcflow.operators.state import fold_changes
@@ -44,11 +44,7 @@ def sync_micro_batch(batch: DataFrame, batch_id: int, out: str) -> None:
             changes, PRODUCT_COLUMNS, keep_deletes=True, keep_truncates=True, materialize=False
         )
         write_batch(stored_rows(folded), f"{out}/index", batch_id)
-        audit = distinct_changes(changes.where(F.col("op").isin(list(ROW_OPS))), ["id", "op"]).select(
-            F.col("lsn").alias("seq"),
-            "id",
-            F.when(F.col("op") == F.lit("d"), F.lit("delete")).otherwise(F.lit("index")).alias("action"),
-        )
+        audit = audit_rows(changes)
         audit.write.mode("overwrite").parquet(f"{out}/audit/batch={batch_id}")
     finally:
         decoded.unpersist()

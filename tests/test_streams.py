@@ -6,7 +6,7 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from cdcflow.operators.index_store import compact_index, current_index
+from cdcflow.operators.index_store import compact_index, current_index, sync_lag
 from cdcflow.plans.catalog import table_path
 from cdcflow.plans.search import PERCOLATE_CHANGES_SQL
 from cdcflow.plans.sync import CDC_SYNC_BATCH_SQL
@@ -48,6 +48,10 @@ def test_stream_equals_batch_across_restarts_and_replays(spark, sf001):
     compact_index(spark, f"{out}/index", compacted)
     assert spark.read.parquet(compacted).count() < spark.read.parquet(f"{out}/index").count()
     assert_same_rows(current_index(spark, compacted), CDC_SYNC_BATCH_SQL, sf001)
+    # Every applied change has one audit row per batch that applied it.
+    lag = sync_lag(spark, out).collect()
+    assert sum(r["changes"] for r in lag) == spark.read.parquet(f"{out}/audit").count()
+    assert all(r["min_delay_ms"] <= r["p50_delay_ms"] <= r["max_delay_ms"] for r in lag)
 
 
 def test_percolation_alerts_have_no_copies(spark, sf001):
