@@ -23,14 +23,17 @@ def _only_topics(df: DataFrame, topics: Sequence[str] | None) -> DataFrame:
     return df if topics is None else df.where(F.col("topic").isin(list(topics)))
 
 
-def read_changes(spark: SparkSession, path: str, topics: Sequence[str] | None = None) -> DataFrame:
+def read_changes(
+    spark: SparkSession, path: str, topics: Sequence[str] | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Read topic records from the earliest one, with a declared schema.
 
     Nothing is parsed; ``partition`` and ``offset`` are kept because they
-    identify a record (replayed copies share them). The topic filter is
-    pushed into the Parquet scan.
+    identify a record (replayed copies share them). ``fmt`` is ``parquet``
+    (the topic filter is pushed into the scan) or ``json`` (one record per
+    line, the same columns).
     """
-    df = spark.read.schema(RECORD_SCHEMA).parquet(path)
+    df = spark.read.schema(RECORD_SCHEMA).format(fmt).load(path)
     return _only_topics(df, topics)
 
 
@@ -40,14 +43,16 @@ def read_changes_stream(
     topics: Sequence[str] | None = None,
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """Read topic record files in ``folder`` as a stream, oldest file first."""
-    reader = spark.readStream.schema(RECORD_SCHEMA).option("latestFirst", "false")
+    """Read topic record files (``parquet`` or ``json`` lines) in ``folder`` as a
+    stream, oldest file first."""
+    reader = spark.readStream.schema(RECORD_SCHEMA).format(fmt).option("latestFirst", "false")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _only_topics(reader.parquet(folder), topics)
+    return _only_topics(reader.load(folder), topics)
 
 
 def read_kafka(

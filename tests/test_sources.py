@@ -24,3 +24,33 @@ def test_replayed_records_collapse(spark):
     spark.createDataFrame(rows, schema).write.parquet(path)
     out = dedupe_records(read_changes(spark, path))
     assert sorted(r["offset"] for r in out.collect()) == [1, 2]
+
+
+def test_json_lines_topic_reads_like_parquet(spark):
+    import json
+    import os
+
+    from pyspark.sql import functions as F
+
+    from cdcflow.sources.records import read_changes_stream
+
+    # Made-up topic records for the test.
+    rows = [
+        {"key": '{"id":"a"}', "value": '{"payload":{"op":"c"}}', "topic": "t", "partition": 0, "offset": 7,
+         "timestamp": "2026-03-01T00:00:00.000Z"},
+        {"key": '{"id":"a"}', "value": None, "topic": "t", "partition": 0, "offset": 8,
+         "timestamp": "2026-03-01T00:00:01.000Z"},
+    ]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "part-0.json"), "w") as f:
+        f.write("\n".join(json.dumps(r) for r in rows))
+    batch = read_changes(spark, folder, fmt="json")
+    assert [(r["offset"], r["value"]) for r in batch.orderBy("offset").collect()] == [(7, rows[0]["value"]), (8, None)]
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stream = read_changes_stream(spark, folder, fmt="json")
+    q = stream.writeStream.format("parquet").option("path", out + "/rows").option(
+        "checkpointLocation", out + "/ck"
+    ).trigger(availableNow=True).start()
+    q.awaitTermination()
+    streamed = spark.read.parquet(out + "/rows").select(F.col("offset"), "value").orderBy("offset").collect()
+    assert [tuple(r) for r in streamed] == [(7, rows[0]["value"]), (8, None)]
