@@ -34,17 +34,6 @@ def _term_lists(texts: list) -> list[pa.Array]:
     return [pa.array([list(hashed_terms(t)) for t in texts], pa.list_(pa.int64()))]
 
 
-def labelled_terms(docs: DataFrame, label: str, text: str, key: str, rows_per_label: int) -> tuple[list[list[int]], np.ndarray]:
-    """Hashed terms and labels of about ``rows_per_label`` rows of each label, chosen by a hash of ``key``."""
-    rows = docs.where(F.col(label).isin(0, 1))
-    n = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
-    share = F.when(F.col(label) == 1, min(1.0, rows_per_label / n.get(1, 1))).otherwise(min(1.0, rows_per_label / n.get(0, 1)))
-    chosen = rows.where(F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1_000_000)) < share * 1_000_000)
-    found = add_columns(chosen.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")), "text", "terms array<bigint>", lambda: _term_lists)
-    got = found.select("label", "terms").toPandas()
-    return [np.asarray(t) for t in got["terms"]], got["label"].to_numpy(dtype=np.float64)
-
-
 def train(terms: list[Collection[int]], labels: np.ndarray, max_terms: int = 1500, factors: int = 4, steps: int = 300) -> dict:
     """Fit the machine by full-batch gradient descent (Adam) on the logistic loss.
 
@@ -105,15 +94,21 @@ def _scorer(model: dict) -> Callable[[list], list[pa.Array]]:
     return score
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", rows_per_label: int = 3000) -> dict:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", rows_per_label: int = 2000) -> dict:
     """Train on the documents that ``labels`` (``key``, ``toxic``) marks 0 or 1.
 
-    ``rows_per_label`` bounds the rows of each label that reach the trainer.
-    A document marked more than once counts as toxic if any mark says so.
+    About ``rows_per_label`` marks of each kind are chosen by a hash of
+    ``key``. That bound makes them small enough to broadcast to the
+    documents, and their hashed terms small enough for the driver. A document
+    marked more than once counts as toxic if any mark says so.
     """
-    marks = labels.where(F.col("toxic").isin(0, 1)).groupBy(F.col(key).alias("_key")).agg(F.max("toxic").alias("_toxic"))
-    marked = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(marks, "_key")
-    return train(*labelled_terms(marked, "_toxic", "_text", "_key", rows_per_label))
+    marks = labels.where(F.col("toxic").isin(0, 1)).groupBy(F.col(key).alias("_key")).agg(F.max("toxic").cast("int").alias("_toxic"))
+    n = {r[0]: r[1] for r in marks.groupBy("_toxic").count().collect()}
+    share = F.when(F.col("_toxic") == 1, min(1.0, rows_per_label / n.get(1, 1))).otherwise(min(1.0, rows_per_label / n.get(0, 1)))
+    chosen = marks.where(F.pmod(F.xxhash64(F.col("_key").cast("string")), F.lit(1_000_000)) < share * 1_000_000)
+    marked = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_key").drop("_key")
+    got = add_columns(marked, "_text", "terms array<bigint>", lambda: _term_lists).select("_toxic", "terms").toPandas()
+    return train(list(got["terms"]), got["_toxic"].to_numpy(dtype=np.float64))
 
 
 def score_toxicity(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
