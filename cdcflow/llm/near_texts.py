@@ -112,6 +112,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b")
 
 
+def _if_small(ids: DataFrame) -> DataFrame:
+    """Broadcast a table of ids after counting them; beyond the bound the join shuffles."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def near_duplicate_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: key, n_shingles and component_id, the smallest key that its links reach.
 
@@ -126,26 +131,26 @@ def near_duplicate_texts(docs: DataFrame, key: str = "doc_id", text: str = "text
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     fields = "n long, sum long, mix long, head array<bigint>, bits array<bigint>"
     profiles = durable(add_columns(texts, "text", fields, lambda: _profiles(width, percent)).drop("text"))
-    classes = profiles.where("n > 0").groupBy("n", "sum", "mix").agg(F.min("id").alias("rep"))
-    reps = profiles.join(classes.select(F.col("rep").alias("id")).distinct(), "id", "left_semi")
+    classes = durable(profiles.where("n > 0").groupBy("n", "sum", "mix").agg(F.min("id").alias("rep")))
+    copies = profiles.select("id", "n", "sum", "mix").join(classes, ["n", "sum", "mix"]).where("id <> rep").select("id")
+    reps = profiles.where("n > 0").join(_if_small(copies), "id", "left_anti")
 
     # Documents with too few shared shingles in their longest prefix have no partner.
-    heads = reps.where("n > 0").select("id", "n", F.posexplode("head").alias("at", "shingle"))
-    common = heads.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
-    shared = heads.join(common, "shingle")
     spare = F.col("n") - F.floor((percent * F.col("n") + 99) / 100)
     level = F.greatest(F.lit(1), F.col("at") - spare + 1).cast("int")  # the least match count whose prefix holds the shingle
-    shared = durable(shared.select("id", "n", "shingle", "df", level.alias("level")))
+    heads = reps.select("id", "n", F.posexplode("head").alias("at", "shingle")).select("shingle", "id", level.alias("level"))
+    heads = heads.repartition("shingle")  # one shuffle serves the counts and the join with them
+    common = heads.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
+    shared = durable(heads.join(common, "shingle"))
+    partners = shared.groupBy("id").agg(F.count("*").alias("found"), F.sum(F.when(F.col("level") == 1, F.col("df") - 1).otherwise(0)).alias("cost"))
+    partners = reps.select("id", "n", "bits").join(partners, "id")
     fewest = 1 + F.floor(F.floor(F.col("n") * percent / 100) / 20)
-    partners = shared.groupBy("id", "n").agg(F.count("*").alias("found"), F.sum(F.when(F.col("level") == 1, F.col("df") - 1).otherwise(0)).alias("cost"))
     asked = F.when(F.col("cost") > CHEAP_CANDIDATES, 1 + F.floor(F.col("n") / 20)).otherwise(1).cast("int")
-    able = durable(partners.where(F.col("found") >= fewest).select("id", asked.alias("asked")).join(reps.select("id", "bits"), "id"))
+    able = durable(partners.where(F.col("found") >= fewest).select("id", "n", "bits", asked.alias("asked")))
     postings = durable(shared.drop("df").join(able, "id").where("level <= asked"))
 
-    few = able.count() <= BROADCAST_IDS
-    ids = F.broadcast(able.select("id")) if few else able.select("id")
     hashed = lambda: lambda rows: [pa.array([shingles(t, width).view(np.int64) for t in rows], pa.list_(pa.int64()))]
-    sets = durable(add_columns(texts.join(ids, "id", "left_semi"), "text", "s array<bigint>", hashed).select("id", "s"))
+    sets = durable(add_columns(texts.join(_if_small(able.select("id")), "id", "left_semi"), "text", "s array<bigint>", hashed).select("id", "s"))
 
     # One random document per shingle; each document tries the closest of those it meets.
     anchor = postings.groupBy("shingle").agg(F.min_by(F.struct("id", "n", "bits"), F.xxhash64("id", "shingle")).alias("b"))
