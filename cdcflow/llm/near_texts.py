@@ -23,6 +23,7 @@ from cdcflow.plans.catalog import load
 CHARS_AT_ONCE = 1_000_000
 BROADCAST_IDS = 2_000_000
 CHEAP_CANDIDATES = 16
+BITMAP_WORDS = 8
 
 _SPACES = re.compile(rb"[\x20\x09-\x0d]")
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -85,7 +86,7 @@ def _profiles(width: int, percent: int):
         rows = []
         for text in texts:
             s = shingles(text, width)
-            parity = np.packbits((np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=256) & 1).astype(np.uint8))
+            parity = np.packbits((np.bincount((s >> np.uint64(55)).astype(np.int64), minlength=64 * BITMAP_WORDS) & 1).astype(np.uint8))
             head = s[: len(s) - _least(len(s), percent) + _longest(len(s))] if len(s) else s
             both = np.array([s.sum(dtype=np.uint64), np.bitwise_xor.reduce(_mixed(s + _STEP)) if len(s) else 0], np.uint64).view(np.int64)
             rows.append((len(s), both[0], both[1], head.view(np.int64), parity.view(np.int64)))
@@ -94,15 +95,19 @@ def _profiles(width: int, percent: int):
     return run
 
 
+def _apart() -> Column:
+    """In how many bits the bitmaps of a and b differ."""
+    return sum((F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(BITMAP_WORDS)), F.lit(0))
+
+
 def _close(percent: int) -> Column:
     """No sizes or bitmaps rule out that sets a and b are similar.
 
-    A bitmap holds the parity of the shingles in each of 256 classes, so two
+    A bitmap holds the parity of the shingles in each of 512 classes, so two
     bitmaps differ in at most as many bits as the sets have unshared shingles.
     """
-    apart = sum((F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(4)), F.lit(0))
     na, nb = F.col("a.n"), F.col("b.n")
-    return (100 * F.least(na, nb) >= percent * F.greatest(na, nb)) & (apart * (100 + percent) <= (na + nb) * (100 - percent))
+    return (100 * F.least(na, nb) >= percent * F.greatest(na, nb)) & (_apart() * (100 + percent) <= (na + nb) * (100 - percent))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -152,13 +157,16 @@ def near_duplicate_texts(docs: DataFrame, key: str = "doc_id", text: str = "text
     hashed = lambda: lambda rows: [pa.array([shingles(t, width).view(np.int64) for t in rows], pa.list_(pa.int64()))]
     sets = durable(add_columns(texts.join(_if_small(able.select("id")), "id", "left_semi"), "text", "s array<bigint>", hashed).select("id", "s"))
 
-    # One random document per shingle; each document tries the closest of those it meets.
-    anchor = postings.groupBy("shingle").agg(F.min_by(F.struct("id", "n", "bits"), F.xxhash64("id", "shingle")).alias("b"))
-    met = postings.select("shingle", F.struct("id", "n", "bits").alias("a")).join(anchor, "shingle").where((F.col("a.id") != F.col("b.id")) & _close(percent))
-    apart = sum((F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(4)), F.lit(0))
-    tried = met.groupBy(F.col("a.id").alias("a")).agg(F.min_by(F.col("b.id"), F.struct(apart, F.col("b.id"))).alias("b"))
-    links = durable(_verified(tried, sets, percent))
-    settled = durable(connected_components(links))
+    # One random document per shingle; each document tries the closest of those it meets, and once more if it found no link.
+    links = None
+    for attempt in (1, 2):
+        left = postings if links is None else postings.join(settled.select("id"), "id", "left_anti")
+        anchor = postings.groupBy("shingle").agg(F.min_by(F.struct("id", "n", "bits"), F.xxhash64("id", "shingle", F.lit(attempt))).alias("b"))
+        met = left.select("shingle", F.struct("id", "n", "bits").alias("a")).join(anchor, "shingle").where((F.col("a.id") != F.col("b.id")) & _close(percent))
+        tried = met.groupBy(F.col("a.id").alias("a")).agg(F.min_by(F.col("b.id"), F.struct(_apart(), F.col("b.id"))).alias("b"))
+        found = _verified(tried, sets, percent)
+        links = durable(found if links is None else links.union(found))
+        settled = durable(connected_components(links))
 
     # All pairs between different components that share enough of both prefixes.
     placed = postings.join(settled, "id", "left").withColumn("component", F.coalesce("component", "id"))
