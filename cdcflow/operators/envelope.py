@@ -73,15 +73,6 @@ def _is_null(kind: Column) -> Column:
     return kind.isNull() | (kind == F.lit("VOID"))
 
 
-def _is_object(v: Column, path: str) -> Column:
-    # Only a JSON object casts to a struct; null, text, numbers and arrays do not.
-    return F.try_variant_get(v, path, "struct<__probe:variant>").isNotNull()
-
-
-# Text spellings of non-finite doubles, as JSON writers emit them.
-NON_FINITE = ["NaN", "Infinity", "-Infinity"]
-
-
 def read_leaf(v: Column, want: str, kind: Column | None = None) -> Column:
     """The value of a Variant leaf as ``want`` (string, number, float or integer).
 
@@ -124,8 +115,7 @@ def id_text(v: Column, key_kind: str | None = None, kind: Column | None = None)
     return {"string": as_text, "integer": as_int}.get(key_kind, F.coalesce(as_text, as_int))
 
 
-CORRUPT = "_corrupt"
-JSON_WHITESPACE = " \t\n\r"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def envelope_schema(image_fields: tuple[str, ...] | list[str] = ("id",)) -> str:
@@ -137,9 +127,9 @@ def envelope_schema(image_fields: tuple[str, ...] | list[str] = ("id",)) -> str:
     """
     image = "struct<" + ", ".join(f"`{n}`: variant" for n in image_fields) + ">"
     return (
-        "payload struct<op: variant, ts_ms: variant, "
+        "payload: struct<op: variant, ts_ms: variant, "
         "source: struct<db: variant, schema: variant, `table`: variant, lsn: variant, ts_ms: variant>, "
-        f"before: {image}, after: {image}>, {CORRUPT} string"
+        f"before: {image}, after: {image}>"
     )
 
 
@@ -156,24 +146,19 @@ def parse_envelopes(
     null when absent, null or of the wrong JSON kind. ``fence=False`` leaves
     the result open for a caller that fences its own, wider projection.
     """
-    e = F.from_json(F.col("value"), envelope_schema(image_fields), {"columnNameOfCorruptRecord": CORRUPT})
-    shaped = spread_for_cpu(records).select(*records.columns, e.alias("_e"))
+    # The parser stops after the first complete value. Wrapped like this, the
+    # value is one JSON object exactly if the list holds one object and the
+    # mark behind it is read; for any other text every parsed column is null.
+    wrapped = F.concat(F.lit('{"r":['), F.col("value"), F.lit('],"z":1}'))
+    schema = f"r array<struct<{envelope_schema(image_fields)}>>, z int"
+    parsed = spread_for_cpu(records).select(*records.columns, F.from_json(wrapped, schema, STRICT_JSON).alias("_j"))
+    one_object = (F.size("_j.r") == 1) & (F.col("_j.z") == 1)
+    shaped = parsed.select(*records.columns, F.when(one_object, F.col("_j.r")[0]).alias("_e"))
     p = F.col("_e.payload")
     src = F.col("_e.payload.source")
-    # A record with no usable payload is either not a JSON object at all or an
-    # object whose payload is missing or not an object. Only those few rows,
-    # flagged by the parser, are parsed again to tell the two apart.
-    # The parser stops after the first complete value, so text trailing an
-    # object is caught here: an object's text ends with "}" and whitespace.
-    ends_as_object = F.endswith(F.rtrim(F.col("value"), F.lit(JSON_WHITESPACE)), F.lit("}"))
-    not_object = (
-        F.when(F.col("_e").isNull() | ~ends_as_object, F.lit(True))
-        .when(p.isNull() & F.col("_e." + CORRUPT).isNotNull(), ~_is_object(F.try_parse_json(F.col("value")), "$"))
-        .otherwise(F.lit(False))
-    )
     out = shaped.select(
         *records.columns,
-        (~not_object).alias("is_object"),
+        F.col("_e").isNotNull().alias("is_object"),
         p.isNotNull().alias("has_payload"),
         src.isNotNull().alias("has_source"),
         read_leaf(p.op, "string").alias("op"),

@@ -51,6 +51,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """The table's path for a file stream.
+
+    A stream reads a plain path only if it is a folder. As a pattern it
+    matches the table whether it is one file or a folder of part files.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of the folder, with the session pinned to UTC."""
     prepare(spark)

@@ -19,7 +19,7 @@ from cdcflow.operators.index_store import audit_rows, current_index, stored_rows
 from cdcflow.operators.joins import has_at_most
 from cdcflow.operators.search import clause_terms, document_terms, has_wide_queries, matching_queries
 from cdcflow.operators.state import fold_changes
-from cdcflow.plans.catalog import PRODUCTS, PRODUCTS_TOPIC, load
+from cdcflow.plans.catalog import PRODUCTS, PRODUCTS_TOPIC, load, stream_path
 from cdcflow.plans.sync import PRODUCT_COLUMNS
 from cdcflow.session import prepare, run_dir
 from cdcflow.sources.records import read_changes_stream, read_kafka
@@ -97,7 +97,7 @@ def cdc_sync_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the product index current from the change topic read as a stream;
     return the index once every available record is processed."""
     out = run_dir(spark, "cdc_sync_stream")
-    run_sync_stream(spark, folder, out, glob="change_records.parquet")
+    run_sync_stream(spark, stream_path(folder, "change_records"), out)
     return current_index(spark, f"{out}/index")
 
 
@@ -143,7 +143,7 @@ def run_windowed_counts(
 def windowed_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-element one-minute counts from the hit stream, emitted as windows close."""
     out = run_dir(spark, "windowed_count_stream")
-    run_windowed_counts(spark, folder, out, glob="hit_events.parquet")
+    run_windowed_counts(spark, stream_path(folder, "hit_events"), out)
     return spark.read.parquet(f"{out}/counts")
 
 
@@ -194,5 +194,5 @@ def read_alerts(spark: SparkSession, out: str) -> DataFrame:
 def percolate_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts from streaming the product changes past the saved term searches."""
     out = run_dir(spark, "percolate_stream")
-    run_percolate_stream(spark, folder, load(spark, folder, "saved_queries"), out, glob="change_records.parquet")
+    run_percolate_stream(spark, stream_path(folder, "change_records"), load(spark, folder, "saved_queries"), out)
     return read_alerts(spark, out)

@@ -100,3 +100,27 @@ def test_parse_happens_once_per_record(spark):
     # The second parse only runs for records the first one flags as unusable.
     assert plan.count("parseJson") <= 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+VALID = (
+    '{"payload": {"op": "c", "ts_ms": 2, "source": {"db": "shop", "schema": "public", "table": "products", "lsn": 1, "ts_ms": 1},'
+    ' "before": null, "after": {"id": "a", "description": "x", "value": 1.5, "timestamp": 3, "category": null}}}'
+)
+# Deliberately corrupted copies of a valid change.
+NOT_ONE_OBJECT = [
+    VALID + "}", VALID + VALID, VALID + " junk }", VALID + " junk", VALID.replace('"', "'"), VALID.replace("1.5", "NaN"),
+    "[" + VALID + "]", VALID + "," + VALID, "null", "1", '"text"', "", VALID[:-2],
+]
+
+
+def test_text_that_is_not_one_json_object_is_invalid_everywhere(spark):
+    from cdcflow.operators.envelope import decode_changes, parse_envelopes
+    from cdcflow.plans.catalog import PRODUCTS, PRODUCTS_TOPIC
+
+    rows = [(None, v, PRODUCTS_TOPIC, 0, i, None) for i, v in enumerate([VALID, " \n" + VALID + "\t\n", '{"a": 1}', '{"payload": 7}', *NOT_ONE_OBJECT])]
+    records = spark.createDataFrame(rows, "key string, value string, topic string, partition int, offset long, timestamp timestamp")
+    reasons = [r["reason"] for r in decode_changes(records, PRODUCTS).orderBy("offset").collect()]
+    assert reasons == [None, None, "no_payload", "no_payload"] + ["invalid_json"] * len(NOT_ONE_OBJECT)
+    parsed = parse_envelopes(records).where("offset > 3")
+    made = [c for c in parsed.columns if c not in (*records.columns, "is_object", "has_payload", "has_source")]
+    assert all(r[c] is None for r in parsed.collect() for c in made)

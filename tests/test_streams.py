@@ -79,3 +79,16 @@ def test_late_rows_are_dropped_after_the_watermark(spark):
     rows = spark.read.parquet(f"{out}/counts").collect()
     got = sorted((int(r["window_start"].timestamp()), r["hits"]) for r in rows)
     assert got == [(0, 2), (60, 1), (120, 2)]
+
+
+def test_stream_jobs_read_tables_of_one_or_many_files(spark, sf0001, scratch):
+    from cdcflow.streaming import jobs
+
+    many = f"{scratch}/many-files"
+    for name in ("change_records", "hit_events", "saved_queries"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{many}/{name}.parquet")
+    for job in (jobs.cdc_sync_stream, jobs.percolate_stream):
+        one, three = job(spark, sf0001), job(spark, many)
+        assert one.count() == three.count() > 0
+        assert one.exceptAll(three.select(one.columns)).count() == 0
+    assert jobs.windowed_count_stream(spark, many).count() > 0
