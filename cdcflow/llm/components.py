@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cdcflow.session import work_root
 
+EDGES_PER_TASK = 200_000
+
 
 def durable(df: DataFrame) -> DataFrame:
     """Cut the lineage with a checkpoint in the shared folder that the session names."""
@@ -21,11 +23,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours the smallest id that it knows, then its smaller ones. Each
     step is an aggregate and a join, so a node with very many edges is
     pre-aggregated and its join partition can be split. The number of rounds
-    grows with the logarithm of the longest path.
+    grows with the logarithm of the longest path. Edges are gathered in tasks
+    of ``EDGES_PER_TASK``, so that a small graph needs no wide shuffles.
     """
     links = edges.where("a is not null and b is not null and a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links, before = durable(links), None
+    edges_now = links.count()
     while True:
+        links = links.coalesce(1 + edges_now // EDGES_PER_TASK)
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         large = durable(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
@@ -38,4 +43,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return links.groupBy("a").agg(F.min("b").alias("component")).select(F.col("a").alias("id"), "component").union(
                 links.select("b", "b").distinct()
             )
-        before = state
+        before, edges_now = state, state[0]
