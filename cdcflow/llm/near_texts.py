@@ -157,23 +157,23 @@ def near_duplicate_texts(docs: DataFrame, key: str = "doc_id", text: str = "text
     hashed = lambda: lambda rows: [pa.array([shingles(t, width).view(np.int64) for t in rows], pa.list_(pa.int64()))]
     sets = durable(add_columns(texts.join(_if_small(able.select("id")), "id", "left_semi"), "text", "s array<bigint>", hashed).select("id", "s"))
 
-    # One random document per shingle; each document tries the closest of those it meets, and once more if it found no link.
-    links = None
+    # One random document per shingle; each document tries the closest of those it meets outside its own component.
+    links, placed = None, postings.withColumn("component", F.col("id"))
+    whole, apart = F.struct("id", "n", "bits", "component"), F.col("a.component") != F.col("b.component")
     for attempt in (1, 2):
-        left = postings if links is None else postings.join(settled.select("id"), "id", "left_anti")
-        anchor = postings.groupBy("shingle").agg(F.min_by(F.struct("id", "n", "bits"), F.xxhash64("id", "shingle", F.lit(attempt))).alias("b"))
-        met = left.select("shingle", F.struct("id", "n", "bits").alias("a")).join(anchor, "shingle").where((F.col("a.id") != F.col("b.id")) & _close(percent))
+        anchor = placed.groupBy("shingle").agg(F.min_by(whole, F.xxhash64("id", "shingle", F.lit(attempt))).alias("b"))
+        met = placed.select("shingle", whole.alias("a")).join(anchor, "shingle").where(apart & _close(percent))
         tried = met.groupBy(F.col("a.id").alias("a")).agg(F.min_by(F.col("b.id"), F.struct(_apart(), F.col("b.id"))).alias("b"))
         found = _verified(tried, sets, percent)
         links = durable(found if links is None else links.union(found))
         settled = durable(connected_components(links))
+        placed = postings.join(settled, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
     # All pairs between different components that share enough of both prefixes.
-    placed = postings.join(settled, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("shingle")
     placed = durable(placed.join(mixed, "shingle"))
     need = F.least("a.asked", "b.asked")
-    meet = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
+    meet = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id")) & apart
     pairs = placed.alias("a").join(placed.alias("b"), meet & (F.greatest("a.level", "b.level") <= need) & _close(percent))
     pairs = pairs.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(F.count("*").alias("matches"), F.first(need).alias("need"))
     links = links.union(_verified(pairs.where("matches >= need").select("a", "b"), sets, percent))
