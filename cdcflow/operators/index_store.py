@@ -24,6 +24,7 @@ STORED_SCHEMA = (
     "description string, value double, timestamp string, derived double"
 )
 DOC_COLUMNS = ["description", "value", "timestamp", "derived"]
+BASE_BATCH = -1  # what a stream continues on; streams number their own batches from 0
 
 
 def stored_rows(folded: DataFrame) -> DataFrame:
@@ -82,8 +83,8 @@ def current_index(spark: SparkSession, index_path: str) -> DataFrame:
 def compact_index(spark: SparkSession, index_path: str, out_path: str) -> None:
     """Rewrite a batched index as one folded batch in a new folder ``out_path``.
 
-    Deletes and truncate markers are kept, so batches written later on top
-    of the compacted one still fold correctly. Reading the compacted index
+    Deletes and truncate markers are kept, and the result is ``BASE_BATCH``, so
+    a stream may go on writing on top of it, with its old progress or afresh. Reading the compacted index
     gives the same documents as reading the original.
     """
     versions = stored_versions(spark, index_path)
@@ -91,7 +92,7 @@ def compact_index(spark: SparkSession, index_path: str, out_path: str) -> None:
         versions, ["is_deleted", *DOC_COLUMNS], keep_deletes=True, keep_truncates=True, materialize=False
     )
     stored = folded.select("source_table", "id", "op", "lsn", "is_deleted", *DOC_COLUMNS)
-    write_batch(stored, out_path, 0, mode="errorifexists")
+    write_batch(stored, out_path, BASE_BATCH, mode="errorifexists")
 
 
 def audit_rows(changes: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cdcflow.functions.time import ntz_to_micros
 from cdcflow.operators import capture as cap
 from cdcflow.operators.envelope import decode_changes, valid_changes
-from cdcflow.operators.index_store import current_index, stored_rows, write_batch
+from cdcflow.operators.index_store import BASE_BATCH, current_index, stored_rows, write_batch
 from cdcflow.operators.state import latest_per_key
 from cdcflow.plans.catalog import PUBLISHED_PRODUCTS, load
 from cdcflow.session import run_dir
@@ -137,7 +137,7 @@ def bootstrap_rows(export: DataFrame) -> DataFrame:
 def snapshot_bootstrap_index(spark: SparkSession, folder: str, exported_at: str | None = None) -> DataFrame:
     """Build and write the initial index from one full export; return its documents."""
     out = run_dir(spark, "snapshot_bootstrap_index") + "/index"
-    write_batch(bootstrap_rows(export_at(spark, folder, exported_at)), out, 0)
+    write_batch(bootstrap_rows(export_at(spark, folder, exported_at)), out, BASE_BATCH)
     return current_index(spark, out)
 
 
@@ -161,14 +161,14 @@ def export_roundtrip_sync(
     ordered by offset within its partition; the bootstrap rows sort first.
     """
     out = run_dir(spark, "export_roundtrip_sync")
-    write_batch(bootstrap_rows(export_at(spark, folder, old)), f"{out}/index", 0)
+    write_batch(bootstrap_rows(export_at(spark, folder, old)), f"{out}/index", BASE_BATCH)
     topic = "shopsrv.public.products"
     path = write_topic_folder(published_records(spark, folder), f"{out}/topics", topic)
     records = read_changes(spark, path).where(F.col("value").isNotNull())
     decoded = decode_changes(records, PUBLISHED_PRODUCTS, position="offset").withColumnRenamed("timestamp", "timestamp_us")
     changes = valid_changes(decoded)
     folded = latest_per_key(changes, ["source_table", "id"], "lsn", ["op", "description", "value", "timestamp_us"])
-    write_batch(stored_rows(folded), f"{out}/index", 1)
+    write_batch(stored_rows(folded), f"{out}/index", 0)
     return current_index(spark, f"{out}/index")
 
 

@@ -148,15 +148,19 @@ def index_term_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The term dictionary of the index's description field.
 
     One aggregation keyed by token: each token occurrence counts once toward
-    ``occurrences`` and its first occurrence in a document once toward
+    ``occurrences`` and each distinct token of a document once toward
     ``docs``; partial aggregation shrinks frequent tokens before the shuffle.
     """
     index = load(spark, folder, "index_docs")
     toks = index.select(analyze_text(F.col("description")).alias("t"))
-    occ = toks.select(F.posexplode("t").alias("pos", "token"), "t")
-    first = F.array_position(F.col("t"), F.col("token")) == F.col("pos") + F.lit(1)
-    return occ.groupBy("token").agg(
-        F.count_if(first).alias("docs"), F.count(F.lit(1)).alias("occurrences")
+    marked = F.concat(
+        F.transform("t", lambda x: F.struct(x.alias("token"), F.lit(0).alias("doc"))),
+        F.transform(F.array_distinct("t"), lambda x: F.struct(x.alias("token"), F.lit(1).alias("doc"))),
+    )
+    # The outer form keeps the planner from running the analyser once more in a filter.
+    seen = toks.select(F.inline_outer(marked)).where(F.col("token").isNotNull())
+    return seen.groupBy("token").agg(
+        F.sum("doc").alias("docs"), F.sum(F.lit(1) - F.col("doc")).alias("occurrences")
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cdcflow.functions.operations import ROW_OPS
 from cdcflow.operators.documents import document_fields, live_documents
 from cdcflow.operators.envelope import decode_changes, distinct_changes, rejected_records, valid_changes
-from cdcflow.operators.index_store import audit_rows, stored_rows, write_batch
+from cdcflow.operators.index_store import BASE_BATCH, audit_rows, stored_rows, write_batch
 from cdcflow.operators.sequence import with_neighbours
 from cdcflow.operators.state import delete_by_id as remove_deleted
 from cdcflow.operators.state import fold_changes, upsert_documents
@@ -251,7 +251,7 @@ def write_audit(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "write_audit")
     changes = product_changes(spark, folder)
     folded = fold_changes(changes, PRODUCT_COLUMNS, keep_deletes=True, keep_truncates=True)
-    write_batch(stored_rows(folded), f"{out}/index", 0)
+    write_batch(stored_rows(folded), f"{out}/index", BASE_BATCH)
     audit_rows(changes).write.mode("overwrite").parquet(f"{out}/audit/batch=0")
     return spark.read.parquet(f"{out}/audit").select("seq", "id", "action")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cdcflow.functions.operations import ROW_OPS
 from cdcflow.operators.documents import live_documents
 from cdcflow.operators.envelope import decode_changes, rejected_records, valid_changes
-from cdcflow.operators.index_store import current_index, stored_rows, write_batch
+from cdcflow.operators.index_store import BASE_BATCH, current_index, stored_rows, write_batch
 from cdcflow.operators.state import fold_changes
 from cdcflow.plans.catalog import PRODUCTS, PRODUCTS_TOPIC, table_path
 from cdcflow.plans.result_sql import CURRENT_PRODUCTS_CTE
@@ -88,7 +88,7 @@ def cdc_sync_batch(spark: SparkSession, folder: str) -> DataFrame:
             F.count(F.when(F.col("op").isin("r", "c", "u"), 1)).alias("written"),
             F.count(F.when(F.col("op") == F.lit("d"), 1)).alias("deleted"),
         )
-        write_batch(rows, f"{out}/index", 0)
+        write_batch(rows, f"{out}/index", BASE_BATCH)
     finally:
         decoded.unpersist()
     report = {"index": f"{out}/index", "rejects": f"{out}/rejects", **counts.get}

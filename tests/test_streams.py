@@ -6,7 +6,7 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from cdcflow.operators.index_store import compact_index, current_index, sync_lag
+from cdcflow.operators.index_store import STORED_SCHEMA, compact_index, current_index, sync_lag, write_batch
 from cdcflow.plans.catalog import table_path
 from cdcflow.plans.search import PERCOLATE_CHANGES_SQL
 from cdcflow.plans.sync import CDC_SYNC_BATCH_SQL
@@ -48,6 +48,11 @@ def test_stream_equals_batch_across_restarts_and_replays(spark, sf001):
     compact_index(spark, f"{out}/index", compacted)
     assert spark.read.parquet(compacted).count() < spark.read.parquet(f"{out}/index").count()
     assert_same_rows(current_index(spark, compacted), CDC_SYNC_BATCH_SQL, sf001)
+    # A new stream on the compacted index starts at batch 0 and replaces nothing.
+    before = current_index(spark, compacted).count()
+    added = [("shop.public.new_table", "new-id", "c", 10**15, False, "text", 1.0, None, 2.0)]
+    write_batch(spark.createDataFrame(added, STORED_SCHEMA), compacted, 0)
+    assert current_index(spark, compacted).count() == before + 1
     # Every applied change has one audit row per batch that applied it.
     lag = sync_lag(spark, out).collect()
     assert sum(r["changes"] for r in lag) == spark.read.parquet(f"{out}/audit").count()
