@@ -66,8 +66,10 @@ def test_near_vectors_equal_comparing_all_pairs(spark, leaf_size):
 def test_components_of_a_path_a_star_and_odd_edges(spark):
     path = [(i, i + 1) for i in range(40)]
     edges = spark.createDataFrame(path + [(100 + i, 100) for i in range(50)] + [(7, 7), (None, 1), (200, 201), (201, 200)], "a long, b long")
-    got = {r["id"]: r["component"] for r in components.connected_components(edges).collect()}
-    assert got == {i: 0 for i in range(41)} | {100 + i: 100 for i in range(50)} | {200: 200, 201: 200}
+    for edges_per_task in (5, 60, 1000):
+        found = components.connected_components(edges.repartition(7), edges_per_task).collect()
+        assert len(found) == 93
+        assert {r["id"]: r["component"] for r in found} == {i: 0 for i in range(41)} | {100 + i: 100 for i in range(50)} | {200: 200, 201: 200}
     assert components.connected_components(edges.limit(0)).count() == 0
 
 
