@@ -111,10 +111,12 @@ def _close(percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar."""
-    left, right = sets.select(F.col("id").alias("a"), F.col("s").alias("sa")), sets.select(F.col("id").alias("b"), F.col("s").alias("sb"))
+    """The pairs (a, b) whose shingle sets are similar. Only sets that occur in a pair are shuffled."""
+    pairs = durable(pairs)
+    left = sets.join(_if_small(pairs), F.col("id") == F.col("a")).select("a", "b", F.col("s").alias("sa"))
+    right = sets.join(_if_small(pairs.select(F.col("b").alias("id"))), "id", "left_semi").select(F.col("id").alias("b"), F.col("s").alias("sb"))
     both = F.size(F.array_intersect("sa", "sb"))
-    return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b")
+    return left.join(right, "b").where(100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b")
 
 
 def _if_small(ids: DataFrame) -> DataFrame:
