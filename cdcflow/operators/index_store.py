@@ -11,6 +11,8 @@ the cost of a write is the size of the batch, not of the index.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,27 +58,9 @@ def stored_versions(spark: SparkSession, index_path: str) -> DataFrame:
     return spark.read.schema(STORED_SCHEMA + ", batch bigint").parquet(index_path)
 
 
-def batch_ids(versions: DataFrame) -> set[int]:
-    """The batch ids present, from the file listing alone (no data is read)."""
-    found = set()
-    for path in versions.inputFiles():
-        for part in path.split("/"):
-            if part.startswith("batch="):
-                found.add(int(part.split("=", 1)[1]))
-    return found
-
-
 def current_index(spark: SparkSession, index_path: str) -> DataFrame:
-    """Live documents: per id the highest-lsn stored row, truncates and deletes applied.
-
-    A single batch (a batch sync's output or a compacted index) is already
-    folded, so it is read without a shuffle; several batches are folded again.
-    """
-    versions = stored_versions(spark, index_path)
-    if len(batch_ids(versions)) == 1:
-        live = versions.where(F.col("op").isin("r", "c", "u"))
-    else:
-        live = fold_changes(versions, ["is_deleted", *DOC_COLUMNS], materialize=False)
+    """Live documents: per id the highest-lsn stored row, truncates and deletes applied."""
+    live = fold_changes(stored_versions(spark, index_path), DOC_COLUMNS, materialize=False)
     return live.select("id", F.lit(False).alias("is_deleted"), *DOC_COLUMNS)
 
 
@@ -95,6 +79,22 @@ def compact_index(spark: SparkSession, index_path: str, out_path: str) -> None:
     write_batch(stored, out_path, BASE_BATCH, mode="errorifexists")
 
 
+def write_once(rows: DataFrame, seqs: DataFrame, path: str, batch_id: int, keys: Sequence[str]) -> None:
+    """Write a batch's rows to ``<path>/batch=<id>``, except those whose ``keys`` an earlier batch wrote.
+
+    Batches arrive roughly in the order of ``seq`` (one of the keys), so of the
+    earlier ones only the row groups within the range of ``seqs``, the changes
+    that this batch saw, are read. Writing a batch again replaces its own rows.
+    """
+    if batch_id > 0:
+        low, high = seqs.agg(F.min("seq"), F.max("seq")).first()
+        stored = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+        earlier = rows.sparkSession.read.schema(f"{stored}, batch bigint").parquet(path)
+        earlier = earlier.where(F.col("seq").between(low, high) & (F.col("batch") < batch_id))
+        rows = rows.join(earlier.select(*keys), list(keys), "left_anti")
+    write_batch(rows, path, batch_id)
+
+
 def audit_rows(changes: DataFrame) -> DataFrame:
     """One audit row per distinct applied change: ``seq``, ``id``, ``action``
     (``index`` or ``delete``), its commit time and the time the batch was written."""

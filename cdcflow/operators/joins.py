@@ -6,26 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave it to the planner.
-
-    The bound is proven with a count that stops at ``max_rows + 1`` rows, so
-    the check costs at most that many rows however large ``df`` is. Beyond
-    the bound the join stays a shuffle join (and adaptive execution may still
-    pick a broadcast from the real sizes).
-    """
+    """Hint a broadcast when ``df`` is small (see ``has_at_most``), else leave the join to the planner."""
     if df.isStreaming:
         return df
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
 def has_at_most(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows, counting no further than that.
+    """True when ``df`` has at most ``max_rows`` rows and, written as JSON, ``MAX_BROADCAST_BYTES`` bytes.
 
-    A table derived from ``df`` by filters, projections, joins to ``df``'s
-    own subsets, distinct or grouping has no more rows than ``df``, so one
-    check bounds them all.
+    Both are summed in every partition first. A table derived from ``df`` by
+    filters, projections, joins to its own subsets, distinct or grouping is
+    no larger, so one check bounds them all.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    size = F.octet_length(F.to_json(F.struct(*df.columns)))
+    rows, held = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return rows <= max_rows and held <= MAX_BROADCAST_BYTES

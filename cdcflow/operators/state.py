@@ -59,14 +59,17 @@ def fold_changes(
     table's last truncate as a row with a null id, for storing next to the
     rows it voids. ``materialize`` checkpoints the fold so the input is read
     once; pass False when the input is already a stored table.
-    ``is_delete`` decides which changes delete their row (default: op ``d``).
+    ``is_delete`` decides which changes delete their row (default: op ``d``);
+    the result's ``op`` follows it, so a stored index keeps the decision.
     Output: keys, ``op``, ``order``, columns.
     """
     keys = list(keys)
     table = keys[0]
-    deleting = is_delete if is_delete is not None else F.col("op") == F.lit("d")
-    marked = changes.where(F.col("op").isin([*ROW_OPS, "t"])).withColumn("_deletes", F.coalesce(deleting, F.lit(False)))
-    carried = ["op", "_deletes", *columns]
+    marked = changes.where(F.col("op").isin([*ROW_OPS, "t"]))
+    if is_delete is not None:
+        kept_op = F.when(F.col("op") == F.lit("d"), F.lit("u")).otherwise(F.col("op"))
+        marked = marked.withColumn("op", F.when((F.col("op") != F.lit("t")) & is_delete, F.lit("d")).otherwise(kept_op))
+    carried = ["op", *columns]
     if materialize:
         # One fold computes the rows and (as the groups with a null id) each
         # table's last truncate; it is checkpointed to the shared work folder
@@ -80,7 +83,7 @@ def fold_changes(
         # come from a filter and a small aggregate beside the fold.
         rows = latest_per_key(marked.where(F.col("op").isin(list(ROW_OPS))), keys, order, carried)
         last_truncate = marked.where(F.col("op") == F.lit("t")).groupBy(table).agg(F.max(order).alias(order))
-        fixed = {table: F.col(table), order: F.col(order), "op": F.lit("t"), "_deletes": F.lit(False)}
+        fixed = {table: F.col(table), order: F.col(order), "op": F.lit("t")}
         markers = last_truncate.select(
             *[fixed.get(c, F.lit(None).cast(rows.schema[c].dataType)).alias(c) for c in rows.columns]
         )
@@ -94,11 +97,11 @@ def fold_changes(
         F.col("_truncated_at").isNull() | (F.col(order) > F.col("_truncated_at"))
     )
     if not keep_deletes:
-        live = live.where(~F.col("_deletes"))
+        live = live.where(F.col("op") != F.lit("d"))
     live = live.drop("_t_table", "_truncated_at")
     if keep_truncates:
         live = live.unionByName(markers)
-    return live.drop("_deletes")
+    return live
 
 
 def upsert_documents(

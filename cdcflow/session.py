@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+FEW_SPLITS = 16
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC: every time in the change log is UTC."""
@@ -18,13 +20,15 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be storage that every executor and the driver can
-    reach (HDFS, S3, ...). Only when the session names none does this fall
-    back to a folder under the SQL warehouse directory, and it then registers
-    that folder as the checkpoint directory so ``checkpoint()`` works too.
+    reach (HDFS, S3, ...), and it is an error not to name it. A local session
+    may leave it out: a folder under the SQL warehouse directory is then used
+    and registered as the checkpoint directory.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if sc.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = f"{warehouse.rstrip('/')}/cdcflow-work"
         sc.setCheckpointDir(root)
@@ -39,14 +43,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy per-row work (JSON decoding).
 
-    Only when the input arrives in fewer splits than the session has cores,
-    e.g. one large file with a single row group; a round-robin shuffle of the
-    raw rows then costs far less than decoding them in a few tasks. Inputs
-    with enough splits, as any large table has, are left as they are.
+    Only for a small input, of fewer than ``FEW_SPLITS`` splits and fewer than
+    the session has cores, e.g. one file with a single row group: a round-robin
+    shuffle of its raw rows costs far less than decoding them in a few tasks.
+    A larger input is never shuffled here, however many cores there are.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() >= min(cores, FEW_SPLITS):
         return df
     return df.repartition(cores)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cdcflow.functions.operations import ROW_OPS
 from cdcflow.operators.envelope import decode_changes, distinct_changes, rejected_records, valid_changes
-from cdcflow.operators.index_store import audit_rows, current_index, stored_rows, write_batch
+from cdcflow.operators.index_store import audit_rows, current_index, stored_rows, write_batch, write_once
 from cdcflow.operators.joins import has_at_most
 from cdcflow.operators.search import clause_terms, document_terms, has_wide_queries, matching_queries
 from cdcflow.operators.state import fold_changes
@@ -31,7 +31,8 @@ def sync_micro_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Sync one micro-batch of product records into the index under ``out``.
 
     Writes the batch's rejects, its folded index rows (deletes and truncate
-    markers kept) and its audit rows, each to ``batch=<id>``.
+    markers kept), each to ``batch=<id>``, and an audit row for every change
+    that no earlier batch has one for.
     """
     decoded = decode_changes(batch.where(F.col("value").isNotNull()), PRODUCTS).withColumnRenamed(
         "timestamp", "timestamp_us"
@@ -45,7 +46,7 @@ def sync_micro_batch(batch: DataFrame, batch_id: int, out: str) -> None:
         )
         write_batch(stored_rows(folded), f"{out}/index", batch_id)
         audit = audit_rows(changes)
-        audit.write.mode("overwrite").parquet(f"{out}/audit/batch={batch_id}")
+        write_once(audit, changes.select(F.col("lsn").alias("seq")), f"{out}/audit", batch_id, ["seq", "id", "action"])
     finally:
         decoded.unpersist()
 
@@ -151,13 +152,17 @@ def percolate_micro_batch(
     batch: DataFrame, batch_id: int, saved: DataFrame, clauses: DataFrame, out: str, wide: bool = True
 ) -> None:
     """Write this batch's alerts: (seq, id, query_id) for each valid non-delete
-    product change and each saved query all of whose clauses match it."""
+    product change and each saved query all of whose clauses match it. A
+    replayed change writes no second alert."""
     decoded = decode_changes(batch.where(F.col("value").isNotNull()), PRODUCTS)
     changes = distinct_changes(valid_changes(decoded, ("r", "c", "u")), ["id", "description", "category"])
-    doc = changes.select(F.col("lsn").alias("seq"), "id", "description", "category")
-    hits = document_terms(doc, ["seq", "id"]).join(saved, ["field", "term"])
-    alerts = matching_queries(hits, clauses, ["seq", "id"], wide)
-    alerts.write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
+    doc = changes.select(F.col("lsn").alias("seq"), "id", "description", "category").persist()
+    try:
+        hits = document_terms(doc, ["seq", "id"]).join(saved, ["field", "term"])
+        alerts = matching_queries(hits, clauses, ["seq", "id"], wide)
+        write_once(alerts, doc, f"{out}/alerts", batch_id, ["seq", "id", "query_id"])
+    finally:
+        doc.unpersist()
 
 
 def run_percolate_stream(
@@ -187,8 +192,8 @@ def run_percolate_stream(
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """All alerts written so far; a replayed record in a later batch adds no second alert."""
-    return spark.read.parquet(f"{out}/alerts").select("seq", "id", "query_id").distinct()
+    """All alerts written so far."""
+    return spark.read.parquet(f"{out}/alerts").select("seq", "id", "query_id")
 
 
 def percolate_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,9 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from cdcflow.operators.index_store import current_index, stored_rows, write_batch
 from cdcflow.operators.state import delete_by_id, fold_changes, upsert_documents
 
 SCHEMA = "source_table string, id string, op string, lsn bigint, description string"
@@ -124,3 +126,14 @@ def test_fold_of_decoded_changes_shuffles_once(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert sorted(r["id"] for r in folded.collect()) == ["k0", "k1", "k2"]
+
+
+def test_a_custom_delete_rule_holds_in_a_stored_index(spark, tmp_path):
+    """An empty description deletes a row here, and op d does not."""
+    rows = [("p", "a", "c", 1, "x"), ("p", "a", "u", 2, ""), ("p", "b", "c", 3, "y"), ("p", "c", "c", 4, "z"), ("p", "c", "d", 5, "last")]
+    rule = F.col("description") == ""
+    assert fold(spark, rows, is_delete=rule) == [("b", "c", 3, "y"), ("c", "u", 5, "last")]
+    changes = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1D AS value", "0L AS timestamp_us")
+    folded = fold_changes(changes, ["description", "value", "timestamp_us"], keep_deletes=True, materialize=False, is_delete=rule)
+    write_batch(stored_rows(folded), str(tmp_path), 0)
+    assert sorted((r["id"], r["description"]) for r in current_index(spark, str(tmp_path)).collect()) == [("b", "y"), ("c", "last")]

@@ -6,7 +6,7 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from cdcflow.operators.index_store import STORED_SCHEMA, compact_index, current_index, sync_lag, write_batch
+from cdcflow.operators.index_store import STORED_SCHEMA, compact_index, current_index, sync_lag, write_batch, write_once
 from cdcflow.plans.catalog import table_path
 from cdcflow.plans.search import PERCOLATE_CHANGES_SQL
 from cdcflow.plans.sync import CDC_SYNC_BATCH_SQL
@@ -53,7 +53,9 @@ def test_stream_equals_batch_across_restarts_and_replays(spark, sf001):
     added = [("shop.public.new_table", "new-id", "c", 10**15, False, "text", 1.0, None, 2.0)]
     write_batch(spark.createDataFrame(added, STORED_SCHEMA), compacted, 0)
     assert current_index(spark, compacted).count() == before + 1
-    # Every applied change has one audit row per batch that applied it.
+    # Every applied change has one audit row, also those of the file delivered twice.
+    audit = spark.read.parquet(f"{out}/audit")
+    assert audit.count() == audit.select("seq", "id", "action").distinct().count()
     lag = sync_lag(spark, out).collect()
     assert sum(r["changes"] for r in lag) == spark.read.parquet(f"{out}/audit").count()
     assert all(r["min_delay_ms"] <= r["p50_delay_ms"] <= r["max_delay_ms"] for r in lag)
@@ -97,3 +99,19 @@ def test_stream_jobs_read_tables_of_one_or_many_files(spark, sf0001, scratch):
         assert one.count() == three.count() > 0
         assert one.exceptAll(three.select(one.columns)).count() == 0
     assert jobs.windowed_count_stream(spark, many).count() > 0
+
+
+def test_rows_are_written_once_and_a_repeated_batch_replaces_its_own(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/alerts"
+
+    def write(batch_id, rows):
+        rows = spark.createDataFrame(rows, "seq bigint, id string")
+        write_once(rows, rows, out, batch_id, ["seq", "id"])
+
+    write(0, [(1, "a"), (2_500_000, "b")])
+    write(1, [(1, "a"), (1, "c"), (9_000_000, "d")])
+    write(1, [(1, "a"), (1, "c"), (9_000_000, "d")])
+    write(2, [])
+    write(3, [(2_500_000, "b"), (9_000_000, "d")])
+    stored = sorted((r["seq"], r["id"], r["batch"]) for r in spark.read.parquet(out).collect())
+    assert stored == [(1, "a", 0), (1, "c", 1), (2_500_000, "b", 0), (9_000_000, "d", 1)]
