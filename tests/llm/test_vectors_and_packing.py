@@ -63,6 +63,17 @@ def test_near_vectors_equal_comparing_all_pairs(spark, leaf_size):
     assert near_vectors.near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_every_pair_of_a_large_group_of_near_copies_is_linked(spark):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=32) + rng.normal(size=(1500, 32)) * 0.05
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert (u @ u.T).min() >= 0.981
+    others = rng.normal(size=(500, 32))
+    rows = table(spark, np.concatenate([x, others]).tolist(), [0] * 2000)
+    got = near_vectors.near_duplicates(rows, leaf_size=150).where("vec_id < 1500").groupBy("n_links", "component_id").count().collect()
+    assert [tuple(r) for r in got] == [(1499, 0, 1500)]
+
+
 def test_components_of_a_path_a_star_and_odd_edges(spark):
     path = [(i, i + 1) for i in range(40)]
     edges = spark.createDataFrame(path + [(100 + i, 100) for i in range(50)] + [(7, 7), (None, 1), (200, 201), (201, 200)], "a long, b long")
