@@ -66,6 +66,24 @@ def test_crf_adds_spans_and_keeps_pattern_spans(spark):
     assert masked["text"] == "please call <PHONE> today. mail <EMAIL>, version 2.0 of 1999"
 
 
+@pytest.mark.parametrize(
+    "numbers",
+    [
+        ["+1 (826) 555-0181", "192.0.2.204"],
+        ["4000000000000002", "5100000000000008"],
+        ["4000 0000 0000 0002", "5100 0000 0000 0008"],
+        ["+1 (826) 555-0181", "4000000000000002"],
+        ["(917) 555-0136", "(212) 555-0147"],
+    ],
+)
+def test_numbers_side_by_side_are_all_found(numbers):
+    """The numbers are made up for the test. A pattern takes most of these pairs as one match, which has too many digits."""
+    text = f"and write {' '.join(numbers)} today"
+    found = personal_data.find_spans(personal_data.train_crf(), [text, "paid 4000000000000003 4000000000000004 today"])
+    assert [text[s["start"] : s["end"]] for s in found[0]] == numbers
+    assert found[1] == []  # fails the check digit
+
+
 def test_viterbi_equals_trying_every_label_sequence():
     from itertools import product
 
