@@ -26,25 +26,29 @@ FEATURES = ("length", "digits", "upper", "lower", "marks", "transitions", "disti
 
 
 def candidates(docs: DataFrame, key: str, text: str, path: str) -> DataFrame:
-    """Distinct candidates of each document: key, value, start (from 0), before, after, path.
+    """Every occurrence of a candidate in each document: key, value, start (from 0), before, after, path.
 
-    ``start`` is the first place of the value in the text, and ``before`` and
-    ``after`` the ``AROUND`` characters on either side of it. A null or empty
-    text has no candidates.
+    ``before`` and ``after`` are the ``AROUND`` characters on either side of
+    the value. A null or empty text has no candidates.
     """
     found = docs.select(F.col(key).alias(key), F.col(text).alias("_text"), F.col(path).cast("string").alias("path"))
-    found = found.withColumn("_values", F.array_distinct(F.regexp_extract_all("_text", F.lit(CANDIDATE), F.lit(0)))).where(F.size("_values") > 0)
+    found = found.withColumn("_values", F.regexp_extract_all("_text", F.lit(CANDIDATE), F.lit(0))).where(F.size("_values") > 0)
+    # From the start of each match to the start of the next: the match and the text up to the next one.
+    steps = F.zip_with(F.split("_text", CANDIDATE, -1), F.concat(F.array(F.lit("")), "_values"), lambda gap, v: F.length(gap) + F.length(v))
+
     # The context is cut before the rows multiply, so that no text is copied.
-    at = lambda v: F.instr(F.col("_text"), v)
-    context = F.transform(
-        "_values",
-        lambda v: F.struct(
-            v.alias("value"), (at(v) - 1).alias("start"),
-            F.substring(F.col("_text"), F.greatest(at(v) - AROUND, F.lit(1)), F.least(at(v) - 1, F.lit(AROUND))).alias("before"),
-            F.substring(F.col("_text"), at(v) + F.length(v), F.lit(AROUND)).alias("after"),
-        ),
-    )
-    return found.select(key, "path", F.explode(context).alias("c")).select(key, "c.value", "c.start", "c.before", "c.after", "path")
+    def context(v: Column, start: Column) -> Column:
+        return F.struct(
+            v.alias("value"), start.alias("start"),
+            F.substring(F.col("_text"), F.greatest(start + 1 - AROUND, F.lit(1)), F.least(start, F.lit(AROUND))).alias("before"),
+            F.substring(F.col("_text"), start + 1 + F.length(v), F.lit(AROUND)).alias("after"),
+        )
+
+    # An array of one binds a value that is computed once and used often.
+    bound = lambda value, use: F.transform(F.array(value), use)[0]
+    starts = bound(steps, lambda s: F.transform("_values", lambda _, k: F.aggregate(F.slice(s, 1, k + 1), F.lit(0), lambda a, n: a + n)))
+    matches = F.transform(F.arrays_zip(F.col("_values").alias("v"), starts.alias("start")), lambda m: context(m["v"], m["start"]))
+    return found.select(key, "path", F.explode(matches).alias("c")).select(key, "c.value", "c.start", "c.before", "c.after", "path")
 
 
 def _share(value: Column, kept: str) -> Column:
