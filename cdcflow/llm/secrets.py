@@ -1,4 +1,4 @@
-"""Secrets in text: long tokens, filtered by a random forest trained from labelled findings."""
+"""Secrets in text: long tokens and values assigned to secret words, filtered by a random forest trained from labelled findings."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Runs of at least 16 letters, digits and + / _ = - with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
 AROUND = 32
 
 # Word parts that random strings seldom hold.
@@ -19,6 +17,20 @@ WORDS = (
     "ing", "tion", "the", "and", "for", "com", "www", "http", "html",
 )
 SECRET_WORDS = "key|token|secret|passw|pwd|auth|bearer|credential|api|private"
+
+# Runs of at least 16 letters, digits and + / _ = - with a digit among them.
+TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
+# A name that holds a secret word, and the sign that assigns a value to it. Long
+# base64 text that ends in = is no name.
+NAME = r"[A-Za-z0-9_.+/-]"
+ASSIGNED = (
+    rf"(?<!{NAME})(?![A-Za-z0-9+/]{{16,}}+={{1,2}}+(?:[\s\"',;]|$)){NAME}{{0,64}}?(?i:{SECRET_WORDS}){NAME}{{0,64}}+"
+    r"[\"']?[ \t]{0,8}+[=:]{1,3}+>?[ \t]{0,8}+(?:(?i:bearer|basic)[ \t]++)?"
+)
+# Any length and any characters: up to the closing quote, or else to a space or separator.
+VALUE = r"(?:\"[^\"\n]++(?=\")|'[^'\n]++(?=')|[^\s\"',;&]*[^\s\"',;&.])"
+CANDIDATE = f"{ASSIGNED}{VALUE}|{TOKEN}"
+
 HARMLESS_WORDS = "card|order|isbn|commit|sha|hash|md5|checksum|version|uuid|phone|invoice|file|image"
 HARMLESS_PATHS = "test|example|sample|mock|fixture|doc"
 
@@ -28,8 +40,10 @@ FEATURES = ("length", "digits", "upper", "lower", "marks", "transitions", "disti
 def candidates(docs: DataFrame, key: str, text: str, path: str) -> DataFrame:
     """Every occurrence of a candidate in each document: key, value, start (from 0), before, after, path.
 
-    ``before`` and ``after`` are the ``AROUND`` characters on either side of
-    the value. A null or empty text has no candidates.
+    Candidates are long tokens with a digit, and whatever is assigned to a
+    name that holds a secret word, as in ``password = "..."``. ``before`` and
+    ``after`` are the ``AROUND`` characters on either side of the value. A null
+    or empty text has no candidates.
     """
     found = docs.select(F.col(key).alias(key), F.col(text).alias("_text"), F.col(path).cast("string").alias("path"))
     found = found.withColumn("_values", F.regexp_extract_all("_text", F.lit(CANDIDATE), F.lit(0))).where(F.size("_values") > 0)
@@ -47,7 +61,12 @@ def candidates(docs: DataFrame, key: str, text: str, path: str) -> DataFrame:
     # An array of one binds a value that is computed once and used often.
     bound = lambda value, use: F.transform(F.array(value), use)[0]
     starts = bound(steps, lambda s: F.transform("_values", lambda _, k: F.aggregate(F.slice(s, 1, k + 1), F.lit(0), lambda a, n: a + n)))
-    matches = F.transform(F.arrays_zip(F.col("_values").alias("v"), starts.alias("start")), lambda m: context(m["v"], m["start"]))
+    # The name before an assigned value belongs to its context.
+    value = lambda m: F.regexp_replace(m, F.lit(f"^{ASSIGNED}[\"']?(?=.)"), F.lit(""))
+    matches = F.transform(
+        F.arrays_zip(F.col("_values").alias("m"), F.transform("_values", value).alias("v"), starts.alias("start")),
+        lambda m: context(m["v"], m["start"] + F.length(m["m"]) - F.length(m["v"])),
+    )
     return found.select(key, "path", F.explode(matches).alias("c")).select(key, "c.value", "c.start", "c.before", "c.after", "path")
 
 

@@ -24,3 +24,17 @@ def test_every_occurrence_has_its_own_place(spark):
         (0, text.rindex(KEY), KEY),
         (4, 0, KEY),
     ]
+
+
+def test_assigned_values_of_any_length_and_form(spark):
+    """Made-up lines: passwords without a digit, short ones, and keys whose name is not part of the value."""
+    lines = {
+        "password = hunter2.": "hunter2",
+        "DB_PASSWORD='correct horse'": "correct horse",
+        '{"api_key": "abcdefghijklmnopqrstuvwx"}': "abcdefghijklmnopqrstuvwx",
+        "Authorization: Bearer abc.def-ghi": "abc.def-ghi",
+        "url?a=1&token=0123456789abcdefXYZ&b=2": "0123456789abcdefXYZ",
+        "sent Zm9vkeyYmFyMTIzNDU2Nzg5MA== today": "Zm9vkeyYmFyMTIzNDU2Nzg5MA==",
+    }
+    assert [v for _, _, v in found(spark, *lines)] == list(lines.values())
+    assert found(spark, "a monkey and a passing test", "key" * 50_000, "key=" * 3) == [(2, 4, "key=key=")]
