@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdcflow.llm.near_texts import near_duplicate_texts
 from cdcflow.plans.catalog import load
 
 CAPACITY = 16_384
@@ -100,14 +101,22 @@ def pack(docs: DataFrame, key: str, length: str, source: str, cluster: str, capa
     return packed.withColumnRenamed("_key", key)
 
 
-def pack_texts(docs: DataFrame) -> DataFrame:
-    """Pack ``documents`` by their length in characters; texts that differ only in case and spacing form a cluster."""
-    return pack(
-        docs.select("doc_id", "source", F.length("text").alias("n"), F.xxhash64(F.lower(F.regexp_replace("text", r"\s+", " "))).alias("cluster")),
-        "doc_id", "n", "source", "cluster",
-    )
+def pack_texts(docs: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Pack ``documents`` by their length in characters.
+
+    The clusters are the near-duplicate ``groups`` (as from
+    ``near_duplicate_texts``). Texts without words, and all texts if no groups
+    are given, form a cluster if they differ only in case and spacing.
+    """
+    equal = F.xxhash64(F.lower(F.regexp_replace("text", r"\s+", " ")))
+    rows = docs.select("doc_id", "source", F.length("text").alias("n"), equal.alias("cluster"))
+    if groups is not None:
+        near = groups.where("n_shingles > 0").groupBy("doc_id").agg(F.min("component_id").alias("near"))
+        rows = rows.join(near, "doc_id", "left").withColumn("cluster", F.coalesce("near", "cluster"))
+    return pack(rows, "doc_id", "n", "source", "cluster")
 
 
 def packing_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack every document into bins of 16,384 characters."""
-    return pack_texts(load(spark, folder, "documents"))
+    """Pack every document into bins of 16,384 characters, near duplicates into different ones."""
+    docs = load(spark, folder, "documents")
+    return pack_texts(docs, near_duplicate_texts(docs))

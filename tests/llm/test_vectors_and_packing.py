@@ -106,3 +106,14 @@ def test_packing_places_everything_without_conflicts(spark):
         assert not b["cluster"].dropna().duplicated().any()
     assert got["length"].sum() / (100 * got["bin"].nunique()) > 0.85
     assert packing.pack(docs.limit(0), "doc_id", "n", "source", "cluster").count() == 0
+
+
+def test_near_copies_are_packed_into_different_bins(spark, tmp_path):
+    words = [f"w{i}" for i in range(80)]
+    texts = [" ".join(words[:-1] + [f"end{i}"]) for i in range(6)] + ["!!", "!!", None]
+    docs = spark.createDataFrame([(i, t, f"s{i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    bins = {r["doc_id"]: r["bin"] for r in packing.packing_report(spark, str(tmp_path)).collect()}
+    assert len(bins) == len(texts)
+    assert len({bins[i] for i in range(6)}) == 6
+    assert bins[6] != bins[7]
