@@ -191,7 +191,7 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", longe
     table = np.append(known.column("key").to_numpy()[order], 2**63 - 1)  # ends with a key that no word has
     often = np.append(known.column("n").to_numpy()[order], 0)
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_SUFFIXES))
-    limit = max(least, size // buckets // 10)
+    limit = max(least, size // buckets)
 
     routed = rows.mapInArrow(_route(longest, buckets, limit, table, often, number <= TABLE_WORDS), "bucket int, n array<int>, size array<int>, leading array<int>, words array<bigint>")
     found = routed.groupBy("bucket").applyInArrow(_sort_bucket(longest, least, table), "keys array<bigint>, n long")
