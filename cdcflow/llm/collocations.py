@@ -22,8 +22,8 @@ from cdcflow.plans.catalog import load
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 SEPARATORS = b" \t" + BREAKS
-SLICE_BYTES = 8_000_000
-BUCKET_SUFFIXES = 2_000_000
+SLICE_BYTES = 3_000_000
+BUCKET_SUFFIXES = 1_000_000
 TABLE_WORDS = 4_000_000
 UNKNOWN = "und"
 NO_WORD = -1  # behind the end of a suffix, and in place of words that are too rare
