@@ -2,9 +2,9 @@
 
 The shingles of every document are put in one global order. If two sets are
 similar enough, then for any m their first ``n - least overlap + m`` shingles
-share at least m. A document whose first prefix has many partners gets a
-longer prefix and must share correspondingly more of it before the full sets
-are compared.
+share at least m. The more partners a document's prefix is estimated to have,
+the longer it gets, and correspondingly more of it must be shared before the
+full sets are compared.
 """
 
 from __future__ import annotations
@@ -22,7 +22,10 @@ from cdcflow.plans.catalog import load
 
 CHARS_AT_ONCE = 1_000_000
 BROADCAST_IDS = 2_000_000
-CHEAP_CANDIDATES = 16
+CHEAP_CANDIDATES = 16  # for each match that a prefix asks for
+MATCH_STEPS = (1, 2, 4, 8)
+SAMPLED_DOCUMENTS = 20_000
+PARTS_OF_FREQUENT = 64
 BITMAP_WORDS = 8
 
 _SPACES = re.compile(rb"[\x20\x09-\x0d]")
@@ -100,14 +103,28 @@ def _apart() -> Column:
     return sum((F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(BITMAP_WORDS)), F.lit(0))
 
 
+def _similar_size(percent: int) -> Column:
+    return 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
+
+
+def _frequent(reps: DataFrame) -> DataFrame:
+    """Shingles in the prefixes of more than one in a thousand sampled documents; at most 1000 times the longest prefix.
+
+    Their rows are split over many tasks. The sample decides about the balance only.
+    """
+    share = min(1.0, SAMPLED_DOCUMENTS / max(1, reps.count()))
+    sample = reps.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 40)) < int(share * (1 << 40)))
+    counts = sample.select(F.explode("head").alias("shingle")).groupBy("shingle").count()
+    return counts.where(F.col("count") > SAMPLED_DOCUMENTS // 1000).select("shingle", F.lit(True).alias("often"))
+
+
 def _close(percent: int) -> Column:
     """No sizes or bitmaps rule out that sets a and b are similar.
 
     A bitmap holds the parity of the shingles in each of 512 classes, so two
     bitmaps differ in at most as many bits as the sets have unshared shingles.
     """
-    na, nb = F.col("a.n"), F.col("b.n")
-    return (100 * F.least(na, nb) >= percent * F.greatest(na, nb)) & (_apart() * (100 + percent) <= (na + nb) * (100 - percent))
+    return _similar_size(percent) & (_apart() * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -129,8 +146,8 @@ def near_duplicate_texts(docs: DataFrame, key: str = "doc_id", text: str = "text
 
     Two documents link if ``100 * shared >= percent * all`` distinct
     shingles. Documents with equal sets are joined as one. All links between
-    different components are found: first each document is compared with its
-    closest partner among one random document per shingle, which settles most
+    different components are found: first each document is compared with the one
+    it shares most with among one random document per shingle, which settles most
     of a large group; then only documents of different components are joined.
     Texts without words link with nothing. Keys are expected to be unique
     whole numbers.
@@ -146,34 +163,39 @@ def near_duplicate_texts(docs: DataFrame, key: str = "doc_id", text: str = "text
     spare = F.col("n") - F.floor((percent * F.col("n") + 99) / 100)
     level = F.greatest(F.lit(1), F.col("at") - spare + 1).cast("int")  # the least match count whose prefix holds the shingle
     heads = reps.select("id", "n", F.posexplode("head").alias("at", "shingle")).select("shingle", "id", level.alias("level"))
-    heads = heads.repartition("shingle")  # one shuffle serves the counts and the join with them
-    common = heads.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
-    shared = durable(heads.join(common, "shingle"))
-    partners = shared.groupBy("id").agg(F.count("*").alias("found"), F.sum(F.when(F.col("level") == 1, F.col("df") - 1).otherwise(0)).alias("cost"))
-    partners = reps.select("id", "n", "bits").join(partners, "id")
+    heads = heads.join(F.broadcast(_frequent(reps)), "shingle", "left").withColumn("part", F.when(F.col("often"), 1 + F.pmod("id", F.lit(PARTS_OF_FREQUENT))).otherwise(0)).drop("often")
+    heads = heads.repartition("shingle", "part")  # one shuffle serves the counts and the join with them
+    common = heads.groupBy("shingle", "part").agg(F.count("*").alias("df")).where("df > 1 or part > 0")
+    shared = durable(heads.join(common, ["shingle", "part"]).drop("part"))
+    partners = shared.groupBy("id").agg(F.count("*").alias("found"), *[F.sum(F.when(F.col("level") <= m, F.col("df") - 1).otherwise(0)).alias(f"cost_{m}") for m in MATCH_STEPS])
+    partners = reps.select("id", "n").join(partners, "id")
+    longest = 1 + F.floor(F.col("n") / 20)
     fewest = 1 + F.floor(F.floor(F.col("n") * percent / 100) / 20)
-    asked = F.when(F.col("cost") > CHEAP_CANDIDATES, 1 + F.floor(F.col("n") / 20)).otherwise(1).cast("int")
-    able = durable(partners.where(F.col("found") >= fewest).select("id", "n", "bits", asked.alias("asked")))
+    asked = longest
+    for m in reversed(MATCH_STEPS):  # the shortest prefix whose candidates are few for the matches it asks for
+        asked = F.when(F.col(f"cost_{m}") <= m * CHEAP_CANDIDATES, F.least(longest, F.lit(m))).otherwise(asked)
+    able = durable(partners.where(F.col("found") >= fewest).select("id", "n", asked.cast("int").alias("asked")))
     postings = durable(shared.drop("df").join(able, "id").where("level <= asked"))
 
     hashed = lambda: lambda rows: [pa.array([shingles(t, width).view(np.int64) for t in rows], pa.list_(pa.int64()))]
     sets = durable(add_columns(texts.join(_if_small(able.select("id")), "id", "left_semi"), "text", "s array<bigint>", hashed).select("id", "s"))
 
-    # One random document per shingle; each document tries the closest of those it meets outside its own component.
+    # One random document per shingle; each document tries the one that it meets most often outside its own component.
     links, placed = None, postings.withColumn("component", F.col("id"))
-    whole, apart = F.struct("id", "n", "bits", "component"), F.col("a.component") != F.col("b.component")
+    whole, apart = F.struct("id", "n", "component"), F.col("a.component") != F.col("b.component")
     for attempt in (1, 2):
         anchor = placed.groupBy("shingle").agg(F.min_by(whole, F.xxhash64("id", "shingle", F.lit(attempt))).alias("b"))
-        met = placed.select("shingle", whole.alias("a")).join(anchor, "shingle").where(apart & _close(percent))
-        tried = met.groupBy(F.col("a.id").alias("a")).agg(F.min_by(F.col("b.id"), F.struct(_apart(), F.col("b.id"))).alias("b"))
+        met = placed.select("shingle", whole.alias("a")).join(anchor, "shingle").where(apart & _similar_size(percent))
+        met = met.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(F.count("*").alias("times"))
+        tried = met.groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b"))
         found = _verified(tried, sets, percent)
         links = durable(found if links is None else links.union(found))
         settled = durable(connected_components(links))
         placed = postings.join(settled, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
-    # All pairs between different components that share enough of both prefixes.
+    # All pairs between different components that share enough of both prefixes. Only these need bitmaps.
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("shingle")
-    placed = durable(placed.join(mixed, "shingle"))
+    placed = durable(placed.join(mixed, "shingle").join(reps.select("id", "bits"), "id"))
     need = F.least("a.asked", "b.asked")
     meet = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id")) & apart
     pairs = placed.alias("a").join(placed.alias("b"), meet & (F.greatest("a.level", "b.level") <= need) & _close(percent))
