@@ -24,6 +24,7 @@ CHARS_AT_ONCE = 1_000_000
 BROADCAST_IDS = 2_000_000
 CHEAP_CANDIDATES = 16  # for each match that a prefix asks for
 MATCH_STEPS = (1, 2, 4, 8)
+MATCH_SHARE = 32  # the longest prefix asks for one match in so many shingles
 SAMPLED_DOCUMENTS = 20_000
 PARTS_OF_FREQUENT = 64
 BITMAP_WORDS = 8
@@ -79,7 +80,7 @@ def _least(n, percent: int):
 
 def _longest(n: int) -> int:
     """The matches that the longest prefix of a set of size n asks for."""
-    return 1 + n // 20
+    return 1 + n // MATCH_SHARE
 
 
 def _profiles(width: int, percent: int):
@@ -169,8 +170,8 @@ def near_duplicate_texts(docs: DataFrame, key: str = "doc_id", text: str = "text
     shared = durable(heads.join(common, ["shingle", "part"]).drop("part"))
     partners = shared.groupBy("id").agg(F.count("*").alias("found"), *[F.sum(F.when(F.col("level") <= m, F.col("df") - 1).otherwise(0)).alias(f"cost_{m}") for m in MATCH_STEPS])
     partners = reps.select("id", "n").join(partners, "id")
-    longest = 1 + F.floor(F.col("n") / 20)
-    fewest = 1 + F.floor(F.floor(F.col("n") * percent / 100) / 20)
+    longest = 1 + F.floor(F.col("n") / MATCH_SHARE)
+    fewest = 1 + F.floor(F.floor(F.col("n") * percent / 100) / MATCH_SHARE)
     asked = longest
     for m in reversed(MATCH_STEPS):  # the shortest prefix whose candidates are few for the matches it asks for
         asked = F.when(F.col(f"cost_{m}") <= m * CHEAP_CANDIDATES, F.least(longest, F.lit(m))).otherwise(asked)
@@ -195,7 +196,7 @@ def near_duplicate_texts(docs: DataFrame, key: str = "doc_id", text: str = "text
 
     # All pairs between different components that share enough of both prefixes. Only these need bitmaps.
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("shingle")
-    placed = durable(placed.join(mixed, "shingle").join(reps.select("id", "bits"), "id"))
+    placed = placed.join(mixed, "shingle").join(reps.select("id", "bits"), "id")
     need = F.least("a.asked", "b.asked")
     meet = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id")) & apart
     pairs = placed.alias("a").join(placed.alias("b"), meet & (F.greatest("a.level", "b.level") <= need) & _close(percent))
