@@ -13,7 +13,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdcflow.llm.components import connected_components, durable
@@ -128,6 +128,16 @@ def _close(percent: int) -> Column:
     return _similar_size(percent) & (_apart() * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent))
 
 
+def _possible(pairs: DataFrame, reps: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that sizes and bitmaps do not rule out."""
+    pairs = durable(pairs)
+    few = pairs.count() <= BROADCAST_IDS // BITMAP_WORDS
+    for side in ("a", "b"):
+        known = reps.select(F.col("id").alias(side), F.struct("id", "n", "bits").alias("_" + side))
+        pairs = known.join(F.broadcast(pairs) if few else pairs, side)
+    return pairs.select(F.col("_a").alias("a"), F.col("_b").alias("b")).where(_close(percent)).select("a.id", "b.id").toDF("a", "b")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar. Only sets that occur in a pair are shuffled."""
     pairs = durable(pairs)
@@ -165,9 +175,8 @@ def near_duplicate_texts(docs: DataFrame, key: str = "doc_id", text: str = "text
     level = F.greatest(F.lit(1), F.col("at") - spare + 1).cast("int")  # the least match count whose prefix holds the shingle
     heads = reps.select("id", "n", F.posexplode("head").alias("at", "shingle")).select("shingle", "id", level.alias("level"))
     heads = heads.join(F.broadcast(_frequent(reps)), "shingle", "left").withColumn("part", F.when(F.col("often"), 1 + F.pmod("id", F.lit(PARTS_OF_FREQUENT))).otherwise(0)).drop("often")
-    heads = heads.repartition("shingle", "part")  # one shuffle serves the counts and the join with them
-    common = heads.groupBy("shingle", "part").agg(F.count("*").alias("df")).where("df > 1 or part > 0")
-    shared = durable(heads.join(common, ["shingle", "part"]).drop("part"))
+    heads = heads.withColumn("df", F.count("*").over(Window.partitionBy("shingle", "part")))
+    shared = durable(heads.where("df > 1 or part > 0").drop("part"))
     partners = shared.groupBy("id").agg(F.count("*").alias("found"), *[F.sum(F.when(F.col("level") <= m, F.col("df") - 1).otherwise(0)).alias(f"cost_{m}") for m in MATCH_STEPS])
     partners = reps.select("id", "n").join(partners, "id")
     longest = 1 + F.floor(F.col("n") / MATCH_SHARE)
@@ -189,7 +198,7 @@ def near_duplicate_texts(docs: DataFrame, key: str = "doc_id", text: str = "text
         met = placed.select("shingle", whole.alias("a")).join(anchor, "shingle").where(apart & _similar_size(percent))
         met = met.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(F.count("*").alias("times"))
         tried = met.groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b"))
-        found = _verified(tried, sets, percent)
+        found = _verified(_possible(tried, reps, percent), sets, percent)
         links = durable(found if links is None else links.union(found))
         settled = durable(connected_components(links))
         placed = postings.join(settled, "id", "left").withColumn("component", F.coalesce("component", "id"))
