@@ -153,10 +153,12 @@ def parse_envelopes(
     # The parser stops after the first complete value. Wrapped like this, the
     # value is one JSON object exactly if the list holds one object and the
     # mark behind it is read; for any other text every parsed column is null.
+    # Text that closes the list itself and opens another shows in the keys.
     wrapped = F.concat(F.lit('{"r":['), F.col("value"), F.lit('],"z":1}'))
     schema = f"r array<struct<{envelope_schema(image_fields)}>>, z int"
     parsed = spread_for_cpu(records).select(*records.columns, F.from_json(wrapped, schema, STRICT_JSON).alias("_j"))
-    one_object = (F.size("_j.r") == 1) & (F.col("_j.z") == 1)
+    closes_list = F.col("value").rlike(r"\}\s*\]\s*,")
+    one_object = (F.size("_j.r") == 1) & (F.col("_j.z") == 1) & (~closes_list | (F.json_object_keys(wrapped) == F.array(F.lit("r"), F.lit("z"))))
     shaped = parsed.select(*records.columns, F.when(one_object, F.col("_j.r")[0]).alias("_e"))
     p = F.col("_e.payload")
     src = F.col("_e.payload.source")
@@ -191,7 +193,7 @@ def _fence(df: DataFrame, passthrough: list[str]) -> DataFrame:
 
 
 def decode_changes(
-    records: DataFrame, spec: TableSpec | None = None, position: str = "lsn"
+    records: DataFrame, spec: TableSpec | None = None, position: str = "lsn", needs_table: bool = True
 ) -> DataFrame:
     """Decode records into changes with their row image and a reject reason.
 
@@ -208,7 +210,8 @@ def decode_changes(
     ``position`` names what orders changes: the log position ``source.lsn``
     (required), or ``offset`` for topics whose envelopes carry none; the
     offset then becomes ``lsn``, which orders a key's changes because all
-    records of one key share a topic partition.
+    records of one key share a topic partition. Without ``needs_table``, a
+    change is valid even if it does not name its table.
     """
     fields = spec.fields if spec else ()
     key_kind = spec.key_kind if spec else None
@@ -262,7 +265,7 @@ def decode_changes(
             F.when(~F.col("is_object"), F.lit("invalid_json"))
             .when(~F.col("has_payload"), F.lit("no_payload"))
             .when(F.col("op").isNull() | ~F.col("op").isin(list(KNOWN_OPS)), F.lit("unknown_op"))
-            .when(F.col("source_table").isNull() | F.col(position).isNull(), F.lit("no_source"))
+            .when((F.lit(needs_table) & F.col("source_table").isNull()) | F.col(position).isNull(), F.lit("no_source"))
             .when(row_op & (F.col("_no_image") | _is_null(id_kind)), F.lit("missing_id"))
             .when(row_op & ~types_ok, F.lit("bad_type"))
         )

@@ -60,7 +60,7 @@ def stored_versions(spark: SparkSession, index_path: str) -> DataFrame:
 
 def current_index(spark: SparkSession, index_path: str) -> DataFrame:
     """Live documents: per id the highest-lsn stored row, truncates and deletes applied."""
-    live = fold_changes(stored_versions(spark, index_path), DOC_COLUMNS, materialize=False)
+    live = fold_changes(stored_versions(spark, index_path), DOC_COLUMNS, keys=["id"], materialize=False)
     return live.select("id", F.lit(False).alias("is_deleted"), *DOC_COLUMNS)
 
 
@@ -73,7 +73,7 @@ def compact_index(spark: SparkSession, index_path: str, out_path: str) -> None:
     """
     versions = stored_versions(spark, index_path)
     folded = fold_changes(
-        versions, ["is_deleted", *DOC_COLUMNS], keep_deletes=True, keep_truncates=True, materialize=False
+        versions, ["source_table", "is_deleted", *DOC_COLUMNS], keys=["id"], keep_deletes=True, keep_truncates=True, materialize=False
     )
     stored = folded.select("source_table", "id", "op", "lsn", "is_deleted", *DOC_COLUMNS)
     write_batch(stored, out_path, BASE_BATCH, mode="errorifexists")

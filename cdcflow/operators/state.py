@@ -4,8 +4,7 @@ The fold is a keyed aggregate, ``max_by(struct(...), lsn)``. It combines
 partially before the shuffle, so a hot id that holds a large share of the log
 is reduced to one row per map task before anything moves. Truncates are
 applied after the fold: an id's winner survives only when it is newer than
-its table's last truncate, which is the same as voiding the older changes
-first.
+the last truncate, which is the same as voiding the older changes first.
 """
 
 from __future__ import annotations
@@ -52,8 +51,8 @@ def fold_changes(
     truncates applied.
 
     ``changes`` holds valid changes with ``op`` in r, c, u, d or t; a truncate
-    (``t``) has a null id and voids every change of its table with a lower
-    ``order``. Rows whose last change is a delete are dropped unless
+    (``t``) has a null id and voids every change with a lower ``order``: of its
+    table if ``keys`` starts with the table, else of all changes. Rows whose last change is a delete are dropped unless
     ``keep_deletes``; they are kept in stored indexes so an older replayed
     change can never revive an id. ``keep_truncates`` also returns each
     table's last truncate as a row with a null id, for storing next to the
@@ -64,11 +63,10 @@ def fold_changes(
     Output: keys, ``op``, ``order``, columns.
     """
     keys = list(keys)
+    if len(keys) == 1:
+        return _fold_one_table(changes, columns, keys[0], order, keep_deletes, keep_truncates, materialize, is_delete)
     table = keys[0]
-    marked = changes.where(F.col("op").isin([*ROW_OPS, "t"]))
-    if is_delete is not None:
-        kept_op = F.when(F.col("op") == F.lit("d"), F.lit("u")).otherwise(F.col("op"))
-        marked = marked.withColumn("op", F.when((F.col("op") != F.lit("t")) & is_delete, F.lit("d")).otherwise(kept_op))
+    marked = _with_delete_rule(changes.where(F.col("op").isin([*ROW_OPS, "t"])), is_delete)
     carried = ["op", *columns]
     if materialize:
         # One fold computes the rows and (as the groups with a null id) each
@@ -104,6 +102,36 @@ def fold_changes(
     return live
 
 
+def _with_delete_rule(changes: DataFrame, is_delete: Column | None) -> DataFrame:
+    """Changes whose ``op`` is ``d`` exactly where the rule holds; truncates stay."""
+    if is_delete is None:
+        return changes
+    kept_op = F.when(F.col("op") == F.lit("d"), F.lit("u")).otherwise(F.col("op"))
+    return changes.withColumn("op", F.when((F.col("op") != F.lit("t")) & is_delete, F.lit("d")).otherwise(kept_op))
+
+
+def _fold_one_table(
+    changes: DataFrame, columns: Sequence[str], key: str, order: str, keep_deletes: bool, keep_truncates: bool, materialize: bool, is_delete: Column | None
+) -> DataFrame:
+    """The fold of a single table, whatever table names its changes carry: the last truncate is one number."""
+    marked = _with_delete_rule(changes.where(F.col("op").isin([*ROW_OPS, "t"])), is_delete)
+    if materialize:
+        work_root(changes.sparkSession)
+        marked = latest_per_key(marked, [key], order, ["op", *columns]).checkpoint(eager=True)
+    truncated_at = marked.where(F.col("op") == F.lit("t")).agg(F.max(order)).first()[0]
+    rows = marked.where(F.col("op").isin(list(ROW_OPS)))
+    if truncated_at is not None:
+        rows = rows.where(F.col(order) > F.lit(truncated_at))
+    live = rows if materialize else latest_per_key(rows, [key], order, ["op", *columns])
+    if not keep_deletes:
+        live = live.where(F.col("op") != F.lit("d"))
+    if keep_truncates and truncated_at is not None:
+        fixed = {order: F.lit(truncated_at), "op": F.lit("t")}
+        marker = changes.sparkSession.range(1).select(*[fixed.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in live.schema])
+        live = live.unionByName(marker)
+    return live
+
+
 def upsert_documents(
     index: DataFrame,
     changes: DataFrame,

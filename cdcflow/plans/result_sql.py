@@ -91,7 +91,7 @@ PRODUCT_CHANGES_CTE = (
   SELECT DISTINCT op, source_table, lsn, commit_ms, id, description, "value", "timestamp" AS timestamp_us, category
   FROM dec WHERE reason IS NULL AND op IN ('r','c','u','d','t')
 ), trunc AS (
-  SELECT source_table, max(lsn) AS truncated_at FROM pc WHERE op = 't' GROUP BY source_table
+  SELECT max(lsn) AS truncated_at FROM pc WHERE op = 't'
 ), rc AS (
   SELECT * FROM pc WHERE op IN ('r','c','u','d')
 )"""
@@ -117,7 +117,7 @@ CURRENT_PRODUCTS_CTE = (
     + iso("l.timestamp_us")
     + """ AS "timestamp",
          l."value" * 2 AS derived
-  FROM last l LEFT JOIN trunc t ON l.source_table = t.source_table
+  FROM last l, trunc t
   WHERE l.op <> 'd' AND (t.truncated_at IS NULL OR l.lsn > t.truncated_at)
 )"""
 )

@@ -15,7 +15,7 @@ from cdcflow.operators.envelope import decode_changes, distinct_changes, rejecte
 from cdcflow.operators.index_store import BASE_BATCH, audit_rows, stored_rows, write_batch
 from cdcflow.operators.sequence import with_neighbours
 from cdcflow.operators.state import delete_by_id as remove_deleted
-from cdcflow.operators.state import fold_changes, upsert_documents
+from cdcflow.operators.state import fold_changes, latest_per_key, upsert_documents
 from cdcflow.plans.catalog import CAPTURED_TABLES, MEMBERS, load, table_path
 from cdcflow.plans.result_sql import CURRENT_PRODUCTS_CTE, MEMBER_CHANGES_CTE, PRODUCT_CHANGES_CTE, iso
 from cdcflow.plans.sync import PRODUCT_COLUMNS, decoded_products, narrow_decoded, product_changes
@@ -26,10 +26,10 @@ DOC_FIELDS = ["is_deleted", "description", "value", "timestamp", "derived"]
 DRIFT_FIELDS = ["description", "value", "timestamp", "derived"]
 
 
-def _member_changes(spark: SparkSession, folder: str) -> DataFrame:
+def _member_changes(spark: SparkSession, folder: str, needs_table: bool = True) -> DataFrame:
     prepare(spark)
     records = read_changes(spark, table_path(folder, "change_records"), [MEMBERS.topic])
-    return decode_changes(records.where(F.col("value").isNotNull()), MEMBERS)
+    return decode_changes(records.where(F.col("value").isNotNull()), MEMBERS, needs_table=needs_table)
 
 
 def _member_rows(folded: DataFrame) -> DataFrame:
@@ -41,11 +41,12 @@ def current_state(spark: SparkSession, folder: str) -> DataFrame:
 
     Truncates are not applied here (see :func:`apply_truncates`).
     """
-    changes = valid_changes(_member_changes(spark, folder))
-    return _member_rows(fold_changes(changes, ["first_name"]))
+    changes = valid_changes(_member_changes(spark, folder, needs_table=False))
+    last = latest_per_key(changes, ["id"], "lsn", ["op", "first_name"])
+    return _member_rows(last.where(F.col("op") != F.lit("d")))
 
 
-CURRENT_STATE_SQL = MEMBER_CHANGES_CTE + """
+CURRENT_STATE_SQL = MEMBER_CHANGES_CTE.replace("source_table IS NULL OR lsn IS NULL", "lsn IS NULL") + """
 SELECT CAST(id AS BIGINT) AS id, first_name, lsn AS last_lsn FROM mc WHERE op IN ('r','c','u','d')
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY lsn DESC) = 1 AND op <> 'd'"""
 
@@ -53,16 +54,16 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY lsn DESC) = 1 AND op <> 'd'"
 def apply_truncates(spark: SparkSession, folder: str) -> DataFrame:
     """The member table now, where a truncate voids every earlier change to the table."""
     changes = valid_changes(_member_changes(spark, folder), (*ROW_OPS, "t"))
-    return _member_rows(fold_changes(changes, ["first_name"]))
+    return _member_rows(fold_changes(changes, ["first_name"], keys=["id"]))
 
 
 APPLY_TRUNCATES_SQL = MEMBER_CHANGES_CTE + """, tr AS (
-  SELECT source_table, max(lsn) AS t FROM mc WHERE op = 't' GROUP BY source_table
+  SELECT max(lsn) AS t FROM mc WHERE op = 't'
 ), last AS (
   SELECT * FROM mc WHERE op IN ('r','c','u','d') QUALIFY row_number() OVER (PARTITION BY id ORDER BY lsn DESC) = 1
 )
 SELECT CAST(id AS BIGINT) AS id, first_name, lsn AS last_lsn
-FROM last LEFT JOIN tr USING (source_table) WHERE op <> 'd' AND (tr.t IS NULL OR lsn > tr.t)"""
+FROM last, tr WHERE op <> 'd' AND (tr.t IS NULL OR lsn > tr.t)"""
 
 
 def cdc_sync_all_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,21 +195,21 @@ def state_as_of(spark: SparkSession, folder: str, as_of: str = "2026-03-15T00:00
     at = dt.datetime.fromisoformat(as_of.replace("Z", "+00:00"))
     cutoff_ms = int(at.timestamp() * 1000)
     changes = product_changes(spark, folder).where(F.col("commit_ms") <= F.lit(cutoff_ms))
-    return live_documents(fold_changes(changes, PRODUCT_COLUMNS))
+    return live_documents(fold_changes(changes, PRODUCT_COLUMNS, keys=["id"]))
 
 
 STATE_AS_OF_SQL = CURRENT_PRODUCTS_CTE.replace(
     "rc AS (\n  SELECT * FROM pc WHERE op IN ('r','c','u','d')\n)",
     "rc AS (\n  SELECT * FROM pc WHERE op IN ('r','c','u','d') AND commit_ms <= 1773532800000\n)",
 ).replace(
-    "SELECT source_table, max(lsn) AS truncated_at FROM pc WHERE op = 't' GROUP BY source_table",
-    "SELECT source_table, max(lsn) AS truncated_at FROM pc WHERE op = 't' AND commit_ms <= 1773532800000 GROUP BY source_table",
+    "SELECT max(lsn) AS truncated_at FROM pc WHERE op = 't'",
+    "SELECT max(lsn) AS truncated_at FROM pc WHERE op = 't' AND commit_ms <= 1773532800000",
 ) + "\nSELECT * FROM cur"
 
 
 def index_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Ids where the stored index and the log's state disagree: missing, extra or stale."""
-    state = fold_changes(product_changes(spark, folder), PRODUCT_COLUMNS, keep_deletes=True)
+    state = fold_changes(product_changes(spark, folder), PRODUCT_COLUMNS, keys=["id"], keep_deletes=True)
     fields = document_fields(F.col("description"), F.col("value"), F.col("timestamp_us"))
     implied = state.select(
         "id",
@@ -250,7 +251,7 @@ def write_audit(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = run_dir(spark, "write_audit")
     changes = product_changes(spark, folder)
-    folded = fold_changes(changes, PRODUCT_COLUMNS, keep_deletes=True, keep_truncates=True)
+    folded = fold_changes(changes, ["source_table", *PRODUCT_COLUMNS], keys=["id"], keep_deletes=True, keep_truncates=True)
     write_batch(stored_rows(folded), f"{out}/index", BASE_BATCH)
     audit_rows(changes).write.mode("overwrite").parquet(f"{out}/audit/batch=0")
     return spark.read.parquet(f"{out}/audit").select("seq", "id", "action")

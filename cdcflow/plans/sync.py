@@ -57,7 +57,7 @@ def current_products(spark: SparkSession, folder: str) -> DataFrame:
     Per id the highest-lsn change wins; deletes and truncates are applied.
     Replayed copies need no dedupe: they fold to the same winner.
     """
-    folded = fold_changes(product_changes(spark, folder), PRODUCT_COLUMNS)
+    folded = fold_changes(product_changes(spark, folder), PRODUCT_COLUMNS, keys=["id"])
     return live_documents(folded)
 
 
@@ -77,7 +77,8 @@ def cdc_sync_batch(spark: SparkSession, folder: str) -> DataFrame:
         rejected_records(decoded).write.mode("overwrite").parquet(f"{out}/rejects")
         folded = fold_changes(
             valid_changes(decoded, (*ROW_OPS, "t")),
-            PRODUCT_COLUMNS,
+            ["source_table", *PRODUCT_COLUMNS],
+            keys=["id"],
             keep_deletes=True,
             keep_truncates=True,
             materialize=False,

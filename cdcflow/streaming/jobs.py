@@ -42,7 +42,7 @@ def sync_micro_batch(batch: DataFrame, batch_id: int, out: str) -> None:
         rejected_records(decoded).write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}")
         changes = valid_changes(decoded, (*ROW_OPS, "t"))
         folded = fold_changes(
-            changes, PRODUCT_COLUMNS, keep_deletes=True, keep_truncates=True, materialize=False
+            changes, ["source_table", *PRODUCT_COLUMNS], keys=["id"], keep_deletes=True, keep_truncates=True, materialize=False
         )
         write_batch(stored_rows(folded), f"{out}/index", batch_id)
         audit = audit_rows(changes)

@@ -124,3 +124,10 @@ def test_text_that_is_not_one_json_object_is_invalid_everywhere(spark):
     parsed = parse_envelopes(records).where("offset > 3")
     made = [c for c in parsed.columns if c not in (*records.columns, "is_object", "has_payload", "has_source")]
     assert all(r[c] is None for r in parsed.collect() for c in made)
+
+
+def test_text_that_closes_the_wrapping_list_is_invalid(spark):
+    """Corrupted on purpose: a valid change followed by text that would open another list."""
+    nested = VALID.replace('"category": null', '"category": null, "tags": [{"a": 1}], "more": 2')
+    values = [VALID + '],"q":[1', VALID + '],"r":[' + VALID, VALID + ' ] , "z":1,"q":[1', nested]
+    assert reasons(spark, values) == ["invalid_json"] * 3 + [None]

@@ -137,3 +137,30 @@ def test_a_custom_delete_rule_holds_in_a_stored_index(spark, tmp_path):
     folded = fold_changes(changes, ["description", "value", "timestamp_us"], keep_deletes=True, materialize=False, is_delete=rule)
     write_batch(stored_rows(folded), str(tmp_path), 0)
     assert sorted((r["id"], r["description"]) for r in current_index(spark, str(tmp_path)).collect()) == [("b", "y"), ("c", "last")]
+
+
+def test_one_row_per_id_whatever_table_its_changes_name(spark, scratch):
+    """Made-up member and product changes that name two tables, or none."""
+    import json
+
+    from cdcflow.plans.catalog import MEMBERS_TOPIC, PRODUCTS_TOPIC
+    from cdcflow.plans.state import current_state
+    from cdcflow.plans.sync import cdc_sync_batch
+
+    def change(lsn, row, table, op="c"):
+        return json.dumps({"payload": {"op": op, "source": {"lsn": lsn, "ts_ms": lsn} | ({"table": table} if table else {}), "after": row}})
+
+    rows = [
+        (MEMBERS_TOPIC, change(1, {"id": 1, "first_name": "Ann"}, "members")),
+        (MEMBERS_TOPIC, change(2, {"id": 1, "first_name": "Anna"}, "members_new")),
+        (MEMBERS_TOPIC, change(3, {"id": 2, "first_name": "Bob"}, None)),
+        (PRODUCTS_TOPIC, change(4, {"id": "a", "description": "old"}, "products")),
+        (PRODUCTS_TOPIC, change(5, {"id": "b"}, "products")),
+        (PRODUCTS_TOPIC, change(6, None, "products_new", "t")),
+        (PRODUCTS_TOPIC, change(7, {"id": "a", "description": "mid"}, "products")),
+        (PRODUCTS_TOPIC, change(8, {"id": "a", "description": "new"}, "products_new")),
+    ]
+    table = spark.createDataFrame([(None, v, t, 0, i, None) for i, (t, v) in enumerate(rows)], "key string, value string, topic string, partition int, offset bigint, timestamp timestamp")
+    table.write.parquet(f"{scratch}/two-names/change_records.parquet")
+    assert sorted(map(tuple, current_state(spark, f"{scratch}/two-names").collect())) == [(1, "Anna", 2), (2, "Bob", 3)]
+    assert [(r["id"], r["description"]) for r in cdc_sync_batch(spark, f"{scratch}/two-names").collect()] == [("a", "new")]
