@@ -55,6 +55,7 @@ class TableSpec:
     topic: str
     key_kind: str
     fields: tuple[Field, ...]
+    key: str = "id"
 
     @property
     def field_names(self) -> list[str]:
@@ -137,6 +138,20 @@ def envelope_schema(image_fields: tuple[str, ...] | list[str] = ("id",)) -> str:
     )
 
 
+def parse_objects(records: DataFrame, fields: str) -> DataFrame:
+    """Records with ``_e``: the ``fields`` (DDL) of the value, or null if the value is not exactly one JSON object."""
+    # The parser stops after the first complete value. Wrapped like this, the
+    # value is one JSON object exactly if the list holds one object and the
+    # mark behind it is read; for any other text every parsed column is null.
+    # Text that closes the list itself and opens another shows in the keys.
+    wrapped = F.concat(F.lit('{"r":['), F.col("value"), F.lit('],"z":1}'))
+    schema = f"r array<struct<{fields}>>, z int"
+    parsed = spread_for_cpu(records).select(*records.columns, F.from_json(wrapped, schema, STRICT_JSON).alias("_j"))
+    closes_list = F.col("value").rlike(r"\}\s*\]\s*,")
+    one_object = (F.size("_j.r") == 1) & (F.col("_j.z") == 1) & (~closes_list | (F.json_object_keys(wrapped) == F.array(F.lit("r"), F.lit("z"))))
+    return parsed.select(*records.columns, F.when(one_object, F.col("_j.r")[0]).alias("_e"))
+
+
 def parse_envelopes(
     records: DataFrame, image_fields: tuple[str, ...] | list[str] = ("id",), fence: bool = True
 ) -> DataFrame:
@@ -150,16 +165,7 @@ def parse_envelopes(
     null when absent, null or of the wrong JSON kind. ``fence=False`` leaves
     the result open for a caller that fences its own, wider projection.
     """
-    # The parser stops after the first complete value. Wrapped like this, the
-    # value is one JSON object exactly if the list holds one object and the
-    # mark behind it is read; for any other text every parsed column is null.
-    # Text that closes the list itself and opens another shows in the keys.
-    wrapped = F.concat(F.lit('{"r":['), F.col("value"), F.lit('],"z":1}'))
-    schema = f"r array<struct<{envelope_schema(image_fields)}>>, z int"
-    parsed = spread_for_cpu(records).select(*records.columns, F.from_json(wrapped, schema, STRICT_JSON).alias("_j"))
-    closes_list = F.col("value").rlike(r"\}\s*\]\s*,")
-    one_object = (F.size("_j.r") == 1) & (F.col("_j.z") == 1) & (~closes_list | (F.json_object_keys(wrapped) == F.array(F.lit("r"), F.lit("z"))))
-    shaped = parsed.select(*records.columns, F.when(one_object, F.col("_j.r")[0]).alias("_e"))
+    shaped = parse_objects(records, envelope_schema(image_fields))
     p = F.col("_e.payload")
     src = F.col("_e.payload.source")
     out = shaped.select(
@@ -215,7 +221,8 @@ def decode_changes(
     """
     fields = spec.fields if spec else ()
     key_kind = spec.key_kind if spec else None
-    names = ["id", *[f.name for f in fields]]
+    key = spec.key if spec else "id"
+    names = [key, *[f.name for f in fields]]
     env = parse_envelopes(records, names, fence=False)
     img = F.when(F.col("op") == F.lit("d"), F.col("before_img")).otherwise(F.col("after_img"))
     record_cols = ["key", "value", "topic", "partition", "offset", "timestamp"]
@@ -227,13 +234,14 @@ def decode_changes(
         *record_cols,
         *envelope_cols,
         img.isNull().alias("_no_image"),
-        *[img[n].alias("_v_" + n) for n in names],
+        img[key].alias("_v_id"),
+        *[img[f.name].alias("_v_" + f.name) for f in fields],
     ).select(
         *record_cols,
         *envelope_cols,
         "_no_image",
-        *[F.col("_v_" + n) for n in names],
-        *[F.schema_of_variant(F.col("_v_" + n)).alias("_k_" + n) for n in names],
+        *[F.col("_v_" + n) for n in ["id", *names[1:]]],
+        *[F.schema_of_variant(F.col("_v_" + n)).alias("_k_" + n) for n in ["id", *names[1:]]],
     )
     row_op = F.col("op").isin(list(ROW_OPS))
     id_kind = F.col("_k_id")
