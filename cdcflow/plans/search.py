@@ -100,7 +100,7 @@ def run_saved_queries(spark: SparkSession, folder: str) -> DataFrame:
     return percolate(index.select("id", "description", "category"), saved, ["id"]).select("query_id", "id")
 
 
-def _saved_query_match_sql(docs_cte: str, doc_key: str) -> str:
+def saved_query_match_sql(docs_cte: str, doc_key: str) -> str:
     return f"""{docs_cte}, sq AS (
   SELECT DISTINCT query_id, clause_id, field, term FROM saved_queries
 ), nclauses AS (
@@ -117,7 +117,7 @@ def _saved_query_match_sql(docs_cte: str, doc_key: str) -> str:
 
 
 RUN_SAVED_QUERIES_SQL = (
-    _saved_query_match_sql("WITH d AS (SELECT id, description, category FROM index_docs WHERE is_deleted IS NOT TRUE)", "d.id")
+    saved_query_match_sql("WITH d AS (SELECT id, description, category FROM index_docs WHERE is_deleted IS NOT TRUE)", "d.id")
     + """
 SELECT per.query_id, per.id FROM per JOIN nclauses USING (query_id) WHERE hit = clauses"""
 )
@@ -134,7 +134,7 @@ def percolate_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PERCOLATE_CHANGES_SQL = (
-    _saved_query_match_sql(
+    saved_query_match_sql(
         PRODUCT_CHANGES_CTE
         + ", d AS (SELECT lsn AS seq, id, description, category FROM rc WHERE op <> 'd')",
         "d.seq, d.id",

@@ -10,7 +10,7 @@ import duckdb
 
 from cdcflow.plans.catalog import table_path
 
-TABLES = ("change_records", "table_exports", "index_docs", "saved_queries", "hit_events", "timed_events")
+TABLES = ("change_records", "table_exports", "index_docs", "saved_queries", "hit_events", "timed_events", "index_batches", "sync_audit")
 
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:

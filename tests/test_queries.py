@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from cdcflow.plans import capture, changes, monitoring, search, state, sync, windows
+from cdcflow.plans import capture, changes, history, monitoring, search, state, sync, windows
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = {
@@ -68,6 +68,10 @@ CASES = {
     "tombstone_audit": (monitoring.tombstone_audit, monitoring.TOMBSTONE_AUDIT_SQL),
     "field_churn": (state.field_churn, state.FIELD_CHURN_SQL),
     "id_lifecycle": (state.id_lifecycle, state.ID_LIFECYCLE_SQL),
+    "search_result_changes": (history.search_result_changes, history.SEARCH_RESULT_CHANGES_SQL),
+    "row_schema_history": (history.row_schema_history, history.ROW_SCHEMA_HISTORY_SQL),
+    "index_compaction": (history.index_compaction, history.INDEX_COMPACTION_SQL),
+    "sync_lag_report": (history.sync_lag_report, history.SYNC_LAG_REPORT_SQL),
 }
 
 
@@ -82,6 +86,7 @@ ODD = [
     "capture_changes", "apply_diff_to_export", "export_roundtrip_sync", "percolate_changes",
     "run_saved_queries", "key_history", "tombstone_audit", "click_count_per_minute", "apply_truncates",
     "index_drift_report", "decode_envelope", "document_id", "late_hits_per_minute", "field_churn", "id_lifecycle",
+    "search_result_changes", "row_schema_history", "index_compaction", "sync_lag_report",
 ]
 
 
