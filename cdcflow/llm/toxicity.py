@@ -34,12 +34,37 @@ def _term_lists(texts: list) -> list[pa.Array]:
     return [pa.array([list(hashed_terms(t)) for t in texts], pa.list_(pa.int64()))]
 
 
-def train(terms: list[Collection[int]], labels: np.ndarray, max_terms: int = 1500, factors: int = 4, steps: int = 300) -> dict:
+def _telling_pairs(row: np.ndarray, at: np.ndarray, total: np.ndarray, toxic: np.ndarray, labels: np.ndarray, most: int) -> np.ndarray:
+    """Per term, how far its pairs with other terms depart from what both terms say on their own (chi-square).
+
+    Looks at all pairs of the ``most`` most frequent terms.
+    """
+    often = np.sort(np.argsort(-total, kind="stable")[:most])
+    place = np.full(len(total), -1)
+    place[often] = np.arange(len(often))
+    x = np.zeros((len(labels), len(often)), np.float32)
+    used = place[at] >= 0
+    x[row[used], place[at][used]] = 1
+    both, both_toxic = x.T @ x, x.T @ (x * labels[:, None].astype(np.float32))
+    rate = toxic[often] / total[often]
+    alone = np.clip(rate[:, None] + rate[None, :] - labels.mean(), 0.05, 0.95)
+    chi = (both_toxic - both * alone) ** 2 / np.maximum(both * alone * (1 - alone), 1)
+    np.fill_diagonal(chi, 0)
+    out = np.zeros(len(total))
+    out[often] = chi.max(axis=1, initial=0)
+    return out
+
+
+def train(
+    terms: list[Collection[int]], labels: np.ndarray, max_terms: int = 1500, factors: int = 4, steps: int = 300, pair_terms: int = 2000, max_paired: int = 500
+) -> dict:
     """Fit the machine by full-batch gradient descent (Adam) on the logistic loss.
 
-    Only the ``max_terms`` terms whose presence differs most between the
-    labels (by chi-square) get weights; the others say nothing about a text.
-    Without rows of both labels, the model is their constant rate.
+    Weights go to the ``max_terms`` terms whose presence differs most between
+    the labels, and to up to ``max_paired`` terms that differ only together
+    with another one (both by chi-square); such pairs are looked for among the
+    ``pair_terms`` most frequent terms. Without rows of both labels, the model
+    is their constant rate.
     """
     rate = float(labels.mean()) if len(labels) else 0.0
     if rate in (0.0, 1.0):
@@ -54,6 +79,10 @@ def train(terms: list[Collection[int]], labels: np.ndarray, max_terms: int = 150
     chi[total < 3] = 0
     kept = np.sort(np.argsort(-chi, kind="stable")[:max_terms])
     kept = kept[chi[kept] > 6]
+    paired = _telling_pairs(row, at, total, toxic, labels, pair_terms)
+    paired[kept] = 0
+    more = np.argsort(-paired, kind="stable")[:max_paired]
+    kept = np.sort(np.concatenate([kept, more[paired[more] > 40]]))
     place = np.full(len(known), -1)
     place[kept] = np.arange(len(kept))
     x = np.zeros((len(terms), len(kept)), np.float32)
@@ -105,7 +134,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
     marks = labels.where(F.col("toxic").isin(0, 1)).groupBy(F.col(key).alias("_key")).agg(F.max("toxic").cast("int").alias("_toxic"))
     n = {r[0]: r[1] for r in marks.groupBy("_toxic").count().collect()}
     share = F.when(F.col("_toxic") == 1, min(1.0, rows_per_label / n.get(1, 1))).otherwise(min(1.0, rows_per_label / n.get(0, 1)))
-    chosen = marks.where(F.pmod(F.xxhash64(F.col("_key").cast("string")), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = marks.where(F.pmod(F.xxhash64(F.col("_key").cast("string")), F.lit(1 << 40)) < share * (1 << 40))
     marked = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_key").drop("_key")
     got = add_columns(marked, "_text", "terms array<bigint>", lambda: _term_lists).select("_toxic", "terms").toPandas()
     return train(list(got["terms"]), got["_toxic"].to_numpy(dtype=np.float64))

@@ -119,6 +119,17 @@ def test_factorization_machine_learns_a_pair_of_terms():
     assert score("aaaa bbbb") > 0.5 > max(score("aaaa"), score("bbbb"), score("filler"))
 
 
+def test_terms_that_tell_nothing_alone_are_learned_as_a_pair():
+    """Texts are marked if exactly one of two words occurs, among many other words; half of them are held out."""
+    rng = np.random.default_rng(1)
+    a, b = rng.integers(0, 2, 3000), rng.integers(0, 2, 3000)
+    others = [f"w{i}" for i in range(300)]
+    texts = [" ".join([*rng.choice(others, 20), *["aaaa"] * x, *["bbbb"] * y]) for x, y in zip(a, b)]
+    model = toxicity.train([toxicity.hashed_terms(t) for t in texts[:1500]], (a ^ b)[:1500].astype(float))
+    scores = toxicity._scorer(model)(texts[1500:])[0].to_numpy()
+    assert ((scores >= 0.5) == (a ^ b)[1500:]).mean() > 0.95
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
