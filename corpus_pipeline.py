@@ -1,31 +1,43 @@
 """Prepare a document corpus for training: filter, deduplicate, mask and pack.
 
 Each stage takes the documents that its predecessor kept and returns those it
-keeps, with the same columns; the last one returns where each is packed.
+keeps, with the same columns; the last one returns token ids and the place of
+each piece: a bin's pieces in order of offset are one training sequence.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcflow.llm import language_id, near_texts, packing, personal_data, toxicity
+from cdcflow.llm import byte_pair, language_id, near_texts, packing, personal_data, toxicity
 from cdcflow.plans.catalog import load
 from cdcflow.session import run_dir
 
 
+def _beside(docs: DataFrame) -> DataFrame:
+    """The text, and the row's other columns beside it in a struct, so that no new column can replace one of them."""
+    return docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+
+
+def _unpacked(docs: DataFrame, like: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``like`` again, some of them changed."""
+    return docs.select(*[changed.get(c, F.col("text") if c == "text" else F.col("row").getField(c)).alias(c) for c in like.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the model trained from ``labels`` scores as toxic (0.5 or more)."""
     model = toxicity.fit_toxicity(docs, load(spark, sf_dir, "labels"))
-    scored = toxicity.score_toxicity(docs.withColumn("_text", F.col("text")), model, "_text")
-    return scored.where("toxicity < 0.5").select(*docs.columns)
+    scored = toxicity.score_toxicity(_beside(docs), model, "text")
+    scored = scored.where("toxicity < 0.5")
+    return _unpacked(scored, docs)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and those without a letter. The others get the predicted one."""
     model = language_id.fit_languages(docs)
-    found = language_id.predict_languages(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    found = language_id.predict_languages(_beside(docs), model).where(F.col("lang_pred") != language_id.UNKNOWN)
+    return _unpacked(found, docs, lang=F.col("lang_pred"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +52,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in a bin of 16,384 characters."""
-    return packing.pack_texts(docs)
+    """Place the tokens of every document in bins of 16,384; each row holds the ids of one piece."""
+    return packing.pack_sequences(docs, byte_pair.read_vocabulary(byte_pair.default_tokenizer()))
 
 
 STAGES = [

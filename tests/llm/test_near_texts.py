@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from cdcflow.llm import near_texts, secrets
+from cdcflow.llm import byte_pair, near_texts, packing, secrets
 
 from .test_text_models import ODD_TEXTS
 
@@ -69,7 +69,7 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
     import corpus_pipeline
 
     folder = f"{data_root}/sf0.01"
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", "doc_id toxicity", "'mine' lang_pred")
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, folder)
         assert kept.columns == docs.columns, name
@@ -78,5 +78,11 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
         before, docs = docs.count(), spark.read.parquet(path)
         assert 0.8 * before < docs.count() <= before, name
     assert docs.where("text rlike '[a-z]@[a-z0-9]+[.]'").count() == 0
-    packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    assert packed.select("doc_id").distinct().count() == docs.count()
+    assert docs.where("toxicity = doc_id and lang_pred = 'mine'").count() == docs.count()
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).toPandas()
+    encode = byte_pair.encoding(byte_pair.read_vocabulary(byte_pair.default_tokenizer())).encode
+    texts = {r["doc_id"]: r["text"] for r in docs.select("doc_id", "text").collect()}
+    found = {i: np.concatenate(list(g["ids"])).tolist() for i, g in packed.sort_values("piece").groupby("doc_id")}
+    assert found == {i: encode(t, allowed_special="all") for i, t in texts.items()}
+    for _, sequence in packed.sort_values(["offset", "length"]).groupby("bin"):  # the pieces of a bin follow each other without gaps
+        assert (sequence["offset"] == sequence["length"].cumsum() - sequence["length"]).all() and sequence["length"].sum() <= packing.CAPACITY

@@ -117,3 +117,15 @@ def test_near_copies_are_packed_into_different_bins(spark, tmp_path):
     assert len(bins) == len(texts)
     assert len({bins[i] for i in range(6)}) == 6
     assert bins[6] != bins[7]
+
+
+def test_sketches_tell_near_copies_from_other_texts():
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{i}" for i in rng.integers(0, 5000, 200)) for _ in range(300)]
+    near = [" ".join([*t.split()[:100], "other", *t.split()[101:]]) for t in texts]  # about 95 % of the shingles are the same
+    raw = [t.encode() for t in [*texts, *near, "A b", "a  B", "", "  "]]
+    sketch = packing._sketches(np.frombuffer(b"".join(raw), np.uint8), np.concatenate([[0], np.cumsum([len(r) for r in raw])]))
+    agree = lambda a, b: (a == b).any(axis=1)
+    assert agree(sketch[:300], sketch[300:600]).all()
+    assert not agree(sketch[:299], sketch[1:300]).any()
+    assert (sketch[600] == sketch[601]).all() and sketch[600].all() and not sketch[602:].any()
