@@ -75,6 +75,13 @@ def _suffixes(codes: np.ndarray, piece: np.ndarray, longest: int) -> np.ndarray:
     return out
 
 
+def _by_depth(part: np.ndarray, size: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """(suffix, depth) of all words: per part the first words of its suffixes, then the second ones, and so on."""
+    row, depth = np.nonzero(np.arange(longest) < size[:, None])
+    order = np.argsort(part[row] * np.int64(longest) + depth, kind="stable")
+    return row[order], depth[order]
+
+
 def _route(longest: int, buckets: int, limit: int, table: np.ndarray, counts: np.ndarray, complete: bool):
     """Send suffixes to the bucket of their leading words, equal ones of a slice together.
 
@@ -103,11 +110,11 @@ def _route(longest: int, buckets: int, limit: int, table: np.ndarray, counts: np
             _, first, n = np.unique(marks[:, -1], return_index=True, return_counts=True)
             size, leading = size[first], leading[first]
             target = (marks[first, np.minimum(np.maximum(leading + 1, 2), size) - 1] % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(target, kind="stable")
+            order = np.lexsort((found[first, 1], found[first, 0], target))  # equal words next to each other compress well
             first, n, target, size, leading = (c[order] for c in (first, n, target, size, leading))
             edge = np.append(np.flatnonzero(np.concatenate([[True], target[1:] != target[:-1]])), len(first)).astype(np.int32)
-            flat = found[first][found[first] != NO_WORD]
-            lists = [pa.ListArray.from_arrays(edge, pa.array(c.astype(np.int32))) for c in (n, size, leading)]
+            lists = [pa.ListArray.from_arrays(edge, pa.array(c.astype(t))) for c, t in ((n, np.int32), (size, np.int8), (leading, np.int8))]
+            flat = found[first][_by_depth(target, size, longest)].astype(np.int32 if complete else np.int64)
             lists.append(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(size)])[edge].astype(np.int32), pa.array(flat)))
             yield pa.RecordBatch.from_arrays([pa.array(target[edge[:-1]]), *lists], ["bucket", "n", "size", "leading", "words"])
 
@@ -159,7 +166,8 @@ def _sort_bucket(longest: int, least: int, table: np.ndarray):
     def run(bucket: pa.Table) -> pa.Table:
         n, size, leading, words = (bucket.column(c).combine_chunks().flatten().to_numpy() for c in ("n", "size", "leading", "words"))
         suffixes = np.full((len(n), longest), NO_WORD, np.int64)
-        suffixes[np.arange(longest) < size[:, None]] = words
+        slices = np.repeat(np.arange(len(bucket)), bucket.column("n").combine_chunks().value_lengths().to_numpy())
+        suffixes[_by_depth(slices, size, longest)] = words
         phrases, counts = [], []
         for pointer, length, total in equal_parts(suffixes, n.astype(np.int64), leading, least):
             codes = suffixes[pointer, :length]
@@ -193,7 +201,7 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", longe
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_SUFFIXES))
     limit = max(least, size // buckets)
 
-    routed = rows.mapInArrow(_route(longest, buckets, limit, table, often, number <= TABLE_WORDS), "bucket int, n array<int>, size array<int>, leading array<int>, words array<bigint>")
+    routed = rows.mapInArrow(_route(longest, buckets, limit, table, often, number <= TABLE_WORDS), f"bucket int, n array<int>, size array<tinyint>, leading array<tinyint>, words array<{'int' if number <= TABLE_WORDS else 'bigint'}>")
     found = routed.groupBy("bucket").applyInArrow(_sort_bucket(longest, least, table), "keys array<bigint>, n long")
     found = durable(found.groupBy("keys").agg(F.sum("n").alias("f")).where(F.col("f") >= least))
     spelled = found.select("keys", "f", F.posexplode("keys").alias("at", "key")).join(frequent.select("lang", "key", "word"), "key")

@@ -161,7 +161,8 @@ def pack_texts(docs: DataFrame, vocabulary: tuple[dict[bytes, int], dict[str, in
     Texts whose sketches of word shingles agree in a band count as near
     duplicates and go to different bins.
     """
-    return pack(token_profiles(docs, vocabulary, key, text, source, False), "key", "n", "source", "sketch").withColumnRenamed("key", key)
+    rows = durable(token_profiles(docs, vocabulary, key, text, source, False))
+    return pack(rows, "key", "n", "source", "sketch").withColumnRenamed("key", key)
 
 
 def pack_sequences(docs: DataFrame, vocabulary: tuple[dict[bytes, int], dict[str, int]], key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
