@@ -1,6 +1,6 @@
 """Run a job from the command line and write its result as Parquet.
 
-    spark-submit --py-files cdcflow.zip -m cdcflow cdc_sync_batch /data/shop /out/index
+    spark-submit --py-files cdcflow.zip cdcflow/cli.py cdc_sync_batch /data/shop /out/index
 
 or ``python -m cdcflow JOB FOLDER OUTPUT``. The session comes from
 ``spark-submit`` (or a local default); the output folder must not exist.
@@ -13,10 +13,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cdcflow.plans import capture, changes, monitoring, search, state, sync, windows
+from cdcflow.plans import capture, changes, history, monitoring, search, state, sync, windows
 from cdcflow.streaming import jobs as streams
+from cdcflow.streaming import table_sync
 
-JOB_MODULES = (sync, state, changes, search, windows, capture, monitoring, streams)
+JOB_MODULES = (sync, state, changes, search, windows, capture, monitoring, history, streams, table_sync)
 
 
 def find_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
