@@ -82,6 +82,15 @@ def _by_depth(part: np.ndarray, size: np.ndarray, longest: int) -> tuple[np.ndar
     return row[order], depth[order]
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """All lowest bytes, then all second ones, and so on: small numbers leave long runs of zeros, which compress well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _from_planes(raw: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def _route(longest: int, buckets: int, limit: int, table: np.ndarray, counts: np.ndarray, complete: bool):
     """Send suffixes to the bucket of their leading words, equal ones of a slice together.
 
@@ -90,12 +99,14 @@ def _route(longest: int, buckets: int, limit: int, table: np.ndarray, counts: np
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rank = np.argsort(table)
+        ordered = table[rank]
         for rows, data, edges in text_slices(batches, 1, SLICE_BYTES):
             words = find_words(data, edges, SEPARATORS, lower=True)
             _, code, hashes = _languages(rows)
             keys = _keys(words, code[words.row], hashes)
-            at = np.searchsorted(table[:-1], keys)
-            codes = np.where(table[at] == keys, at, NO_WORD if complete else NO_WORD - 1 - keys)
+            at = np.searchsorted(ordered[:-1], keys)
+            codes = np.where(ordered[at] == keys, rank[at], NO_WORD if complete else NO_WORD - 1 - keys)
             ends = np.concatenate([[0], np.cumsum(np.isin(data, list(BREAKS)))])
             piece = ends[words.start] + words.row  # both only grow, so the sum tells pieces apart
             found = _suffixes(codes, piece, longest)
@@ -115,7 +126,8 @@ def _route(longest: int, buckets: int, limit: int, table: np.ndarray, counts: np
             edge = np.append(np.flatnonzero(np.concatenate([[True], target[1:] != target[:-1]])), len(first)).astype(np.int32)
             lists = [pa.ListArray.from_arrays(edge, pa.array(c.astype(t))) for c, t in ((n, np.int32), (size, np.int8), (leading, np.int8))]
             flat = found[first][_by_depth(target, size, longest)].astype(np.int32 if complete else np.int64)
-            lists.append(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(size)])[edge].astype(np.int32), pa.array(flat)))
+            ends = np.concatenate([[0], np.cumsum(size)])[edge]
+            lists.append(pa.array([_planes(flat[lo:hi]) for lo, hi in zip(ends[:-1], ends[1:])], pa.binary()))
             yield pa.RecordBatch.from_arrays([pa.array(target[edge[:-1]]), *lists], ["bucket", "n", "size", "leading", "words"])
 
     return run
@@ -162,9 +174,10 @@ def equal_parts(suffixes: np.ndarray, weight: np.ndarray, leading: np.ndarray, l
         depth = depth[stay]
 
 
-def _sort_bucket(longest: int, least: int, table: np.ndarray):
+def _sort_bucket(longest: int, least: int, table: np.ndarray, complete: bool):
     def run(bucket: pa.Table) -> pa.Table:
-        n, size, leading, words = (bucket.column(c).combine_chunks().flatten().to_numpy() for c in ("n", "size", "leading", "words"))
+        n, size, leading = (bucket.column(c).combine_chunks().flatten().to_numpy() for c in ("n", "size", "leading"))
+        words = np.concatenate([_from_planes(raw, np.int32 if complete else np.int64) for raw in bucket.column("words").to_pylist()])
         suffixes = np.full((len(n), longest), NO_WORD, np.int64)
         slices = np.repeat(np.arange(len(bucket)), bucket.column("n").combine_chunks().value_lengths().to_numpy())
         suffixes[_by_depth(slices, size, longest)] = words
@@ -195,14 +208,14 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", longe
     # The most frequent words travel as small numbers. Only if there are more than fit the table do others travel as hashes.
     known = frequent.select("key", "n")
     known = (known if number <= TABLE_WORDS else known.orderBy(F.desc("n"), "key").limit(TABLE_WORDS)).toArrow()
-    order = np.argsort(known.column("key").to_numpy())
+    order = np.argsort(-known.column("n").to_numpy(), kind="stable")
     table = np.append(known.column("key").to_numpy()[order], 2**63 - 1)  # ends with a key that no word has
     often = np.append(known.column("n").to_numpy()[order], 0)
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_SUFFIXES))
     limit = max(least, size // buckets)
 
-    routed = rows.mapInArrow(_route(longest, buckets, limit, table, often, number <= TABLE_WORDS), f"bucket int, n array<int>, size array<tinyint>, leading array<tinyint>, words array<{'int' if number <= TABLE_WORDS else 'bigint'}>")
-    found = routed.groupBy("bucket").applyInArrow(_sort_bucket(longest, least, table), "keys array<bigint>, n long")
+    routed = rows.mapInArrow(_route(longest, buckets, limit, table, often, number <= TABLE_WORDS), "bucket int, n array<int>, size array<tinyint>, leading array<tinyint>, words binary")
+    found = routed.groupBy("bucket").applyInArrow(_sort_bucket(longest, least, table, number <= TABLE_WORDS), "keys array<bigint>, n long")
     found = durable(found.groupBy("keys").agg(F.sum("n").alias("f")).where(F.col("f") >= least))
     spelled = found.select("keys", "f", F.posexplode("keys").alias("at", "key")).join(frequent.select("lang", "key", "word"), "key")
     spelled = spelled.groupBy("keys", "f").agg(F.first("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("at", "word"))).alias("w"))
