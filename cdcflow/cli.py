@@ -13,11 +13,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cdcflow.plans import capture, changes, history, monitoring, search, state, sync, windows
+from cdcflow.plans import capture, changes, history, monitoring, redrive, search, state, sync, windows
+from cdcflow.streaming import category_totals, shared_index, table_sync, term_table
 from cdcflow.streaming import jobs as streams
-from cdcflow.streaming import table_sync
 
-JOB_MODULES = (sync, state, changes, search, windows, capture, monitoring, history, streams, table_sync)
+JOB_MODULES = (
+    sync, state, changes, search, windows, capture, monitoring, history, redrive, streams, table_sync, term_table, category_totals, shared_index
+)
 
 
 def find_job(name: str) -> Callable[[SparkSession, str], DataFrame]:

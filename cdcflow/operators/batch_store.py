@@ -31,12 +31,19 @@ def writer_of(batch: DataFrame) -> str:
 
 @dataclass(frozen=True)
 class BatchStore:
-    """``columns`` (DDL) are those of stored rows; ``fold`` gets them with the column ``batch`` and returns one row per key."""
+    """``columns`` (DDL) are those of stored rows; ``fold`` gets them with the column ``batch`` and returns one row per key.
+
+    Files are sorted by ``sort_by``, so that a filter on these columns reads only the row groups that can match.
+    """
 
     spark: SparkSession
     path: str
     columns: str
     fold: Callable[[DataFrame], DataFrame]
+    sort_by: tuple[str, ...] = ()
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.sort_by).sortWithinPartitions(*self.sort_by) if self.sort_by else rows
 
     def _read(self, folder: str, columns: str, kind: str = "parquet") -> DataFrame:
         try:
@@ -51,7 +58,7 @@ class BatchStore:
 
     def _point(self, number: int, rows: DataFrame, covered: dict[str, int]) -> None:
         folder = f"compacted/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        self._sorted(rows).write.parquet(f"{self.path}/{folder}")
         pointer = self.spark.createDataFrame([(number, folder, covered)], POINTER).coalesce(1)
         pointer.write.mode("errorifexists").json(f"{self.path}/pointers/at={number}")
 
@@ -71,9 +78,14 @@ class BatchStore:
         if self._pointer() is None:
             self._point(0, rows, {})
 
+    def replace_with(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. Readers see either the old rows or the new ones."""
+        pointer = self._pointer()
+        self._point(pointer["number"] + 1 if pointer else 0, rows, {})
+
     def write(self, rows: DataFrame, writer: str, batch_id: int) -> None:
         """Store one batch. Writing it again replaces it."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/batches/writer={writer}/batch={int(batch_id)}")
+        self._sorted(rows).write.mode("overwrite").parquet(f"{self.path}/batches/writer={writer}/batch={int(batch_id)}")
 
     def table(self) -> DataFrame:
         """One row per key."""

@@ -74,11 +74,13 @@ def run_upsert_stream(
     prepare(spark)
     base = index.select("id", F.lit(None).cast("long").alias("seq"), F.lit(False).alias("gone"), F.lit(False).alias("had_delete"), *SENT, "category")
     upsert_store(spark, f"{out}/index").start_with(base)
-    _run(read_changes_stream(spark, source_folder, [PRODUCTS.topic], None, max_files_per_trigger), lambda df, n: upsert_micro_batch(df, n, out), checkpoint or f"{out}/_checkpoint")
+    run_available(read_changes_stream(spark, source_folder, [PRODUCTS.topic], None, max_files_per_trigger), lambda df, n: upsert_micro_batch(df, n, out), checkpoint or f"{out}/_checkpoint")
 
 
-def _run(source: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    source.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+def run_available(source: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand everything that ``source`` holds now to ``sink``, batch by batch; ``checkpoint`` keeps the progress."""
+    stream = source.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    stream.trigger(availableNow=True).start().awaitTermination()
 
 
 def upserted_index(spark: SparkSession, out: str) -> DataFrame:
@@ -157,7 +159,7 @@ def run_table_sync(
     """Sync every available change of the user's tables into the index under ``out``, then stop."""
     prepare(spark)
     source = read_changes_stream(spark, source_folder, [t.topic for t in settings.tables], None, max_files_per_trigger)
-    _run(source, lambda df, n: sync_tables_micro_batch(df, n, out, settings), checkpoint or f"{out}/_checkpoint")
+    run_available(source, lambda df, n: sync_tables_micro_batch(df, n, out, settings), checkpoint or f"{out}/_checkpoint")
 
 
 def synced_tables(spark: SparkSession, out: str, settings: SyncSettings) -> DataFrame:

@@ -32,7 +32,8 @@ def _norm(v):
             return "NaN"
         if v == 0:
             return 0.0
-        return float(f"{v:.10g}")
+        # Two sums that differ in their last bits may stand on both sides of a rounding limit.
+        return float(f"{float(f'{v:.14g}'):.10g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)

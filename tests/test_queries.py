@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from cdcflow.plans import capture, changes, history, monitoring, search, state, sync, windows
+from cdcflow.plans import capture, changes, history, monitoring, redrive, search, state, sync, windows
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = {
@@ -72,6 +72,8 @@ CASES = {
     "row_schema_history": (history.row_schema_history, history.ROW_SCHEMA_HISTORY_SQL),
     "index_compaction": (history.index_compaction, history.INDEX_COMPACTION_SQL),
     "sync_lag_report": (history.sync_lag_report, history.SYNC_LAG_REPORT_SQL),
+    "exports_history": (history.exports_history, history.EXPORTS_HISTORY_SQL),
+    "redrive_rejects": (redrive.redrive_rejects, redrive.REDRIVE_REJECTS_SQL),
 }
 
 
@@ -87,6 +89,7 @@ ODD = [
     "run_saved_queries", "key_history", "tombstone_audit", "click_count_per_minute", "apply_truncates",
     "index_drift_report", "decode_envelope", "document_id", "late_hits_per_minute", "field_churn", "id_lifecycle",
     "search_result_changes", "row_schema_history", "index_compaction", "sync_lag_report",
+    "exports_history", "redrive_rejects",
 ]
 
 
