@@ -1,6 +1,7 @@
 """Language, toxicity and personal-data operators on small tables."""
 
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -89,14 +90,31 @@ def test_viterbi_equals_trying_every_label_sequence():
 
     model = personal_data.train_crf()
     text = "ring (808) 555-0191 or 10.0.0.1"
-    chains = [personal_data._features([text[a:b] for a, b in run], w, v) for run, w, v in personal_data._segments(text)]
-    for chain, tags in zip(chains, personal_data.viterbi(model, chains)):
-        emit = [model["emit"][[model["index"][f] for f in w if f in model["index"]]].sum(0) for w in chain]
+    chains = [[text[a:b] for a, b in zip(run[::2], run[1::2])] for run, _, _ in personal_data._segments(text)]
+    chains = [[personal_data._features(c) for c in personal_data._contexts(words, "call", "now")] for words in chains]
+    scores = np.array([model["emit"][[model["index"][f] for f in w if f in model["index"]]].sum(0) for chain in chains for w in chain])
+    starts = np.cumsum([0, *map(len, chains)])
+    rows = [np.arange(a, b) for a, b in zip(starts, starts[1:])]
+    assert len(rows) == 2
+    for chain, tags in zip(rows, personal_data.viterbi(model, rows, scores)):
+        emit = scores[chain]
         score = lambda t: sum(e[k] for e, k in zip(emit, t)) + sum(model["move"][a, b] for a, b in zip(t, t[1:])) - 1e4 * (t[0] > 0 and t[0] % 2 == 0)
         best = max(product(range(9), repeat=len(chain)), key=score)
         assert score(best) == pytest.approx(score(tuple(tags)))
 
 
+def test_a_text_full_of_numbers_takes_little_memory():
+    """One run of 40,000 made-up numbers; what the spans themselves take is allowed for."""
+    model, text = personal_data.train_crf(), " ".join(str(n * 7919 % 9973) for n in range(40_000))
+    tracemalloc.start()
+    try:
+        spans = personal_data.find_spans(model, [text])[0]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 150 * 40_000 + 600 * len(spans)
+
+
 def test_personal_data_of_odd_rows(spark):
     rows = personal_data.find_personal_data(odd_docs(spark)).collect()
     assert len(rows) == 2 * len(ODD_TEXTS)
