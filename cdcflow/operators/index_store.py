@@ -79,6 +79,13 @@ def compact_index(spark: SparkSession, index_path: str, out_path: str) -> None:
     write_batch(stored, out_path, BASE_BATCH, mode="errorifexists")
 
 
+def earlier_rows(spark: SparkSession, columns: str, seqs: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """The ``columns`` (DDL) of rows that batches before ``batch_id`` wrote, within the range of ``seqs``."""
+    low, high = seqs.agg(F.min("seq"), F.max("seq")).first()
+    stored = spark.read.schema(f"{columns}, batch bigint").parquet(path)
+    return stored.where(F.col("seq").between(low, high) & (F.col("batch") < batch_id)).drop("batch")
+
+
 def write_once(rows: DataFrame, seqs: DataFrame, path: str, batch_id: int, keys: Sequence[str]) -> None:
     """Write a batch's rows to ``<path>/batch=<id>``, except those whose ``keys`` an earlier batch wrote.
 
@@ -87,10 +94,8 @@ def write_once(rows: DataFrame, seqs: DataFrame, path: str, batch_id: int, keys:
     that this batch saw, are read. Writing a batch again replaces its own rows.
     """
     if batch_id > 0:
-        low, high = seqs.agg(F.min("seq"), F.max("seq")).first()
-        stored = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-        earlier = rows.sparkSession.read.schema(f"{stored}, batch bigint").parquet(path)
-        earlier = earlier.where(F.col("seq").between(low, high) & (F.col("batch") < batch_id))
+        columns = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+        earlier = earlier_rows(rows.sparkSession, columns, seqs, path, batch_id)
         rows = rows.join(earlier.select(*keys), list(keys), "left_anti")
     write_batch(rows, path, batch_id)
 

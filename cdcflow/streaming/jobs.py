@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cdcflow.functions.operations import ROW_OPS
-from cdcflow.operators.envelope import decode_changes, distinct_changes, rejected_records, valid_changes
-from cdcflow.operators.index_store import audit_rows, current_index, stored_rows, write_batch, write_once
-from cdcflow.operators.joins import has_at_most
-from cdcflow.operators.search import clause_terms, document_terms, has_wide_queries, matching_queries
+from cdcflow.operators.envelope import decode_changes, rejected_records, valid_changes
+from cdcflow.operators.index_store import audit_rows, current_index, earlier_rows, stored_rows, write_batch, write_once
+from cdcflow.operators.joins import broadcast_if_small
+from cdcflow.operators.search import matches_others, near_queries, one_per_key, small_entries
 from cdcflow.operators.state import fold_changes
 from cdcflow.plans.catalog import PRODUCTS, PRODUCTS_TOPIC, load, stream_path
 from cdcflow.plans.sync import PRODUCT_COLUMNS
@@ -25,6 +25,7 @@ from cdcflow.session import prepare, run_dir
 from cdcflow.sources.records import read_changes_stream, read_kafka
 
 HIT_SCHEMA = "element bigint, ts timestamp, received_at timestamp"
+ALERTS = "seq bigint, id string, query_id bigint"
 
 
 def sync_micro_batch(batch: DataFrame, batch_id: int, out: str) -> None:
@@ -148,21 +149,31 @@ def windowed_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/counts")
 
 
-def percolate_micro_batch(
-    batch: DataFrame, batch_id: int, saved: DataFrame, clauses: DataFrame, out: str, wide: bool = True
-) -> None:
+def percolate_micro_batch(batch: DataFrame, batch_id: int, entries: DataFrame, out: str) -> None:
     """Write this batch's alerts: (seq, id, query_id) for each valid non-delete
-    product change and each saved query all of whose clauses match it. A
-    replayed change writes no second alert."""
+    product change and each saved query (``query_entries``) all of whose clauses
+    match it. A replayed change writes no second alert."""
     decoded = decode_changes(batch.where(F.col("value").isNotNull()), PRODUCTS)
-    changes = distinct_changes(valid_changes(decoded, ("r", "c", "u")), ["id", "description", "category"])
-    doc = changes.select(F.col("lsn").alias("seq"), "id", "description", "category").persist()
+    changes = valid_changes(decoded, ("r", "c", "u")).select(F.col("lsn").alias("seq"), "id", "description", "category")
+    docs = one_per_key(changes, ["seq", "id"]).persist()
     try:
-        hits = document_terms(doc, ["seq", "id"]).join(saved, ["field", "term"])
-        alerts = matching_queries(hits, clauses, ["seq", "id"], wide)
-        write_once(alerts, doc, f"{out}/alerts", batch_id, ["seq", "id", "query_id"])
+        alerts = lambda found: near_queries(found, entries).where(matches_others("terms")).select("seq", "id", "query_id")
+        if batch_id == 0:
+            write_batch(alerts(docs), f"{out}/alerts", batch_id)
+            return
+        # Only changes that have alerts already are compared alert by alert.
+        earlier = earlier_rows(docs.sparkSession, ALERTS, docs, f"{out}/alerts", batch_id)
+        known = earlier.select("seq", "id").distinct().join(docs.select("seq", "id"), ["seq", "id"], "left_semi").persist()
+        try:
+            known_alerts = broadcast_if_small(known)
+            fresh = alerts(docs.join(known_alerts, ["seq", "id"], "left_anti"))
+            again = alerts(docs.join(known_alerts, ["seq", "id"], "left_semi"))
+            stored = earlier.join(known_alerts, ["seq", "id"], "left_semi")
+            write_batch(fresh.unionByName(again.join(stored, ["seq", "id", "query_id"], "left_anti")), f"{out}/alerts", batch_id)
+        finally:
+            known.unpersist()
     finally:
-        doc.unpersist()
+        docs.unpersist()
 
 
 def run_percolate_stream(
@@ -175,15 +186,10 @@ def run_percolate_stream(
 ) -> None:
     """Match saved searches against product changes as they stream in."""
     prepare(spark)
-    usable, clause_count = clause_terms(saved_queries)
-    if has_at_most(saved_queries):
-        usable, clause_count = F.broadcast(usable), F.broadcast(clause_count)
-    wide = has_wide_queries(clause_count)
+    entries = small_entries(saved_queries)
     source = read_changes_stream(spark, source_folder, [PRODUCTS_TOPIC], glob, max_files_per_trigger)
     query = (
-        source.writeStream.foreachBatch(
-            lambda df, batch_id: percolate_micro_batch(df, batch_id, usable, clause_count, out, wide)
-        )
+        source.writeStream.foreachBatch(lambda df, batch_id: percolate_micro_batch(df, batch_id, entries, out))
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
         .start()

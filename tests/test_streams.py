@@ -7,10 +7,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from cdcflow.operators.index_store import STORED_SCHEMA, compact_index, current_index, sync_lag, write_batch, write_once
+from cdcflow.operators.search import small_entries
 from cdcflow.plans.catalog import table_path
 from cdcflow.plans.search import PERCOLATE_CHANGES_SQL
 from cdcflow.plans.sync import CDC_SYNC_BATCH_SQL
-from cdcflow.streaming.jobs import read_alerts, run_percolate_stream, run_sync_stream, run_windowed_counts
+from cdcflow.streaming.jobs import percolate_micro_batch, read_alerts, run_percolate_stream, run_sync_stream, run_windowed_counts
 from tests.compare import assert_same_rows
 
 
@@ -73,6 +74,22 @@ def test_percolation_alerts_have_no_copies(spark, sf001):
     assert_same_rows(read_alerts(spark, out), PERCOLATE_CHANGES_SQL, sf001)
 
 
+def test_a_changed_replay_adds_only_its_new_alerts(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    saved = spark.createDataFrame([(1, 1, "description", "red"), (2, 1, "description", "blue")], "query_id bigint, clause_id int, field string, term string")
+
+    def alert(batch_id, changes):
+        # Made up for the test: one log position that first carries one text, then another.
+        row = '{"payload":{"op":"c","source":{"table":"products","lsn":%d},"after":{"id":"%s","description":"%s"}}}'
+        rows = [("k", row % c, "shopsrv.public.products", 0, i, None) for i, c in enumerate(changes)]
+        batch = spark.createDataFrame(rows, "key string, value string, topic string, partition int, offset bigint, timestamp timestamp")
+        percolate_micro_batch(batch, batch_id, small_entries(saved), out)
+
+    alert(0, [(5, "a", "red"), (6, "b", "blue")])
+    alert(1, [(5, "a", "red blue"), (6, "b", "blue"), (7, "c", "red")])
+    assert sorted(tuple(r) for r in read_alerts(spark, out).collect()) == [(5, "a", 1), (5, "a", 2), (6, "b", 2), (7, "c", 1)]
+
+
 def test_late_rows_are_dropped_after_the_watermark(spark):
     src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for i, secs in enumerate([[10, 20, 70], [130], [30, 140], [200]]):
