@@ -1,6 +1,7 @@
 import re
 
 from cdcflow.operators.search import must, percolate, search, terms
+from cdcflow.plans.history import search_result_changes
 from cdcflow.plans.search import index_term_stats, percolate_changes
 
 DOCS = "id string, description string, category string"
@@ -50,7 +51,7 @@ def test_percolate_queries_with_many_clauses(spark):
 
 
 def test_matches_are_not_shuffled(spark, sf0001):
-    for job in (percolate_changes,):
+    for job in (percolate_changes, search_result_changes):
         plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
         keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
         assert keys and not [k for k in keys if "query_id" in k and re.search(r"\b(seq|id|doc)#", k)]
