@@ -133,12 +133,14 @@ def table_store(spark: SparkSession, path: str, settings: SyncSettings) -> Batch
 
 def sync_tables_micro_batch(batch: DataFrame, batch_id: int, out: str, settings: SyncSettings) -> None:
     """Store one micro-batch of changes to the user's tables, and its rejected records."""
-    writer, parts = writer_of(batch), []
+    writer, parts, held = writer_of(batch), [], []
     names = ["source_table", "id", "op", "lsn"]
-    records = batch.where(F.col("value").isNotNull()).persist()
+    records = batch.where(F.col("value").isNotNull())
     try:
         for spec, columns in settings.tables.items():
-            decoded = decode_changes(records.where(F.col("topic") == spec.topic), spec)
+            decoded = narrow_decoded(decode_changes(records.where(F.col("topic") == spec.topic), spec))
+            decoded = decoded.select(*dict.fromkeys(["topic", "partition", "offset", "raw_value", "reason", *names, *columns.values()])).persist()
+            held.append(decoded)
             place = f"{out}/rejects/topic={spec.topic}/writer={writer}/batch={batch_id}"
             rejected_records(decoded).drop("topic").write.mode("overwrite").parquet(place)
             parts.append(valid_changes(decoded, (*ROW_OPS, "t")).select(*names, *[F.col(f).alias(c) for c, f in columns.items()]))
@@ -150,7 +152,8 @@ def sync_tables_micro_batch(batch: DataFrame, batch_id: int, out: str, settings:
         store = table_store(batch.sparkSession, f"{out}/index", settings)
         store.write(store.fold(rows), writer, batch_id)
     finally:
-        records.unpersist()
+        for decoded in held:
+            decoded.unpersist()
 
 
 def run_table_sync(
