@@ -20,7 +20,7 @@ from cdcflow.operators.joins import broadcast_if_small
 from cdcflow.operators.search import matches_others, near_queries, one_per_key, small_entries
 from cdcflow.operators.state import fold_changes
 from cdcflow.plans.catalog import PRODUCTS, PRODUCTS_TOPIC, load, stream_path
-from cdcflow.plans.sync import PRODUCT_COLUMNS
+from cdcflow.plans.sync import PRODUCT_COLUMNS, narrow_decoded
 from cdcflow.session import prepare, run_dir
 from cdcflow.sources.records import read_changes_stream, read_kafka
 
@@ -35,10 +35,9 @@ def sync_micro_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     markers kept), each to ``batch=<id>``, and an audit row for every change
     that no earlier batch has one for.
     """
-    decoded = decode_changes(batch.where(F.col("value").isNotNull()), PRODUCTS).withColumnRenamed(
-        "timestamp", "timestamp_us"
-    )
-    decoded = decoded.persist()
+    decoded = decode_changes(batch.where(F.col("value").isNotNull()), PRODUCTS).withColumnRenamed("timestamp", "timestamp_us")
+    kept = ["topic", "partition", "offset", "raw_value", "reason", "op", "source_table", "lsn", "commit_ms", "id", *PRODUCT_COLUMNS]
+    decoded = narrow_decoded(decoded).select(*kept).persist()
     try:
         rejected_records(decoded).write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}")
         changes = valid_changes(decoded, (*ROW_OPS, "t"))

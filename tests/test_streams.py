@@ -6,11 +6,13 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from cdcflow.operators.envelope import rejected_records
 from cdcflow.operators.index_store import STORED_SCHEMA, compact_index, current_index, sync_lag, write_batch, write_once
 from cdcflow.operators.search import small_entries
 from cdcflow.plans.catalog import table_path
 from cdcflow.plans.search import PERCOLATE_CHANGES_SQL
 from cdcflow.plans.sync import CDC_SYNC_BATCH_SQL
+from cdcflow.streaming import jobs, table_sync
 from cdcflow.streaming.jobs import percolate_micro_batch, read_alerts, run_percolate_stream, run_sync_stream, run_windowed_counts
 from tests.compare import assert_same_rows
 
@@ -74,6 +76,19 @@ def test_percolation_alerts_have_no_copies(spark, sf001):
     assert_same_rows(read_alerts(spark, out), PERCOLATE_CHANGES_SQL, sf001)
 
 
+def test_streams_keep_raw_text_of_rejected_records_only(spark, sf0001, monkeypatch):
+    held = []
+    for module, job in ((jobs, jobs.cdc_sync_stream), (table_sync, table_sync.user_tables_sync_stream)):
+
+        def spy(decoded):
+            held.append((decoded.storageLevel.useMemory, decoded.where("reason is null and raw_value is not null").count(), decoded.count() > 0))
+            return rejected_records(decoded)
+
+        monkeypatch.setattr(module, "rejected_records", spy)
+        job(spark, sf0001)
+    assert held == [(True, 0, True)] * 3
+
+
 def test_a_changed_replay_adds_only_its_new_alerts(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     saved = spark.createDataFrame([(1, 1, "description", "red"), (2, 1, "description", "blue")], "query_id bigint, clause_id int, field string, term string")
@@ -106,8 +121,6 @@ def test_late_rows_are_dropped_after_the_watermark(spark):
 
 
 def test_stream_jobs_read_tables_of_one_or_many_files(spark, sf0001, scratch):
-    from cdcflow.streaming import jobs
-
     many = f"{scratch}/many-files"
     for name in ("change_records", "hit_events", "saved_queries"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{many}/{name}.parquet")
