@@ -1,6 +1,7 @@
 """Exact join of documents whose word n-grams overlap, with adaptive multi-match prefixes.
 
-The shingles of every document are put in one global order. If two sets are
+The shingles of every document are put in one global order, those that many
+documents share last. If two sets are
 similar enough, then for any m their first ``n - least overlap + m`` shingles
 share at least m. The more partners a document's prefix is estimated to have,
 the longer it gets, and correspondingly more of it must be shared before the
@@ -26,6 +27,8 @@ CHEAP_CANDIDATES = 16  # for each match that a prefix asks for
 MATCH_STEPS = (1, 2, 4, 8)
 MATCH_SHARE = 32  # the longest prefix asks for one match in so many shingles
 SAMPLED_DOCUMENTS = 20_000
+COMMON_SHINGLES = 100_000
+COMMON_IN_SAMPLE = 5
 PARTS_OF_FREQUENT = 64
 BITMAP_WORDS = 8
 
@@ -83,7 +86,30 @@ def _longest(n: int) -> int:
     return 1 + n // MATCH_SHARE
 
 
-def _profiles(width: int, percent: int):
+def _sampled(rows: DataFrame) -> DataFrame:
+    """About ``SAMPLED_DOCUMENTS`` rows, chosen by a hash of their id."""
+    share = min(1.0, SAMPLED_DOCUMENTS / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 40)) < int(share * (1 << 40)))
+
+
+def _set_hashes(width: int):
+    return lambda rows: [pa.array([shingles(t, width).view(np.int64) for t in rows], pa.list_(pa.int64()))]
+
+
+def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
+    """Sorted hashes of the shingles that most sampled texts share, at most ``COMMON_SHINGLES``.
+
+    They only decide which shingles come last in the global order. The join
+    is exact with any order; with this one a phrase that very many texts hold
+    does not bring all of them together.
+    """
+    hashes = add_columns(_sampled(texts), "text", "s array<bigint>", lambda: _set_hashes(width)).select(F.explode("s").alias("shingle"))
+    counts = hashes.groupBy("shingle").count().where(F.col("count") >= COMMON_IN_SAMPLE)
+    found = counts.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).select("shingle").toArrow()
+    return np.sort(found["shingle"].to_numpy().astype(np.int64).view(np.uint64))
+
+
+def _profiles(width: int, percent: int, common: np.ndarray):
     fields = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
 
     def run(texts: list) -> list[pa.Array]:
@@ -91,7 +117,8 @@ def _profiles(width: int, percent: int):
         for text in texts:
             s = shingles(text, width)
             parity = np.packbits((np.bincount((s >> np.uint64(55)).astype(np.int64), minlength=64 * BITMAP_WORDS) & 1).astype(np.uint8))
-            head = s[: len(s) - _least(len(s), percent) + _longest(len(s))] if len(s) else s
+            often = np.searchsorted(common, s, "right") > np.searchsorted(common, s)
+            head = np.concatenate([s[~often], s[often]])[: len(s) - _least(len(s), percent) + _longest(len(s))] if len(s) else s
             both = np.array([s.sum(dtype=np.uint64), np.bitwise_xor.reduce(_mixed(s + _STEP)) if len(s) else 0], np.uint64).view(np.int64)
             rows.append((len(s), both[0], both[1], head.view(np.int64), parity.view(np.int64)))
         return [pa.array(list(c), t) for c, t in zip(zip(*rows), fields)] if rows else [pa.array([], t) for t in fields]
@@ -113,9 +140,7 @@ def _frequent(reps: DataFrame) -> DataFrame:
 
     Their rows are split over many tasks. The sample decides about the balance only.
     """
-    share = min(1.0, SAMPLED_DOCUMENTS / max(1, reps.count()))
-    sample = reps.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 40)) < int(share * (1 << 40)))
-    counts = sample.select(F.explode("head").alias("shingle")).groupBy("shingle").count()
+    counts = _sampled(reps).select(F.explode("head").alias("shingle")).groupBy("shingle").count()
     return counts.where(F.col("count") > SAMPLED_DOCUMENTS // 1000).select("shingle", F.lit(True).alias("often"))
 
 
@@ -158,14 +183,16 @@ def near_duplicate_texts(docs: DataFrame, key: str = "doc_id", text: str = "text
     Two documents link if ``100 * shared >= percent * all`` distinct
     shingles. Documents with equal sets are joined as one. All links between
     different components are found: first each document is compared with the one
-    it shares most with among one random document per shingle, which settles most
-    of a large group; then only documents of different components are joined.
+    it shares most with among one random document per shingle, then among those
+    that share most with all others, which settles most of a large group; then
+    only documents of different components are joined.
     Texts without words link with nothing. Keys are expected to be unique
     whole numbers.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     fields = "n long, sum long, mix long, head array<bigint>, bits array<bigint>"
-    profiles = durable(add_columns(texts, "text", fields, lambda: _profiles(width, percent)).drop("text"))
+    common = texts.sparkSession.sparkContext.broadcast(common_shingles(texts, width))
+    profiles = durable(add_columns(texts, "text", fields, lambda: _profiles(width, percent, common.value)).drop("text"))
     classes = durable(profiles.where("n > 0").groupBy("n", "sum", "mix").agg(F.min("id").alias("rep")))
     copies = profiles.select("id", "n", "sum", "mix").join(classes, ["n", "sum", "mix"]).where("id <> rep").select("id")
     reps = profiles.where("n > 0").join(_if_small(copies), "id", "left_anti")
@@ -177,24 +204,24 @@ def near_duplicate_texts(docs: DataFrame, key: str = "doc_id", text: str = "text
     heads = heads.join(F.broadcast(_frequent(reps)), "shingle", "left").withColumn("part", F.when(F.col("often"), 1 + F.pmod("id", F.lit(PARTS_OF_FREQUENT))).otherwise(0)).drop("often")
     heads = heads.withColumn("df", F.count("*").over(Window.partitionBy("shingle", "part")))
     shared = durable(heads.where("df > 1 or part > 0").drop("part"))
-    partners = shared.groupBy("id").agg(F.count("*").alias("found"), *[F.sum(F.when(F.col("level") <= m, F.col("df") - 1).otherwise(0)).alias(f"cost_{m}") for m in MATCH_STEPS])
+    partners = shared.groupBy("id").agg(F.count("*").alias("found"), F.sum("df").alias("met"), *[F.sum(F.when(F.col("level") <= m, F.col("df") - 1).otherwise(0)).alias(f"cost_{m}") for m in MATCH_STEPS])
     partners = reps.select("id", "n").join(partners, "id")
     longest = 1 + F.floor(F.col("n") / MATCH_SHARE)
     fewest = 1 + F.floor(F.floor(F.col("n") * percent / 100) / MATCH_SHARE)
     asked = longest
     for m in reversed(MATCH_STEPS):  # the shortest prefix whose candidates are few for the matches it asks for
         asked = F.when(F.col(f"cost_{m}") <= m * CHEAP_CANDIDATES, F.least(longest, F.lit(m))).otherwise(asked)
-    able = durable(partners.where(F.col("found") >= fewest).select("id", "n", asked.cast("int").alias("asked")))
+    able = durable(partners.where(F.col("found") >= fewest).select("id", "n", "met", asked.cast("int").alias("asked")))
     postings = durable(shared.drop("df").join(able, "id").where("level <= asked"))
 
-    hashed = lambda: lambda rows: [pa.array([shingles(t, width).view(np.int64) for t in rows], pa.list_(pa.int64()))]
-    sets = durable(add_columns(texts.join(_if_small(able.select("id")), "id", "left_semi"), "text", "s array<bigint>", hashed).select("id", "s"))
+    sets = durable(add_columns(texts.join(_if_small(able.select("id")), "id", "left_semi"), "text", "s array<bigint>", lambda: _set_hashes(width)).select("id", "s"))
 
-    # One random document per shingle; each document tries the one that it meets most often outside its own component.
+    # One document per shingle, first a random one, then the one that meets most others: in a group of variants that is the
+    # one closest to their origin. Each document tries the one that it meets most often outside its own component.
     links, placed = None, postings.withColumn("component", F.col("id"))
     whole, apart = F.struct("id", "n", "component"), F.col("a.component") != F.col("b.component")
-    for attempt in (1, 2):
-        anchor = placed.groupBy("shingle").agg(F.min_by(whole, F.xxhash64("id", "shingle", F.lit(attempt))).alias("b"))
+    for first in (F.xxhash64("id", "shingle"), F.struct("met", "id")):
+        anchor = placed.groupBy("shingle").agg(F.max_by(whole, first).alias("b"))
         met = placed.select("shingle", whole.alias("a")).join(anchor, "shingle").where(apart & _similar_size(percent))
         met = met.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(F.count("*").alias("times"))
         tried = met.groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b"))

@@ -43,6 +43,17 @@ def test_join_equals_comparing_all_pairs(spark, width, percent):
     assert [got[i] for i in range(len(texts))] == list(zip(sizes, root))
 
 
+def test_a_phrase_of_many_texts_brings_no_others_together(spark):
+    rng = np.random.default_rng(3)
+    phrase = "all rights reserved by the owners of this page"
+    texts = [" ".join([phrase, *map(str, rng.integers(0, 10**9, 60))]) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    common = near_texts.common_shingles(docs, 4)
+    assert common.tolist() == near_texts.shingles(phrase, 4).tolist()
+    heads = near_texts._profiles(4, 85, common)(texts)[3].to_pylist()
+    assert len({h for head in heads for h in head}) == sum(map(len, heads)) > 40
+
+
 def test_secret_filter_tells_keys_from_other_long_tokens(spark):
     """All keys and tokens here are random text made for the test."""
     rng = np.random.default_rng(9)
