@@ -116,10 +116,11 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key:
     share = F.element_at(F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, rows_per_language / n))]), F.col(lang)) if counts else F.lit(0.0)
     chosen = rows.where(F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1_000_000)) < share * 1_000_000)
     got = add_columns(chosen.select(F.col(text).alias("text"), F.col(lang).alias("lang")), "text", "profile array<float>", lambda: _profiles)
-    got = got.where("profile is not null").select("lang", "profile").toPandas()
-    if got.empty:
+    got = got.where("profile is not null").select("lang", "profile").toArrow()
+    if not got.num_rows:
         return {"families": {"names": [], "pairs": {}}, "within": {}}
-    x, langs = np.stack(got["profile"].to_list()), got["lang"].to_numpy()
+    x = got["profile"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, BUCKETS)
+    langs = np.array(got["lang"].to_pylist(), object)
     families = np.array([family_of(v) for v in langs])
     return {"families": _one_versus_one(x, families), "within": {f: _one_versus_one(x[families == f], langs[families == f]) for f in sorted(set(families))}}
 

@@ -12,12 +12,15 @@ from collections.abc import Callable, Collection
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcflow.llm.text_batches import add_columns
 from cdcflow.plans.catalog import load
 
+PAIR_ROWS = 128
+
 _EDGES = ".,;:!?\"'()[]{}<>*#%&$|-_"
 
 
@@ -37,7 +40,7 @@ def _term_lists(texts: list) -> list[pa.Array]:
 def _telling_pairs(row: np.ndarray, at: np.ndarray, total: np.ndarray, toxic: np.ndarray, labels: np.ndarray, most: int) -> np.ndarray:
     """Per term, how far its pairs with other terms depart from what both terms say on their own (chi-square).
 
-    Looks at all pairs of the ``most`` most frequent terms.
+    Looks at all pairs of the ``most`` most frequent terms, ``PAIR_ROWS`` of them against all at a time.
     """
     often = np.sort(np.argsort(-total, kind="stable")[:most])
     place = np.full(len(total), -1)
@@ -45,13 +48,15 @@ def _telling_pairs(row: np.ndarray, at: np.ndarray, total: np.ndarray, toxic: np
     x = np.zeros((len(labels), len(often)), np.float32)
     used = place[at] >= 0
     x[row[used], place[at][used]] = 1
-    both, both_toxic = x.T @ x, x.T @ (x * labels[:, None].astype(np.float32))
-    rate = toxic[often] / total[often]
-    alone = np.clip(rate[:, None] + rate[None, :] - labels.mean(), 0.05, 0.95)
-    chi = (both_toxic - both * alone) ** 2 / np.maximum(both * alone * (1 - alone), 1)
-    np.fill_diagonal(chi, 0)
+    rate, marked = toxic[often] / total[often], labels[:, None].astype(np.float32)
     out = np.zeros(len(total))
-    out[often] = chi.max(axis=1, initial=0)
+    for lo in range(0, len(often), PAIR_ROWS):
+        some = x[:, lo : lo + PAIR_ROWS]
+        both, both_toxic = some.T @ x, (some * marked).T @ x
+        alone = np.clip(rate[lo : lo + PAIR_ROWS, None] + rate[None, :] - labels.mean(), 0.05, 0.95)
+        chi = (both_toxic - both * alone) ** 2 / np.maximum(both * alone * (1 - alone), 1)
+        np.fill_diagonal(chi[:, lo:], 0)
+        out[often[lo : lo + PAIR_ROWS]] = chi.max(axis=1, initial=0)
     return out
 
 
@@ -136,8 +141,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
     share = F.when(F.col("_toxic") == 1, min(1.0, rows_per_label / n.get(1, 1))).otherwise(min(1.0, rows_per_label / n.get(0, 1)))
     chosen = marks.where(F.pmod(F.xxhash64(F.col("_key").cast("string")), F.lit(1 << 40)) < share * (1 << 40))
     marked = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_key").drop("_key")
-    got = add_columns(marked, "_text", "terms array<bigint>", lambda: _term_lists).select("_toxic", "terms").toPandas()
-    return train(list(got["terms"]), got["_toxic"].to_numpy(dtype=np.float64))
+    got = add_columns(marked, "_text", "terms array<bigint>", lambda: _term_lists).select("_toxic", "terms").toArrow()
+    terms = got["terms"].combine_chunks()
+    ends = np.cumsum(pc.list_value_length(terms).to_numpy(zero_copy_only=False), dtype=np.int64)
+    return train(np.split(terms.flatten().to_numpy(), ends)[:-1], got["_toxic"].to_numpy().astype(np.float64))
 
 
 def score_toxicity(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:

@@ -148,6 +148,16 @@ def test_terms_that_tell_nothing_alone_are_learned_as_a_pair():
     assert ((scores >= 0.5) == (a ^ b)[1500:]).mean() > 0.95
 
 
+def test_training_looks_at_term_pairs_in_bounded_memory():
+    rng = np.random.default_rng(4)
+    terms = [rng.choice(3000, 50, replace=False) for _ in range(1000)]
+    tracemalloc.start()
+    toxicity.train(terms, rng.integers(0, 2, 1000).astype(float), steps=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
