@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcflow.llm.text_batches import add_columns
+from cdcflow.llm.text_batches import add_columns, fit_sample
 from cdcflow.plans.catalog import load
 
 UNKNOWN = "und"
@@ -105,24 +105,27 @@ def _decide(machines: dict, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return best, least[np.arange(n), best]
 
 
+def _train_profiles(sample: pa.Table | None) -> dict:
+    if sample is None:
+        return {"families": {"names": [], "pairs": {}}, "within": {}}
+    x = sample["profile"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, BUCKETS)
+    langs = np.array(sample["lang"].to_pylist(), object)
+    families = np.array([family_of(v) for v in langs])
+    return {"families": _one_versus_one(x, families), "within": {f: _one_versus_one(x[families == f], langs[families == f]) for f in sorted(set(families))}}
+
+
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", rows_per_language: int = 600) -> dict:
     """Train on rows with a language and a text that has letters.
 
     About ``rows_per_language`` rows of each language, chosen by a hash of
-    ``key``, reach the trainer; that bounds the driver's memory.
+    ``key``, reach the trainer; that bounds the memory of its task.
     """
     rows = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     counts = {r[0]: r[1] for r in rows.groupBy(lang).count().collect()}
     share = F.element_at(F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, rows_per_language / n))]), F.col(lang)) if counts else F.lit(0.0)
     chosen = rows.where(F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1_000_000)) < share * 1_000_000)
     got = add_columns(chosen.select(F.col(text).alias("text"), F.col(lang).alias("lang")), "text", "profile array<float>", lambda: _profiles)
-    got = got.where("profile is not null").select("lang", "profile").toArrow()
-    if not got.num_rows:
-        return {"families": {"names": [], "pairs": {}}, "within": {}}
-    x = got["profile"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, BUCKETS)
-    langs = np.array(got["lang"].to_pylist(), object)
-    families = np.array([family_of(v) for v in langs])
-    return {"families": _one_versus_one(x, families), "within": {f: _one_versus_one(x[families == f], langs[families == f]) for f in sorted(set(families))}}
+    return fit_sample(got.where("profile is not null").select("lang", "profile"), _train_profiles)
 
 
 def _predictor(model: dict) -> Callable[[list], list[pa.Array]]:

@@ -1,7 +1,7 @@
 """Exact join of documents whose word n-grams overlap, with adaptive multi-match prefixes.
 
-The shingles of every document are put in one global order, those that many
-documents share last. If two sets are
+The shingles of every document are put in one global order, the rarest first
+and those that most documents share last. If two sets are
 similar enough, then for any m their first ``n - least overlap + m`` shingles
 share at least m. The more partners a document's prefix is estimated to have,
 the longer it gets, and correspondingly more of it must be shared before the
@@ -27,8 +27,8 @@ CHEAP_CANDIDATES = 16  # for each match that a prefix asks for
 MATCH_STEPS = (1, 2, 4, 8)
 MATCH_SHARE = 32  # the longest prefix asks for one match in so many shingles
 SAMPLED_DOCUMENTS = 20_000
-COMMON_SHINGLES = 100_000
-COMMON_IN_SAMPLE = 5
+COMMON_SHINGLES = 500_000
+COMMON_IN_SAMPLE = 2
 PARTS_OF_FREQUENT = 64
 BITMAP_WORDS = 8
 
@@ -97,28 +97,33 @@ def _set_hashes(width: int):
 
 
 def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
-    """Sorted hashes of the shingles that most sampled texts share, at most ``COMMON_SHINGLES``.
+    """Hashes of the shingles that several sampled texts share, the most frequent last; at most ``COMMON_SHINGLES``.
 
     They only decide which shingles come last in the global order. The join
-    is exact with any order; with this one a phrase that very many texts hold
-    does not bring all of them together.
+    is exact with any order; with this one neither a phrase that very many
+    texts hold nor the common part of a family of texts brings all of them
+    together: two texts meet only if what each has of its own is short.
     """
     hashes = add_columns(_sampled(texts), "text", "s array<bigint>", lambda: _set_hashes(width)).select(F.explode("s").alias("shingle"))
     counts = hashes.groupBy("shingle").count().where(F.col("count") >= COMMON_IN_SAMPLE)
-    found = counts.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).select("shingle").toArrow()
-    return np.sort(found["shingle"].to_numpy().astype(np.int64).view(np.uint64))
+    found = counts.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toArrow()
+    hashes = found["shingle"].to_numpy().astype(np.int64).view(np.uint64)
+    return hashes[np.lexsort((hashes, found["count"].to_numpy()))]
 
 
 def _profiles(width: int, percent: int, common: np.ndarray):
     fields = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+    place = np.argsort(common)
+    known = common[place]
 
     def run(texts: list) -> list[pa.Array]:
         rows = []
         for text in texts:
             s = shingles(text, width)
             parity = np.packbits((np.bincount((s >> np.uint64(55)).astype(np.int64), minlength=64 * BITMAP_WORDS) & 1).astype(np.uint8))
-            often = np.searchsorted(common, s, "right") > np.searchsorted(common, s)
-            head = np.concatenate([s[~often], s[often]])[: len(s) - _least(len(s), percent) + _longest(len(s))] if len(s) else s
+            at = np.searchsorted(known, s)
+            often = np.searchsorted(known, s, "right") > at
+            head = np.concatenate([s[~often], common[np.sort(place[at[often]])]])[: len(s) - _least(len(s), percent) + _longest(len(s))] if len(s) else s
             both = np.array([s.sum(dtype=np.uint64), np.bitwise_xor.reduce(_mixed(s + _STEP)) if len(s) else 0], np.uint64).view(np.int64)
             rows.append((len(s), both[0], both[1], head.view(np.int64), parity.view(np.int64)))
         return [pa.array(list(c), t) for c, t in zip(zip(*rows), fields)] if rows else [pa.array([], t) for t in fields]
@@ -200,7 +205,7 @@ def near_duplicate_texts(docs: DataFrame, key: str = "doc_id", text: str = "text
     # Documents with too few shared shingles in their longest prefix have no partner.
     spare = F.col("n") - F.floor((percent * F.col("n") + 99) / 100)
     level = F.greatest(F.lit(1), F.col("at") - spare + 1).cast("int")  # the least match count whose prefix holds the shingle
-    heads = reps.select("id", "n", F.posexplode("head").alias("at", "shingle")).select("shingle", "id", level.alias("level"))
+    heads = reps.select("id", "n", F.posexplode("head").alias("at", "shingle")).select("shingle", "id", "at", level.alias("level"))
     heads = heads.join(F.broadcast(_frequent(reps)), "shingle", "left").withColumn("part", F.when(F.col("often"), 1 + F.pmod("id", F.lit(PARTS_OF_FREQUENT))).otherwise(0)).drop("often")
     heads = heads.withColumn("df", F.count("*").over(Window.partitionBy("shingle", "part")))
     shared = durable(heads.where("df > 1 or part > 0").drop("part"))
@@ -212,7 +217,7 @@ def near_duplicate_texts(docs: DataFrame, key: str = "doc_id", text: str = "text
     for m in reversed(MATCH_STEPS):  # the shortest prefix whose candidates are few for the matches it asks for
         asked = F.when(F.col(f"cost_{m}") <= m * CHEAP_CANDIDATES, F.least(longest, F.lit(m))).otherwise(asked)
     able = durable(partners.where(F.col("found") >= fewest).select("id", "n", "met", asked.cast("int").alias("asked")))
-    postings = durable(shared.drop("df").join(able, "id").where("level <= asked"))
+    postings = durable(shared.drop("df").join(able, "id").where("level <= asked").drop("level"))
 
     sets = durable(add_columns(texts.join(_if_small(able.select("id")), "id", "left_semi"), "text", "s array<bigint>", lambda: _set_hashes(width)).select("id", "s"))
 
@@ -230,12 +235,15 @@ def near_duplicate_texts(docs: DataFrame, key: str = "doc_id", text: str = "text
         settled = durable(connected_components(links))
         placed = postings.join(settled, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
-    # All pairs between different components that share enough of both prefixes. Only these need bitmaps.
+    # All pairs between different components that share enough of both prefixes. Only these need bitmaps. Of two similar sets
+    # each of the first ``need`` common shingles leaves room behind it, in both sets, for the rest of the least overlap.
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("shingle")
     placed = placed.join(mixed, "shingle").join(reps.select("id", "bits"), "id")
     need = F.least("a.asked", "b.asked")
     meet = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id")) & apart
-    pairs = placed.alias("a").join(placed.alias("b"), meet & (F.greatest("a.level", "b.level") <= need) & _close(percent))
+    room = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) + need - 1
+    enough = (100 + percent) * room >= percent * (F.col("a.n") + F.col("b.n"))
+    pairs = placed.alias("a").join(placed.alias("b"), meet & enough & _close(percent))
     pairs = pairs.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(F.count("*").alias("matches"), F.first(need).alias("need"))
     links = links.union(_verified(pairs.where("matches >= need").select("a", "b"), sets, percent))
     component = connected_components(links).withColumnRenamed("id", "rep")

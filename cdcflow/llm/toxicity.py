@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcflow.llm.text_batches import add_columns
+from cdcflow.llm.text_batches import add_columns, fit_sample
 from cdcflow.plans.catalog import load
 
 PAIR_ROWS = 128
@@ -128,12 +128,20 @@ def _scorer(model: dict) -> Callable[[list], list[pa.Array]]:
     return score
 
 
+def _train_marked(sample: pa.Table | None) -> dict:
+    if sample is None:
+        return train([], np.zeros(0))
+    terms = sample["terms"].combine_chunks()
+    ends = np.cumsum(pc.list_value_length(terms).to_numpy(zero_copy_only=False), dtype=np.int64)
+    return train(np.split(terms.flatten().to_numpy(), ends)[:-1], sample["_toxic"].to_numpy().astype(np.float64))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", rows_per_label: int = 2000) -> dict:
     """Train on the documents that ``labels`` (``key``, ``toxic``) marks 0 or 1.
 
     About ``rows_per_label`` marks of each kind are chosen by a hash of
     ``key``. That bound makes them small enough to broadcast to the
-    documents, and their hashed terms small enough for the driver. A document
+    documents, and their hashed terms small enough for one task. A document
     marked more than once counts as toxic if any mark says so.
     """
     marks = labels.where(F.col("toxic").isin(0, 1)).groupBy(F.col(key).alias("_key")).agg(F.max("toxic").cast("int").alias("_toxic"))
@@ -141,10 +149,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
     share = F.when(F.col("_toxic") == 1, min(1.0, rows_per_label / n.get(1, 1))).otherwise(min(1.0, rows_per_label / n.get(0, 1)))
     chosen = marks.where(F.pmod(F.xxhash64(F.col("_key").cast("string")), F.lit(1 << 40)) < share * (1 << 40))
     marked = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_key").drop("_key")
-    got = add_columns(marked, "_text", "terms array<bigint>", lambda: _term_lists).select("_toxic", "terms").toArrow()
-    terms = got["terms"].combine_chunks()
-    ends = np.cumsum(pc.list_value_length(terms).to_numpy(zero_copy_only=False), dtype=np.int64)
-    return train(np.split(terms.flatten().to_numpy(), ends)[:-1], got["_toxic"].to_numpy().astype(np.float64))
+    return fit_sample(add_columns(marked, "_text", "terms array<bigint>", lambda: _term_lists).select("_toxic", "terms"), _train_marked)
 
 
 def score_toxicity(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:

@@ -54,6 +54,19 @@ def test_a_phrase_of_many_texts_brings_no_others_together(spark):
     assert len({h for head in heads for h in head}) == sum(map(len, heads)) > 40
 
 
+def test_common_part_of_a_family_comes_last(spark):
+    """Texts that share 60 % of their words, but are no near copies, do not meet in their prefixes."""
+    rng = np.random.default_rng(4)
+    shared, phrase = list(map(str, rng.integers(0, 10**9, 90))), "all rights reserved by the owners of this page"
+    family = [" ".join([*shared, phrase, *map(str, rng.integers(0, 10**9, 60))]) for _ in range(3)]
+    others = [" ".join([phrase, *map(str, rng.integers(0, 10**9, 60))]) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(family + others)), "id long, text string")
+    common = near_texts.common_shingles(docs, 4)
+    assert set(common[-6:].tolist()) == set(near_texts.shingles(phrase, 4).tolist())
+    heads = near_texts._profiles(4, 85, common)(family)[3].to_pylist()
+    assert len({h for head in heads for h in head}) == sum(map(len, heads)) > 60
+
+
 def test_secret_filter_tells_keys_from_other_long_tokens(spark):
     """All keys and tokens here are random text made for the test."""
     rng = np.random.default_rng(9)
