@@ -1,12 +1,13 @@
 """A table of the terms in each product's description, kept current from the change stream.
 
-Streaming state remembers the last change per id, so each micro-batch touches
-only the ids in it. When an id's description changes, the terms that it has now
-and those that it lost are stored with the change's log position. Each stored
-entry stays true whatever arrives later: of two entries for one term and id, the
-newer one decides. A stream that starts over, or a second one beside it,
-therefore leaves the same table. Files are sorted by term, so a search reads
-only the row groups that can hold its terms.
+Streaming state remembers the last change per id. Ids share ``ID_GROUPS`` pieces
+of state, and each micro-batch touches only the pieces of the ids in it. When an
+id's description changes, the terms that it has now and those that it lost are
+stored with the change's log position. Each stored entry stays true whatever
+arrives later: of two entries for one term and id, the newer one decides. A
+stream that starts over, or a second one beside it, therefore leaves the same
+table. Files are sorted by term, so a search reads only the row groups that can
+hold its terms.
 
 For many ids, keep the state in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
 """
@@ -31,8 +32,12 @@ from cdcflow.sources.records import read_changes_stream
 from cdcflow.streaming.table_sync import run_available
 
 CHANGE = "id string, lsn bigint, description string"
-LAST_CHANGE = "lsn bigint, description string"
+LAST_CHANGES = "ids array<string>, lsns array<bigint>, descriptions array<string>"
 REPLACED = f"{CHANGE}, before string"
+# A call of the state function costs milliseconds, whether it serves one id or
+# thousands, so a batch of very many ids makes at most this many calls. A
+# checkpoint is tied to this number.
+ID_GROUPS = 16_384
 
 
 def last_per_id(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -41,17 +46,21 @@ def last_per_id(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rows.sort_values("lsn").drop_duplicates("id", keep="last")
 
 
-def replace_description(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The id's new last change with the description that it replaces, if the batch holds a newer change."""
-    known = tuple(state.get) if state.exists else (None, None)
-    last = known
+def replace_descriptions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The new last change of each id of a group that has a newer one in the batch, with the description that it replaces."""
+    known = {i: (lsn, text) for i, lsn, text in zip(*state.get)} if state.exists else {}
+    newer = {}
     for rows in batches:
-        top = rows.loc[rows["lsn"].idxmax()]
-        if last[0] is None or top["lsn"] > last[0]:
-            last = (int(top["lsn"]), top["description"] if isinstance(top["description"], str) else None)
-    if last != known:
-        state.update(last)
-        yield pd.DataFrame({"id": [key[0]], "lsn": [last[0]], "description": [last[1]], "before": [known[1]]})
+        ids, texts = ([v if isinstance(v, str) else None for v in rows[c]] for c in ("id", "description"))
+        for i, lsn, text in zip(ids, rows["lsn"].tolist(), texts):
+            last = newer.get(i) or known.get(i)
+            if last is None or lsn > last[0]:
+                newer[i] = (lsn, text)
+    if newer:
+        replaced = [(i, lsn, text, known[i][1] if i in known else None) for i, (lsn, text) in newer.items()]
+        known |= newer
+        state.update((list(known), [lsn for lsn, _ in known.values()], [text for _, text in known.values()]))
+        yield pd.DataFrame(replaced, columns=["id", "lsn", "description", "before"])
 
 
 def replaced_descriptions(records: DataFrame) -> DataFrame:
@@ -59,7 +68,8 @@ def replaced_descriptions(records: DataFrame) -> DataFrame:
     changes = valid_changes(decode_changes(records.where(F.col("value").isNotNull()), PRODUCTS), (*ROW_OPS, "t"))
     text = F.when(F.col("op") != F.lit("d"), F.col("description")).alias("description")
     last = changes.select("id", "lsn", text).mapInPandas(last_per_id, CHANGE)
-    return last.groupBy("id").applyInPandasWithState(replace_description, REPLACED, LAST_CHANGE, "update", GroupStateTimeout.NoTimeout)
+    groups = last.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(ID_GROUPS))).groupBy("group")
+    return groups.applyInPandasWithState(replace_descriptions, REPLACED, LAST_CHANGES, "update", GroupStateTimeout.NoTimeout)
 
 
 def term_store(spark: SparkSession, out: str) -> BatchStore:

@@ -41,6 +41,19 @@ def test_terms_of_earlier_descriptions_and_truncated_rows_go(spark):
     assert sorted(tuple(r) for r in term_table.current_terms(spark, out, ["box", "late"]).collect()) == [("box", "a")]
 
 
+def test_many_ids_share_few_pieces_of_state(spark, monkeypatch):
+    monkeypatch.setattr(term_table, "ID_GROUPS", 3)
+    source, out = new_folder() + "/in", new_folder()
+    add_file(spark, source, PRODUCTS_TOPIC, [change(i + 1, "c", {"id": f"p{i}", "description": f"box n{i}"}) for i in range(40)], 0)
+    term_table.run_term_table(spark, source, out)
+    newer = [change(100 + i, "u", {"id": f"p{i}", "description": "bag"}) for i in range(0, 40, 2)]
+    add_file(spark, source, PRODUCTS_TOPIC, newer + [change(0, "u", {"id": "p1", "description": "late"})], 50)
+    term_table.run_term_table(spark, source, out)
+    expected = [("bag", f"p{i}") for i in range(0, 40, 2)] + [(t, f"p{i}") for i in range(1, 40, 2) for t in ("box", f"n{i}")]
+    assert sorted(tuple(r) for r in term_table.current_terms(spark, out).collect()) == sorted(expected)
+    assert spark.read.format("statestore").load(f"{out}/_checkpoint").count() <= 3
+
+
 def test_a_term_search_filters_the_stored_files_by_term(spark):
     source, out = new_folder() + "/in", new_folder()
     add_file(spark, source, PRODUCTS_TOPIC, [change(5, "c", {"id": "a", "description": "box"})], 0)
