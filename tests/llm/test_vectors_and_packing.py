@@ -38,14 +38,15 @@ def test_top_k_with_few_or_no_vectors(spark):
     assert top_k.top_k(vectors.limit(0), vectors.limit(0), 5).count() == 0
 
 
-@pytest.mark.parametrize("leaf_size", [60, 1000])
-def test_near_vectors_equal_comparing_all_pairs(spark, leaf_size):
+@pytest.mark.parametrize(("leaf_size", "whole_size"), [(60, 0), (1000, 0), (60, 1000)], ids=["60", "1000", "whole"])
+def test_near_vectors_equal_comparing_all_pairs(spark, monkeypatch, leaf_size, whole_size):
+    monkeypatch.setattr(near_vectors, "ROWS_AT_ONCE", 30)
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(60, 16))
     x = np.concatenate([centres[rng.integers(0, 60, 300)] + rng.normal(size=(300, 16)) * 0.09, np.repeat(centres[:1], 20, 0)]).astype(np.float32)
     labels = [int(i) for i in rng.integers(0, 2, len(x))]
     rows = table(spark, x.tolist() + ODD_VECTORS + [[1.0] * 16], labels + [0] * len(ODD_VECTORS) + [None])
-    got = {r["vec_id"]: r for r in near_vectors.near_duplicates(rows, leaf_size=leaf_size).collect()}
+    got = {r["vec_id"]: r for r in near_vectors.near_duplicates(rows, leaf_size=leaf_size, whole_size=whole_size, task_size=leaf_size).collect()}
     u = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
     links = [(i, j) for i, j in combinations(range(len(x)), 2) if labels[i] == labels[j] and u[i] @ u[j] >= 0.98]
     n, root = [0] * len(x), list(range(len(x)))
@@ -70,10 +71,21 @@ def test_every_pair_of_a_large_group_of_near_copies_is_linked(spark):
     assert (u @ u.T).min() >= 0.981
     others = rng.normal(size=(500, 32))
     rows = table(spark, np.concatenate([x, others]).tolist(), [0] * 2000)
-    got = near_vectors.near_duplicates(rows, leaf_size=150).where("vec_id < 1500").groupBy("n_links", "component_id").count().collect()
+    got = near_vectors.near_duplicates(rows, leaf_size=150, whole_size=0, task_size=150).where("vec_id < 1500").groupBy("n_links", "component_id").count().collect()
     assert [tuple(r) for r in got] == [(1499, 0, 1500)]
 
 
+def test_labels_are_split_only_where_comparing_them_whole_costs_more(spark, monkeypatch):
+    split = []
+    grow = near_vectors.grow_leaves
+    monkeypatch.setattr(near_vectors, "grow_leaves", lambda v, *more: split.extend(r["label"] for r in v.select("label").distinct().collect()) or grow(v, *more))
+    x = np.random.default_rng(3).normal(size=(5000, 8))
+    assert near_vectors.near_duplicates(table(spark, x.tolist(), [0] * 5000)).count() == 5000
+    assert split == []
+    assert near_vectors.near_duplicates(table(spark, x[:300].tolist(), [0] * 200 + [1] * 100), leaf_size=50, whole_size=150).count() == 300
+    assert split == [0]
+
+
 def test_components_of_a_path_a_star_and_odd_edges(spark):
     path = [(i, i + 1) for i in range(40)]
     edges = spark.createDataFrame(path + [(100 + i, 100) for i in range(50)] + [(7, 7), (None, 1), (200, 201), (201, 200)], "a long, b long")
