@@ -8,6 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cdcflow.session import run_dir
+
 AROUND = 32
 
 # Word parts that random strings seldom hold.
@@ -96,7 +98,11 @@ def with_features(findings: DataFrame) -> DataFrame:
 def fit_filter(labelled: DataFrame, trees: int = 20, depth: int = 6) -> RandomForestClassificationModel:
     """Train on labelled findings: value, before, after, path and ``label`` (1 for a secret, 0 for a false alarm)."""
     rows = with_features(labelled.where(F.col("label").isin(0, 1)).withColumn("label", F.col("label").cast("double")))
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5, featureSubsetStrategy="sqrt").fit(rows.select("features", "label"))
+    model = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5, featureSubsetStrategy="sqrt").fit(rows.select("features", "label"))
+    # A fitted model holds its session, which cannot be sent to tasks once it has observed a query. A stored one does not.
+    stored = run_dir(labelled.sparkSession, "secret_filter")
+    model.save(stored)
+    return RandomForestClassificationModel.load(stored)
 
 
 def find_secrets(docs: DataFrame, model: RandomForestClassificationModel, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:

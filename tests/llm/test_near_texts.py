@@ -5,6 +5,8 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from cdcflow.llm import byte_pair, near_texts, packing, secrets
 
@@ -69,6 +71,7 @@ def test_common_part_of_a_family_comes_last(spark):
 
 def test_secret_filter_tells_keys_from_other_long_tokens(spark):
     """All keys and tokens here are random text made for the test."""
+    spark.range(1).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()  # sessions that observed a query can still use the filter
     rng = np.random.default_rng(9)
     draw = lambda letters, n: "".join(rng.choice(list(letters), n))
     rows = []
